@@ -46,6 +46,12 @@ def exact_quantiles(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     sizes = {r.feature: int(r.total) for r in counts.groupBy("feature").agg(F.sum("n").alias("total")).collect()}
+    # The running count below runs over (feature, value) order, so each
+    # feature's ranks are shifted by the counts of the features before it.
+    offsets, acc = {}, 0
+    for c in sorted(sizes):
+        offsets[c] = acc
+        acc += sizes[c]
     targets = []
     for c in cols:
         n = sizes.get(c, 0)
@@ -54,7 +60,7 @@ def exact_quantiles(
             continue
         pos = q * (n - 1)
         lo, hi = math.floor(pos), math.ceil(pos)
-        targets.append((c, lo, hi, pos - lo))
+        targets.append((c, offsets[c] + lo, offsets[c] + hi, pos - lo))
     spark = df.sparkSession
     target_df = spark.createDataFrame(
         targets, "feature string, lo long, hi long, frac double"
