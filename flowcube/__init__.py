@@ -8,3 +8,21 @@ forecast and attack-signature rules.  Everything runs as Spark DataFrame jobs.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value for Python workers.
+
+    Grouped-map and mapInPandas steps then run on executors that do not
+    have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
