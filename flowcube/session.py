@@ -16,8 +16,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "flowcube") -> SparkSession:
-    """A local session for development and tests (no web UI)."""
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int = 8,
+    app: str = "flowcube",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A local session for development and tests (no web UI).
+
+    `checkpoint_dir` becomes the shared folder for checkpoints and stored
+    tables (``spark.checkpoint.dir``); leave it out to keep the default.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -27,4 +36,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "flowc
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()

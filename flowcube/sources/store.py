@@ -13,15 +13,20 @@ import datetime as _dt
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKERS = "_loads"
+# Folder of this package's stored tables under the shared folder, with a
+# layout version so a later layout never misreads an earlier one.
+LAYOUT = "flowcube/v2"
 _MARKER_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("kind", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
         T.StructField("written_at", T.TimestampNTZType()),
@@ -41,9 +46,8 @@ def workspace(spark: SparkSession, name: str) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="flowcube-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}"
+    return f"{base.rstrip('/')}/{LAYOUT}/{name}"
 
 
 def path_key(path: str) -> str:
@@ -72,7 +76,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 class TableStore:
-    """A folder of load-partitioned tables with completion markers."""
+    """A folder of tables written in loads, each load made visible by a marker.
+
+    Data of a load goes to ``<table>/load_id=<n>/attempt=<a>``; the marker
+    names the attempt that completed, so files of a crashed attempt are
+    never read.  Writing a load id whose marker exists is a no-op, which
+    makes a replayed stream micro-batch idempotent.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -87,64 +97,63 @@ class TableStore:
             return self.spark.createDataFrame([], _MARKER_SCHEMA)
         return self.spark.read.schema(_MARKER_SCHEMA).json(path)
 
+    def _markers(self) -> dict:
+        """{load_id: (attempt, kind)}; the first marker of a load wins (one row per load)."""
+        first = {}
+        for r in sorted(self.loads().collect(), key=lambda r: (r.load_id, r.written_at)):
+            first.setdefault(r.load_id, (r.attempt, r.kind))
+        return first
+
+    def visible(self) -> list[tuple[int, str]]:
+        """(load_id, attempt) of complete loads from the newest complete build on."""
+        marks = self._markers()
+        builds = [i for i, (_, kind) in marks.items() if kind == "build"]
+        start = max(builds) if builds else min(marks, default=0)
+        return sorted((i, a) for i, (a, _) in marks.items() if i >= start)
+
     def visible_loads(self) -> list[int]:
-        """Complete loads from the newest complete build on (small: one row per load)."""
-        rows = self.loads().select("load_id", "kind").collect()
-        builds = [r.load_id for r in rows if r.kind == "build"]
-        if not builds:
-            return []
-        start = max(builds)
-        return sorted(r.load_id for r in rows if r.load_id >= start)
+        return [i for i, _ in self.visible()]
 
     def is_complete(self) -> bool:
-        return bool(self.visible_loads())
+        return bool(self.visible())
 
     def next_load_id(self) -> int:
-        rows = self.loads().select("load_id").collect()
-        # Ids of incomplete loads may exist on disk too; skip past them.
-        on_disk = 0
-        fs, hpath = _fs(self.spark, self.root)
-        if fs.exists(hpath):
-            for status in fs.listStatus(hpath):
-                name = status.getPath().getName()
-                if name.startswith("_") or not status.isDirectory():
-                    continue
-                for part in fs.listStatus(status.getPath()):
-                    pname = part.getPath().getName()
-                    if pname.startswith("load_id="):
-                        on_disk = max(on_disk, int(pname.split("=", 1)[1]))
-        return max([on_disk] + [r.load_id for r in rows]) + 1
-
-    def write_load(self, tables: dict, kind: str) -> int:
+        marks = self._markers()
+        return max(marks, default=0) + 1
+
+    def write_load(self, tables: dict, kind: str, load_id: int | None = None) -> int:
         """Write one load of every table, then its marker (last)."""
-        load_id = self.next_load_id()
+        if load_id is None:
+            load_id = self.next_load_id()
+        elif load_id in self._markers():
+            return load_id
+        attempt = "a" + uuid.uuid4().hex[:16]
         for name, df in tables.items():
-            df.withColumn("load_id", F.lit(load_id).cast("long")).write.mode(
-                "append"
-            ).partitionBy("load_id").parquet(self.table_path(name))
+            df.write.mode("append").parquet(
+                f"{self.table_path(name)}/load_id={load_id}/attempt={attempt}"
+            )
         marker = self.spark.createDataFrame(
-            [(load_id, kind, sorted(tables), _dt.datetime.now())], _MARKER_SCHEMA
+            [(int(load_id), attempt, kind, sorted(tables), _dt.datetime.now())], _MARKER_SCHEMA
         )
         marker.coalesce(1).write.mode("append").json(f"{self.root}/{MARKERS}")
         return load_id
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The visible rows of a table (partition-pruned to visible loads)."""
-        visible = self.visible_loads()
+        visible = [f"{i}:{a}" for i, a in self.visible()]
         path = self.table_path(name)
         if not visible or not exists(self.spark, path):
             if schema is None:
                 raise FileNotFoundError(f"no complete load of {name} under {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.option("basePath", path)
-        if schema is not None:
-            reader = reader.schema(schema.add("load_id", T.LongType()))
-        df = reader.parquet(path)
-        return df.filter(F.col("load_id").isin(visible)).drop("load_id")
+        df = self.spark.read.option("basePath", path).parquet(path)
+        key = F.concat_ws(":", F.col("load_id").cast("string"), F.col("attempt"))
+        out = df.filter(key.isin(visible)).drop("load_id", "attempt")
+        return out if schema is None else out.select(*[f.name for f in schema.fields])
 
     def files_bytes(self, name: str) -> int:
         """Stored bytes of a table's visible loads."""
         return sum(
-            stored_bytes(self.spark, f"{self.table_path(name)}/load_id={i}")
-            for i in self.visible_loads()
+            stored_bytes(self.spark, f"{self.table_path(name)}/load_id={i}/attempt={a}")
+            for i, a in self.visible()
         )
