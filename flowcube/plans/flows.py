@@ -140,3 +140,23 @@ WHERE NOT (event_ts IS NOT NULL AND {complete})
 COMPLETE_ROWS_SQL = f"""
 SELECT {USED_COLUMNS_SQL} FROM flow_records WHERE {UNTIMED_COMPLETE_SQL}
 """
+
+
+def _profile_sql() -> str:
+    parts = []
+    for name, dtype in src.FLOW_RECORD_COLUMNS:
+        present = (
+            f"count(*) FILTER (WHERE {name} IS NOT NULL AND NOT isnan({name}))"
+            if dtype.simpleString() == "double"
+            else f"count({name})"
+        )
+        parts.append(
+            f"SELECT '{name}' AS column_name, '{dtype.simpleString()}' AS data_type, "
+            f"{present} AS non_null, count(*) AS row_count, "
+            f"CAST({len(src.FLOW_RECORD_COLUMNS)} AS BIGINT) AS column_count FROM flow_records"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Per raw column: declared type and present values (NaN is not present).
+RAW_PROFILE_SQL = _profile_sql()

@@ -241,3 +241,34 @@ UNION ALL SELECT 'dim_port', count(*) FROM ({DIM_PORT_SQL})
 UNION ALL SELECT 'dim_traffic', count(*) FROM ({DIM_TRAFFIC_SQL})
 UNION ALL SELECT 'fact_flows', count(*) FROM ({FLOW_ATTRIBUTES_SQL})
 """
+
+# Fact table after building from flows below the median record_id and
+# appending the rest: new members numbered after each dimension's maximum.
+APPENDED_FACT_SQL = f"""
+WITH a AS ({FLOW_ATTRIBUTES_SQL}),
+r AS (SELECT median(record_id) AS r FROM a),
+old AS (SELECT a.* FROM a, r WHERE a.record_id < r.r),
+new AS (SELECT a.* FROM a, r WHERE a.record_id >= r.r),
+t_old AS (SELECT event_ts, row_number() OVER (ORDER BY event_ts) AS time_id FROM (SELECT DISTINCT event_ts FROM old)),
+t_new AS (SELECT event_ts, (SELECT coalesce(max(time_id), 0) FROM t_old) + row_number() OVER (ORDER BY event_ts) AS time_id
+          FROM (SELECT DISTINCT event_ts FROM new WHERE event_ts NOT IN (SELECT event_ts FROM t_old))),
+p_old AS (SELECT dst_port, row_number() OVER (ORDER BY dst_port) AS port_id FROM (SELECT DISTINCT dst_port FROM old)),
+p_new AS (SELECT dst_port, (SELECT coalesce(max(port_id), 0) FROM p_old) + row_number() OVER (ORDER BY dst_port) AS port_id
+          FROM (SELECT DISTINCT dst_port FROM new WHERE dst_port NOT IN (SELECT dst_port FROM p_old))),
+d_old AS (SELECT label, flow_type, is_attack, direction, row_number() OVER (ORDER BY min(record_id)) AS traffic_id
+          FROM old GROUP BY label, flow_type, is_attack, direction),
+d_new AS (SELECT n.label, n.flow_type, n.is_attack, n.direction,
+            (SELECT coalesce(max(traffic_id), 0) FROM d_old) + row_number() OVER (ORDER BY min(n.record_id)) AS traffic_id
+          FROM new n ANTI JOIN d_old o USING (label, flow_type, is_attack, direction)
+          GROUP BY n.label, n.flow_type, n.is_attack, n.direction),
+t AS (SELECT * FROM t_old UNION ALL SELECT * FROM t_new),
+p AS (SELECT * FROM p_old UNION ALL SELECT * FROM p_new),
+d AS (SELECT * FROM d_old UNION ALL SELECT * FROM d_new)
+SELECT CAST(row_number() OVER (ORDER BY f.record_id) AS BIGINT) AS flow_id, CAST(t.time_id AS BIGINT) AS time_id,
+  CAST(p.port_id AS BIGINT) AS port_id, CAST(d.traffic_id AS BIGINT) AS traffic_id,
+  f.flow_duration, f.fwd_packets, f.bwd_packets, f.fwd_bytes, f.bwd_bytes, f.bytes_per_sec,
+  f.packets_per_sec, f.pkt_len_mean, f.pkt_len_std, f.syn_count, f.ack_count, f.down_up_ratio,
+  f.pkt_size_avg, f.label, f.event_ts
+FROM a f JOIN t USING (event_ts) JOIN p USING (dst_port)
+JOIN d ON f.label = d.label AND f.flow_type = d.flow_type AND f.is_attack = d.is_attack AND f.direction = d.direction
+"""
