@@ -131,9 +131,19 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     )
 
 
-def stage_replay_input(view: DataFrame, landing: str, files: int = 8, size: int = config.BATCH_SIZE) -> None:
-    """Write the replay view, with each row's window size, as shuffled files."""
-    n = view.count()
+def stage_replay_input(
+    view: DataFrame,
+    landing: str,
+    files: int = 8,
+    size: int = config.BATCH_SIZE,
+    total: int | None = None,
+) -> None:
+    """Write replay rows, with each row's window size, as shuffled files.
+
+    `total` is the number of rows of the whole replay; it defaults to the
+    rows of `view`, and must be given when the replay lands in parts.
+    """
+    n = view.count() if total is None else total
     batch_no = F.floor((F.col("stream_seq") - 1) / F.lit(size))
     rows = view.withColumn(
         "window_size", F.least(F.lit(size).cast("long"), F.lit(n) - batch_no * F.lit(size)).cast("long")
