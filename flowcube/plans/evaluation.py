@@ -159,3 +159,33 @@ SELECT avg(CASE WHEN predicted = y THEN 1.0 ELSE 0.0 END) AS accuracy,
   count(*) AS evaluated
 FROM e
 """
+
+
+def _runs_sql() -> str:
+    return "SELECT run_id, model_type, trained_at FROM model_runs WHERE task = 'classification'"
+
+
+# Every classification run on the flows all of them scored.
+RUN_COMPARISON_SQL = f"""
+WITH runs AS ({_runs_sql()}),
+s AS (SELECT run_id, record_id, arg_max(score, (scored_at, score)) AS score,
+             arg_max(predicted, (scored_at, score)) AS predicted
+      FROM (SELECT DISTINCT * FROM flow_scores
+            WHERE run_id IN (SELECT run_id FROM runs) AND score IS NOT NULL AND predicted IN (0, 1))
+      GROUP BY run_id, record_id),
+e AS (SELECT s.*, f.is_attack AS y FROM s JOIN ({FLOW_ATTRIBUTES_SQL}) f USING (record_id)),
+common AS (SELECT record_id FROM e GROUP BY record_id HAVING count(*) = (SELECT count(*) FROM runs)),
+ec AS (SELECT * FROM e WHERE record_id IN (SELECT record_id FROM common)),
+newest AS (SELECT run_id FROM runs ORDER BY trained_at DESC, run_id DESC LIMIT 1),
+nv AS (SELECT record_id, predicted AS np FROM ec WHERE run_id = (SELECT run_id FROM newest)),
+auc AS (SELECT a.run_id,
+          sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END)
+          / (count(DISTINCT a.record_id) * count(DISTINCT b.record_id)) AS auc
+        FROM ec a JOIN ec b ON a.run_id = b.run_id AND a.y = 1 AND b.y = 0 GROUP BY a.run_id)
+SELECT r.run_id, r.model_type, r.trained_at, count(*) AS common_flows,
+  avg(CASE WHEN ec.predicted = ec.y THEN 1.0 ELSE 0.0 END) AS accuracy,
+  any_value(auc.auc) AS auc,
+  count(*) FILTER (WHERE ec.predicted <> nv.np) AS disagree
+FROM runs r JOIN ec USING (run_id) JOIN nv USING (record_id) LEFT JOIN auc USING (run_id)
+GROUP BY r.run_id, r.model_type, r.trained_at
+"""
