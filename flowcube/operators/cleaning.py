@@ -34,13 +34,15 @@ def _floating(df: DataFrame) -> set:
     }
 
 
-def drop_redelivered(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """Keep one row per key; redelivered copies of a record are identical.
+def drop_redelivered(df: DataFrame) -> DataFrame:
+    """Keep one row per record; redelivered copies of a record are identical.
 
-    A hash aggregate on the key with map-side combine: copies of one record
-    collapse before the shuffle, and no key holds more than a few copies.
+    Because copies are whole-row identical, a row-level distinct removes
+    them.  It plans as a hash aggregate on the row (no sort), where a
+    first-value dedup on the key alone would need a sort aggregate for the
+    string columns.  No record has more than a few copies, so no group is hot.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def clean_flows(raw: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def quarantine(raw: DataFrame, required=None) -> DataFrame:
     return (
         raw.select("record_id", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
-        .dropDuplicates(["record_id"])
+        .distinct()
     )
 
 

@@ -30,15 +30,19 @@ STATS_COLUMNS = [
 ALERT_COLUMNS = ["seq", "batch_no", "rule_no", "alert_time", "alert_type", "severity", "match_count"]
 
 
-def stream_view(flows: DataFrame, num_partitions=None) -> DataFrame:
-    """Flows in replay order: flow_id by record_id, stream_seq by (time_bucket, flow_id).
+def replay_order(flows: DataFrame, num_partitions=None) -> DataFrame:
+    """Adds stream_seq: 1..n in (time_bucket, flow_id) order.
 
     flow_id rises with record_id, so ordering by (time_bucket, record_id)
-    gives the same replay order without waiting for flow_id.
+    gives the same replay order without numbering flow_id first.
     """
+    return dense_row_number(flows, ["time_bucket", "record_id"], "stream_seq", num_partitions)
+
+
+def stream_view(flows: DataFrame, num_partitions=None) -> DataFrame:
+    """Flows in replay order with flow_id (by record_id) and stream_seq."""
     numbered = dense_row_number(flows, ["record_id"], "flow_id", num_partitions)
-    ordered = dense_row_number(numbered, ["time_bucket", "record_id"], "stream_seq", num_partitions)
-    return ordered.select(*STREAM_VIEW_COLUMNS)
+    return replay_order(numbered, num_partitions).select(*STREAM_VIEW_COLUMNS)
 
 
 def tumbling(view: DataFrame, size: int = config.BATCH_SIZE) -> DataFrame:

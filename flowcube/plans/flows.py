@@ -14,8 +14,13 @@ CLEAN_COLUMNS = src.USED_FLOW_COLUMNS
 
 
 def clean_flows(spark: SparkSession, base: str) -> DataFrame:
-    """Clean flows of a data folder (lazy; nothing is written)."""
-    return cleaning.clean_flows(src.read_flow_records(spark, base))
+    """The clean flow table of a data folder.
+
+    Jobs read the stored output of the ingest, so redelivered copies are
+    removed once per data folder rather than once per query; the first job
+    to need it runs the ingest.
+    """
+    return ingest_flow_records(spark, base)
 
 
 def flows_with_attributes(spark: SparkSession, base: str) -> DataFrame:
@@ -28,7 +33,8 @@ def ingest_flow_records(spark: SparkSession, base: str, force: bool = False) ->
 
     The clean table and the quarantine are written as one load of a table
     store under the session's shared folder; the load marker goes last.  A
-    completed ingest of the same input is reused unless forced.
+    completed ingest of the same input is reused unless forced (force it
+    after the raw files change).
     """
     store = TableStore(spark, workspace(spark, f"ingest-{path_key(base)}"))
     if force or not store.is_complete():

@@ -16,16 +16,13 @@ def stream_view(spark: SparkSession, base: str) -> DataFrame:
     return W.stream_view(flows_with_attributes(spark, base))
 
 
-def _batched(spark, base, size=config.BATCH_SIZE):
-    return W.tumbling(stream_view(spark, base), size)
-
-
 def _aggregates(spark, base, size=config.BATCH_SIZE):
-    return W.window_aggregates(_batched(spark, base, size))
+    """Per-window measures; only the replay order is numbered (flow_id is not needed)."""
+    return W.window_aggregates(W.tumbling(W.replay_order(flows_with_attributes(spark, base)), size))
 
 
 def tumbling_batches(spark, base, size=config.BATCH_SIZE):
-    return _batched(spark, base, size).select("flow_id", "stream_seq", "batch_no")
+    return W.tumbling(stream_view(spark, base), size).select("flow_id", "stream_seq", "batch_no")
 
 
 def batch_stats(spark, base):
@@ -76,7 +73,7 @@ def model_driven_alerts(spark, base, run_id=9002):
     flagged = flows.join(scores, "record_id", "left").withColumn(
         "model_flag", F.coalesce(F.col("model_flag"), F.lit(0))
     )
-    view = W.stream_view(flagged.withColumn("is_attack", F.col("model_flag")))
+    view = W.replay_order(flagged.withColumn("is_attack", F.col("model_flag")))
     agg = W.window_aggregates(W.tumbling(view))
     return W.alert_log(W.fired_alerts(agg)).orderBy("seq")
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from flowcube import config
 from flowcube.operators import dimensions as dims
-from flowcube.operators.cleaning import UNTIMED_REQUIRED, complete_rows, drop_redelivered
+from flowcube.operators.cleaning import UNTIMED_REQUIRED, complete_rows
 from flowcube.operators.ordinals import dense_row_number
 from flowcube.operators.quantiles import quantile_map
 from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, NUMBERED_FLOWS_SQL, clean_flows
@@ -171,7 +171,7 @@ def assign_event_time(
     position fixed by a seeded hash of its record_id.
     """
     raw = src.read_flow_records(spark, base)
-    flows = drop_redelivered(complete_rows(raw, UNTIMED_REQUIRED)).select("record_id")
+    flows = complete_rows(raw, UNTIMED_REQUIRED).select("record_id").distinct()
     n = flows.count()
     span = hours * 3600 * 1_000_000
     numbered = dense_row_number(flows, ["record_id"], "__i")
