@@ -100,6 +100,10 @@ def _poly_to_pacf(a: np.ndarray) -> np.ndarray | None:
     return r
 
 
+def _to_unconstrained(r: np.ndarray) -> np.ndarray:
+    return np.arctanh(np.clip(r, -0.95, 0.95))
+
+
 def _start(w: np.ndarray, p: int, q: int) -> np.ndarray:
     """Hannan-Rissanen start: long AR residuals, then one least-squares ARMA fit."""
     u0 = np.zeros(p + q)
@@ -121,8 +125,7 @@ def _start(w: np.ndarray, p: int, q: int) -> np.ndarray:
     r_ma = _poly_to_pacf(-beta[p:]) if q else np.zeros(0)
     if r_ar is None or r_ma is None:
         return u0
-    clip = lambda r: np.arctanh(np.clip(r, -0.95, 0.95))
-    return np.concatenate([clip(r_ar), clip(r_ma)])
+    return np.concatenate([_to_unconstrained(r_ar), _to_unconstrained(r_ma)])
 
 
 def fit_arima(y: np.ndarray, p: int = 2, q: int = 2) -> dict:

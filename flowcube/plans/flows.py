@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowcube.operators import cleaning
 from flowcube.operators.dimensions import with_flow_attributes

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,7 +16,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowcube import config
 from flowcube.operators import evaluation as E
@@ -113,7 +111,7 @@ def _classifier_pipeline(trees=FOREST_TREES, depth=FOREST_DEPTH, seed=config.SEE
     )
 
 
-def _with_proba(scored: DataFrame) -> DataFrame:
+def with_attack_proba(scored: DataFrame) -> DataFrame:
     proba = vector_to_array("probability")[1]
     return scored.withColumn("attack_proba", proba).withColumn(
         "rf_pred", (F.col("attack_proba") > 0.5).cast("int")
@@ -138,16 +136,16 @@ def _fit_classifier(spark, base, store: ModelStore):
     return model, rows
 
 
-def _classifier(spark, base, store: ModelStore) -> PipelineModel:
+def load_or_fit_classifier(spark, base, store: ModelStore) -> PipelineModel:
     if store.has_ml("attack_classifier"):
         return PipelineModel.load(store.ml_path("attack_classifier"))
-    return _fit_classifier(spark, base, store)[0]
+    return _fitload_or_fit_classifier(spark, base, store)[0]
 
 
 def fit_attack_classifier(spark: SparkSession, base: str) -> DataFrame:
     store = ModelStore.for_data(spark, base)
-    model, rows = _fit_classifier(spark, base, store)
-    test = _with_proba(model.transform(rows.filter(F.col("split") == "test")))
+    model, rows = _fitload_or_fit_classifier(spark, base, store)
+    test = with_attack_proba(model.transform(rows.filter(F.col("split") == "test")))
     ev = test.select("record_id", F.col("is_attack").alias("y"), F.col("attack_proba").alias("score"),
                      F.col("rf_pred").alias("predicted"))
     sizes = rows.agg(
@@ -165,16 +163,16 @@ def fit_attack_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def score_attacks(spark: SparkSession, base: str) -> DataFrame:
     store = ModelStore.for_data(spark, base)
-    model = _classifier(spark, base, store)
+    model = load_or_fit_classifier(spark, base, store)
     imputed = feat_plans.imputed_flows(spark, base)
-    return _with_proba(model.transform(imputed.select("record_id", *config.FEATURES))).select(
+    return with_attack_proba(model.transform(imputed.select("record_id", *config.FEATURES))).select(
         "record_id", "rf_pred", "attack_proba"
     )
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     store = ModelStore.for_data(spark, base)
-    model = _classifier(spark, base, store)
+    model = load_or_fit_classifier(spark, base, store)
     # One importance per input feature: a 13-value model parameter.
     values = model.stages[-1].featureImportances.toArray().tolist()
     df = spark.createDataFrame(
@@ -246,7 +244,7 @@ def fit_forecasts(spark: SparkSession, base: str) -> DataFrame:
     return store.load_table("forecast_model")
 
 
-def _forecasts(series: DataFrame, keys, steps=FORECAST_STEPS) -> DataFrame:
+def forecasts_per_series(series: DataFrame, keys, steps=FORECAST_STEPS) -> DataFrame:
     key_fields = ", ".join(f"{k} {t}" for k, t in series.select(*keys).dtypes)
     schema = f"{key_fields}, status string, {FORECAST_FIELDS}"
     return series.groupBy(*keys).applyInPandas(_forecast_group(keys, steps), schema)
@@ -254,7 +252,7 @@ def _forecasts(series: DataFrame, keys, steps=FORECAST_STEPS) -> DataFrame:
 
 def forecast_attacks(spark: SparkSession, base: str, steps: int = FORECAST_STEPS) -> DataFrame:
     series = _series(spark, base).withColumn("__all", F.lit(1))
-    return _forecasts(series, ["__all"], steps).drop("__all", "status").orderBy("step")
+    return forecasts_per_series(series, ["__all"], steps).drop("__all", "status").orderBy("step")
 
 
 def forecast_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -270,7 +268,7 @@ def forecast_errors(spark: SparkSession, base: str) -> DataFrame:
 def forecast_attacks_by_service(spark: SparkSession, base: str, steps: int = FORECAST_STEPS) -> DataFrame:
     """One ARIMA model per service type's attack series, fitted in parallel."""
     series = _series(spark, base, ["service_type"])
-    return _forecasts(series, ["service_type"], steps).select(
+    return forecasts_per_series(series, ["service_type"], steps).select(
         "service_type", "status", "step", "time_bucket", "forecast", "lower_ci", "upper_ci",
         "actual", "is_holdout",
     ).orderBy("service_type", "step")
@@ -357,8 +355,8 @@ def model_store_round_trip(spark: SparkSession, base: str) -> DataFrame:
     fitted = PipelineModel.load(store.ml_path("attack_classifier"))
     path = store.save_ml("attack_classifier_copy", fitted)
     reloaded = PipelineModel.load(path)
-    a = _with_proba(fitted.transform(sample)).select("record_id", F.col("attack_proba").alias("a"))
-    b = _with_proba(reloaded.transform(sample)).select("record_id", F.col("attack_proba").alias("b"))
+    a = with_attack_proba(fitted.transform(sample)).select("record_id", F.col("attack_proba").alias("a"))
+    b = with_attack_proba(reloaded.transform(sample)).select("record_id", F.col("attack_proba").alias("b"))
     rf = a.join(b, "record_id").agg(
         F.lit("attack_classifier").alias("artifact"),
         F.count(F.lit(1)).alias("rows_checked"),

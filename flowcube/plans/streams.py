@@ -72,6 +72,7 @@ def _replay_view(flows: DataFrame) -> DataFrame:
 
 
 def replay_flow_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Per-window statistics of the replay, read from the stream's sink."""
     store = _replayed(spark, base)
     return W.batch_stats(replay.read_windows(store)).orderBy("batch_no")
 
@@ -86,14 +87,14 @@ def event_time_window_stats(spark: SparkSession, base: str) -> DataFrame:
 def score_stream_with_model(spark: SparkSession, base: str) -> DataFrame:
     """Score arriving flows with the stored classifier; append predictions to a table."""
     models = ModelStore.for_data(spark, base)
-    model = model_plans._classifier(spark, base, models)
+    model = model_plans.load_or_fit_classifier(spark, base, models)
     if not models.has_table("feature_medians"):
         feat_plans.imputed_flows(spark, base)
     medians = models.load_params("feature_medians")
     root = _root(spark, base, "scored")
     raw = flow_stream(spark, base)
     clean = cubes.complete_rows(raw.select(*cubes.USED_FLOW_COLUMNS))
-    scored = model_plans._with_proba(
+    scored = model_plans.with_attack_proba(
         model.transform(FT.impute_non_finite(clean, medians).select("record_id", *config.FEATURES))
     ).select("record_id", "rf_pred", "attack_proba", F.current_timestamp().alias("scored_at"))
     sink = f"{root}/predictions"

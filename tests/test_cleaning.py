@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from flowcube.operators import cleaning
 from tests.helpers import flow, frame

@@ -1,6 +1,5 @@
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from flowcube.operators import forecast as FC
 from flowcube.operators import isoforest as ISO
@@ -56,12 +55,12 @@ def test_arima_falls_back_on_short_or_flat_series():
 
 
 def test_forecast_horizon_on_48_buckets(spark):
-    from flowcube.plans.models import _forecasts
+    from flowcube.plans.models import forecasts_per_series
 
     base = pd.Timestamp("2026-03-13 13:00:00")
     rows = [(1, (base + pd.Timedelta(minutes=5 * i)).to_pydatetime(), int(10 + (i % 7))) for i in range(48)]
     series = spark.createDataFrame(rows, "k int, time_bucket timestamp_ntz, attack_count long")
-    out = _forecasts(series, ["k"], 18).orderBy("step").toPandas()
+    out = forecasts_per_series(series, ["k"], 18).orderBy("step").toPandas()
     assert len(out) == 18
     assert out.is_holdout.sum() == 12
     assert out.time_bucket.iloc[0] == base + pd.Timedelta(minutes=5 * 36)

@@ -1,7 +1,6 @@
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from flowcube.operators.ordinals import dense_row_number, running_sums
 
