@@ -64,3 +64,16 @@ def test_forecast_horizon_on_48_buckets(spark):
     assert len(out) == 18
     assert out.is_holdout.sum() == 12
     assert out.time_bucket.iloc[0] == base + pd.Timedelta(minutes=5 * 36)
+
+
+def test_attack_classifier_quality_and_scores(spark, sf001):
+    from flowcube.plans import models
+
+    report = models.fit_attack_classifier(spark, sf001).first()
+    assert report.auc >= 0.9 and report.accuracy >= 0.9
+    assert abs(report.test_rows - 0.2 * (report.train_rows + report.test_rows)) <= 2
+    scores = models.score_attacks(spark, sf001)
+    assert scores.filter("attack_proba < 0 OR attack_proba > 1").count() == 0
+    imp = models.feature_importance(spark, sf001).toPandas()
+    assert len(imp) == 13 and abs(imp.importance.sum() - 1.0) < 1e-9
+    assert list(imp["rank"]) == list(range(1, 14))
