@@ -131,3 +131,14 @@ SELECT CAST(row_number() OVER (ORDER BY flow_count DESC, service_type) AS INTEGE
   service_type, flow_count
 FROM ({SERVICE_CUBE_SQL}) QUALIFY rank <= 8
 """
+
+
+def olap_snapshot(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The live cubes as a dashboard reads them: by hour, and by service busiest first.
+
+    Both come from the same stored load, so they describe the same moment.
+    """
+    store = _live_cubes(spark, base)
+    hour = cubes.read_cube(store, "stream_olap_hour").orderBy("hour")
+    port = cubes.read_cube(store, "stream_olap_port").orderBy(F.desc("flow_count"), "service_type")
+    return hour, port

@@ -40,3 +40,21 @@ def test_replay_stream_equals_batch_after_restart(spark, sf001):
     got = {r.batch_no: tuple(r) for r in W.batch_stats(replay.read_windows(store)).collect()}
     assert partial < len(expected)
     assert got == expected
+
+
+def test_live_cubes_equal_batch_and_survive_a_rerun(spark, sf001):
+    from flowcube.operators import olap
+    from flowcube.plans import streams
+
+    first = streams.stream_totals(spark, sf001).first()
+    again = streams.stream_totals(spark, sf001).first()
+    assert tuple(first) == tuple(again)
+    flows = with_flow_attributes(clean_flows(spark, sf001))
+    balance = {r.is_attack: r.flow_count for r in olap.class_balance(flows).collect()}
+    assert (first.total_flows, first.total_attacks, first.total_benign) == (
+        balance[0] + balance[1], balance[1], balance[0])
+    hour, port = streams.olap_snapshot(spark, sf001)
+    batch = {r.hour: (r.benign_flows, r.attack_flows) for r in olap.pivot_hour_label(flows).collect()}
+    assert {r.hour: (r.benign, r.attack) for r in hour.collect()} == batch
+    assert sum(r.flow_count for r in port.collect()) == first.total_flows
+    assert hour.filter("ingested_at IS NULL").count() == 0
