@@ -13,6 +13,7 @@ from flowcube.operators import dimensions as dims
 from flowcube.operators.cleaning import UNTIMED_REQUIRED, complete_rows
 from flowcube.operators.ordinals import dense_row_number
 from flowcube.operators.quantiles import quantile_map
+from flowcube.operators.timeline import synthetic_times
 from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, NUMBERED_FLOWS_SQL, clean_flows
 from flowcube.sources import flows as src
 from flowcube.sources.store import TableStore, path_key, workspace
@@ -106,16 +107,36 @@ def export_warehouse_csv(spark: SparkSession, base: str, out_dir: str | None = N
     if out_dir is None:
         stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S")
         out_dir = workspace(spark, f"export-{path_key(base)}/{stamp}-{uuid.uuid4().hex[:8]}")
+    tables = {name: store.read(name) for name in TABLES}
+    tables["fact_flows"] = tables["fact_flows"].select(*dims.FACT_COLUMNS)
+    return export_csv(spark, tables, out_dir)
+
+
+def export_csv(spark: SparkSession, tables: dict, out_dir: str) -> DataFrame:
+    """Write each table as CSV with a header (values kept verbatim); rows per table."""
     counts = []
-    for name in TABLES:
-        df = store.read(name)
-        if name == "fact_flows":
-            df = df.select(*dims.FACT_COLUMNS)
-        df.write.option("header", True).csv(f"{out_dir}/{name}")
+    for name, df in tables.items():
+        (
+            df.write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{out_dir}/{name}")
+        )
         counts.append((name, df.count()))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
+def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an exported table back with its schema (infinities parse back)."""
+    return (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(schema)
+        .csv(path)
+    )
+
+
 def warehouse_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Row count and stored MiB of each warehouse table."""
     store = build_warehouse(spark, base)
@@ -163,29 +184,13 @@ def assign_event_time(
     hours: int = config.SYNTHETIC_HOURS,
     seed: int = config.SEED,
 ) -> DataFrame:
-    """Synthetic, non-decreasing timestamps in record order over a fixed span.
+    """Synthetic, non-decreasing timestamps in record order over four hours.
 
-    The i-th of n flows (0-based, by record_id) falls in
-    [start + floor(i*S/n), start + floor((i+1)*S/n)) microseconds, at a
-    position fixed by a seeded hash of its record_id.
+    Flows complete in the 15 used columns (time not needed), one per record.
     """
     raw = src.read_flow_records(spark, base)
     flows = complete_rows(raw, UNTIMED_REQUIRED).select("record_id").distinct()
-    n = flows.count()
-    span = hours * 3600 * 1_000_000
-    numbered = dense_row_number(flows, ["record_id"], "__i")
-    i = F.col("__i") - 1
-    lo = F.floor(i * F.lit(span) / F.lit(max(n, 1)))
-    hi = F.floor((i + 1) * F.lit(span) / F.lit(max(n, 1)))
-    # Uniform draw in [0, 1) from a 53-bit slice of a seeded 64-bit hash.
-    u = F.xxhash64(F.lit(seed), "record_id").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    offset = lo + F.floor(u * (hi - lo))
-    return numbered.select(
-        "record_id",
-        F.timestamp_add("MICROSECOND", offset.cast("long"), F.lit(start).cast("timestamp_ntz")).alias(
-            "synthetic_ts"
-        ),
-    )
+    return synthetic_times(flows, start, hours, seed)
 
 
 # --- SQL self-checks (DuckDB dialect) ---
