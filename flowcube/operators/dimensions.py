@@ -125,8 +125,15 @@ def build_fact(
     num_partitions=None,
     keep_record_id: bool = False,
 ) -> DataFrame:
-    """Fact rows: flow_id 1..n in record_id order, keys, features, label, time."""
-    numbered = dense_row_number(flows, ["record_id"], "flow_id", num_partitions)
+    """Fact rows: flow_id 1..n in record_id order, keys, features, label, time.
+
+    A flow_id already on the input (numbered at ingest) is kept.
+    """
+    numbered = (
+        flows
+        if "flow_id" in flows.columns
+        else dense_row_number(flows, ["record_id"], "flow_id", num_partitions)
+    )
     cols = FACT_COLUMNS + (["record_id"] if keep_record_id else [])
     return attach_keys(numbered, dim_time, dim_port, dim_traffic).select(*cols)
 
@@ -200,7 +207,7 @@ def append_batch(tables: dict, batch: DataFrame, num_partitions=None) -> dict:
     append per table (each may be empty).
     """
     fact = tables["fact_flows"]
-    fresh = batch.join(fact.select("record_id"), "record_id", "left_anti")
+    fresh = batch.drop("flow_id").join(fact.select("record_id"), "record_id", "left_anti")
     new_time = _append_members(
         tables["dim_time"], time_members(fresh), ["event_ts"], ["event_ts"],
         "time_id", TIME_COLUMNS, num_partitions,

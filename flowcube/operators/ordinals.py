@@ -6,8 +6,9 @@ inside each partition, and shifted by the sizes of all earlier partitions.
 The per-partition size table has one row per partition, so its broadcast is
 bounded by the partition count, not by the data.
 
-The range-partitioned rows are persisted (memory and disk) before they are
-read twice, once for the partition sizes and once for the numbering.  Both
+The range-partitioned rows are persisted (on disk, like shuffle files, so a
+data-sized intermediate never crowds executor memory) before they are read
+twice, once for the partition sizes and once for the numbering.  Both
 reads then see the same partitions: range bounds are sampled once, and a
 lost block is recomputed through the same partitioner, so it holds the same
 rows in the same order.
@@ -52,7 +53,7 @@ def dense_row_number(
             _LOCAL,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.DISK_ONLY)
     )
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
@@ -88,7 +89,7 @@ def running_sums(
     ranged = (
         df.repartitionByRange(parts, *order_cols)
         .withColumn(_PID, F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.DISK_ONLY)
     )
     w = (
         Window.partitionBy(_PID)

@@ -40,8 +40,12 @@ def replay_order(flows: DataFrame, num_partitions=None) -> DataFrame:
 
 
 def stream_view(flows: DataFrame, num_partitions=None) -> DataFrame:
-    """Flows in replay order with flow_id (by record_id) and stream_seq."""
-    numbered = dense_row_number(flows, ["record_id"], "flow_id", num_partitions)
+    """Flows in replay order with flow_id (by record_id, unless present) and stream_seq."""
+    numbered = (
+        flows
+        if "flow_id" in flows.columns
+        else dense_row_number(flows, ["record_id"], "flow_id", num_partitions)
+    )
     return replay_order(numbered, num_partitions).select(*STREAM_VIEW_COLUMNS)
 
 

@@ -102,10 +102,13 @@ def association_rules(spark, base, min_support=0.1, max_len=4, min_confidence=0.
 
 
 def attack_signatures(spark: SparkSession, base: str, store: bool = True) -> DataFrame:
+    """Attack rules ranked by lift; stored, and returned from the store (no recompute)."""
     sigs = mining.signatures(association_rules(spark, base))
-    if store:
-        ModelStore.for_data(spark, base).save_table("attack_rules", sigs)
-    return sigs.orderBy("rank")
+    if not store:
+        return sigs.orderBy("rank")
+    models = ModelStore.for_data(spark, base)
+    models.save_table("attack_rules", sigs)
+    return models.load_table("attack_rules").orderBy("rank")
 
 
 def top_signatures(spark, base, k=10):

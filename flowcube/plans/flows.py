@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowcube.operators import cleaning
 from flowcube.operators.dimensions import with_flow_attributes
+from flowcube.operators.ordinals import dense_row_number
 from flowcube.sources import flows as src
 from flowcube.sources.store import TableStore, path_key, workspace
 
@@ -16,10 +17,10 @@ def clean_flows(spark: SparkSession, base: str) -> DataFrame:
     """The clean flow table of a data folder.
 
     Jobs read the stored output of the ingest, so redelivered copies are
-    removed once per data folder rather than once per query; the first job
-    to need it runs the ingest.
+    removed and flow ids numbered once per data folder rather than once per
+    query; the first job to need it runs the ingest.  Carries flow_id.
     """
-    return ingest_flow_records(spark, base)
+    return _ingested(spark, base)
 
 
 def flows_with_attributes(spark: SparkSession, base: str) -> DataFrame:
@@ -35,17 +36,20 @@ def ingest_flow_records(spark: SparkSession, base: str, force: bool = False) ->
     completed ingest of the same input is reused unless forced (force it
     after the raw files change).
     """
+    return _ingested(spark, base, force).select(*CLEAN_COLUMNS)
+
+
+def _ingested(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
+    """The stored clean table, with flow_id (1..n in record_id order) numbered once."""
     store = TableStore(spark, workspace(spark, f"ingest-{path_key(base)}"))
     if force or not store.is_complete():
         raw = src.read_flow_records(spark, base)
+        clean = dense_row_number(cleaning.clean_flows(raw), ["record_id"], "flow_id")
         store.write_load(
-            {
-                "clean_flows": cleaning.clean_flows(raw),
-                "quarantine": cleaning.quarantine(raw),
-            },
+            {"clean_flows": clean, "quarantine": cleaning.quarantine(raw)},
             kind="build",
         )
-    return store.read("clean_flows").select(*CLEAN_COLUMNS)
+    return store.read("clean_flows")
 
 
 def quarantine_flow_records(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcube.operators import olap
-from flowcube.operators.ordinals import dense_row_number
 from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, NUMBERED_FLOWS_SQL, flows_with_attributes
 
 
@@ -14,8 +13,7 @@ def _flows(spark, base):
 
 
 def slice_attacks(spark: SparkSession, base: str) -> DataFrame:
-    numbered = dense_row_number(_flows(spark, base), ["record_id"], "flow_id")
-    return olap.slice_attacks(numbered).orderBy("time_bucket", "flow_id")
+    return olap.slice_attacks(_flows(spark, base)).orderBy("time_bucket", "flow_id")
 
 
 def dice_attacks(spark, base, hour_start=14, hour_end=16, privileged_only=True):

@@ -67,7 +67,7 @@ def _replayed(spark: SparkSession, base: str) -> TableStore:
 
 def _replay_view(flows: DataFrame) -> DataFrame:
     """Replay order (flow_id, stream_seq) plus the raw columns the live cubes need."""
-    numbered = dense_row_number(flows, ["record_id"], "flow_id")
+    numbered = flows if "flow_id" in flows.columns else dense_row_number(flows, ["record_id"], "flow_id")
     return dense_row_number(numbered, ["time_bucket", "record_id"], "stream_seq")
 
 

@@ -61,8 +61,7 @@ def star_join_flows(spark, base):
 def ml_training_view(spark, base):
     """Fact features and label with attack flag, time bucket and hour."""
     flows = dims.with_flow_attributes(clean_flows(spark, base))
-    numbered = dense_row_number(flows, ["record_id"], "flow_id")
-    return numbered.select(
+    return flows.select(
         "flow_id", *config.FEATURES, "label", "is_attack", "time_bucket", "hour"
     )
 
