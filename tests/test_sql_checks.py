@@ -15,7 +15,7 @@ from flowcube.plans import olap
 from flowcube.plans import warehouse as wh
 
 CASES = {
-    "clean": (fl.clean_flows, fl.INGESTED_FLOWS_SQL),
+    "clean": (fl.ingest_flow_records, fl.INGESTED_FLOWS_SQL),
     "quarantine": (fl.quarantine_flow_records, fl.QUARANTINED_FLOWS_SQL),
     "profile": (fl.profile_table, fl.RAW_PROFILE_SQL),
     "pivot_hour_label": (olap.pivot_hour_label, olap.HOURLY_ATTACK_SHARE_SQL),
