@@ -36,18 +36,23 @@ def _order_cols(order) -> list[Column]:
 
 
 def dense_row_number(
-    df: DataFrame, order, name: str, num_partitions: int | None = None
+    df: DataFrame, order, name: str, num_partitions: int | None = None, distinct: bool = False
 ) -> DataFrame:
     """Add `name` = 1..n in ascending `order` (the order must be total).
 
     One range shuffle; the partition count is explicit, so adaptive
     execution keeps it and the numbering is reproducible on recompute.
+    With `distinct`, identical rows are removed first inside the same range
+    partitions (equal rows share their order key, so they are co-located):
+    deduplication and numbering then cost a single shuffle.
     """
     parts = _partitions(df, num_partitions)
     order_cols = _order_cols(order)
+    ranged = df.repartitionByRange(parts, *order_cols)
+    if distinct:
+        ranged = ranged.distinct()
     ranged = (
-        df.repartitionByRange(parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
+        ranged.sortWithinPartitions(*order_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(
             _LOCAL,

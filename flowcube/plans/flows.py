@@ -44,7 +44,10 @@ def _ingested(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
     store = TableStore(spark, workspace(spark, f"ingest-{path_key(base)}"))
     if force or not store.is_complete():
         raw = src.read_flow_records(spark, base)
-        clean = dense_row_number(cleaning.clean_flows(raw), ["record_id"], "flow_id")
+        # Copies share record_id, so one range shuffle on it both removes
+        # them and numbers the flows.
+        complete = cleaning.complete_rows(raw.select(*CLEAN_COLUMNS))
+        clean = dense_row_number(complete, ["record_id"], "flow_id", distinct=True)
         store.write_load(
             {"clean_flows": clean, "quarantine": cleaning.quarantine(raw)},
             kind="build",
