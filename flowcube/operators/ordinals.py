@@ -24,11 +24,16 @@ _PID = "__pid"
 _LOCAL = "__local"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
+def _range_partition(df: DataFrame, order_cols, num_partitions: int | None) -> DataFrame:
+    """Range-partition on the order into an explicit number of ranges.
+
+    The count defaults to the session's shuffle partitions; callers that know
+    their input size (the ingest) pass a count derived from it.  An explicit
+    count keeps every range its own task (adaptive execution leaves it).
+    """
     spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    parts = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(max(1, parts), *order_cols)
 
 
 def _order_cols(order) -> list[Column]:
@@ -40,15 +45,14 @@ def dense_row_number(
 ) -> DataFrame:
     """Add `name` = 1..n in ascending `order` (the order must be total).
 
-    One range shuffle; the partition count is explicit, so adaptive
-    execution keeps it and the numbering is reproducible on recompute.
+    One range shuffle, read through a persisted relation, so the
+    numbering is reproducible when a lost block is recomputed.
     With `distinct`, identical rows are removed first inside the same range
     partitions (equal rows share their order key, so they are co-located):
     deduplication and numbering then cost a single shuffle.
     """
-    parts = _partitions(df, num_partitions)
     order_cols = _order_cols(order)
-    ranged = df.repartitionByRange(parts, *order_cols)
+    ranged = _range_partition(df, order_cols, num_partitions)
     if distinct:
         ranged = ranged.distinct()
     ranged = (
@@ -89,10 +93,9 @@ def running_sums(
     Each range partition is summed locally; the partition totals (one row per
     partition) are prefix-summed and broadcast back as offsets.
     """
-    parts = _partitions(df, num_partitions)
     order_cols = _order_cols(order)
     ranged = (
-        df.repartitionByRange(parts, *order_cols)
+        _range_partition(df, order_cols, num_partitions)
         .withColumn(_PID, F.spark_partition_id())
         .persist(StorageLevel.DISK_ONLY)
     )

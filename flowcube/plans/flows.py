@@ -8,11 +8,21 @@ from flowcube.operators import cleaning
 from flowcube.operators.dimensions import with_flow_attributes
 from flowcube.operators.ordinals import dense_row_number
 from flowcube.sources import flows as src
-from flowcube.sources.store import TableStore, path_key, workspace
+from flowcube.sources.store import TableStore, path_key, stored_bytes, workspace
 
 CLEAN_COLUMNS = src.USED_FLOW_COLUMNS
 
 
+# Stored input bytes per partition for data-sized shuffles.
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
+def data_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Partitions for a shuffle over a whole input: one per 64 MB stored, at least one per core."""
+    per_bytes = -(-int(input_bytes) // BYTES_PER_PARTITION)
+    return max(spark.sparkContext.defaultParallelism, per_bytes, 1)
+
+
 def clean_flows(spark: SparkSession, base: str) -> DataFrame:
     """The clean flow table of a data folder.
 
@@ -47,7 +57,8 @@ def _ingested(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
         # Copies share record_id, so one range shuffle on it both removes
         # them and numbers the flows.
         complete = cleaning.complete_rows(raw.select(*CLEAN_COLUMNS))
-        clean = dense_row_number(complete, ["record_id"], "flow_id", distinct=True)
+        parts = data_partitions(spark, stored_bytes(spark, src.table_path(base, "flow_records")))
+        clean = dense_row_number(complete, ["record_id"], "flow_id", parts, distinct=True)
         store.write_load(
             {"clean_flows": clean, "quarantine": cleaning.quarantine(raw)},
             kind="build",

@@ -19,9 +19,10 @@ from flowcube.plans import models as model_plans
 from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, flows_with_attributes
 from flowcube.plans.monitor import WINDOW_STATS_SQL
 from flowcube.sources.models import ModelStore
-from flowcube.sources.store import TableStore, path_key, workspace
+from flowcube.sources.flows import table_path
+from flowcube.sources.store import TableStore, path_key, stored_bytes, workspace
 from flowcube.streaming import cubes, event_time, replay
-from flowcube.streaming.sources import flow_stream, run_available
+from flowcube.streaming.sources import flow_stream, run_available, state_partitions
 
 
 def _root(spark, base, name):
@@ -32,7 +33,8 @@ def _live_cubes(spark: SparkSession, base: str) -> TableStore:
     root = _root(spark, base, "live")
     store = TableStore(spark, f"{root}/tables")
     raw = flow_stream(spark, base)
-    cubes.run_cubes(cubes.clean_stream(raw), store, f"{root}/_checkpoints/cubes")
+    parts = state_partitions(spark, stored_bytes(spark, table_path(base, "flow_records")))
+    cubes.run_cubes(cubes.clean_stream(raw), store, f"{root}/_checkpoints/cubes", partitions=parts)
     return store
 
 
@@ -80,7 +82,10 @@ def replay_flow_stream(spark: SparkSession, base: str) -> DataFrame:
 def event_time_window_stats(spark: SparkSession, base: str) -> DataFrame:
     root = _root(spark, base, "event-time")
     store = TableStore(spark, f"{root}/tables")
-    event_time.run_window_counts(flow_stream(spark, base), store, f"{root}/_checkpoints/windows")
+    parts = state_partitions(spark, stored_bytes(spark, table_path(base, "flow_records")))
+    event_time.run_window_counts(
+        flow_stream(spark, base), store, f"{root}/_checkpoints/windows", partitions=parts
+    )
     return store.read("window_stats", event_time.WINDOW_STATS_SCHEMA).orderBy("window_start")
 
 
@@ -116,12 +121,6 @@ SELECT count(*) AS total_flows, count(*) FILTER (WHERE is_attack = 1) AS total_a
 FROM ({FLOW_ATTRIBUTES_SQL})
 """
 
-HOUR_CUBE_SQL = f"""
-SELECT hour, count(*) FILTER (WHERE is_attack = 1) AS attack, count(*) FILTER (WHERE is_attack = 0) AS benign,
-  sum(bytes_per_sec) AS bytes
-FROM ({FLOW_ATTRIBUTES_SQL}) GROUP BY hour
-"""
-
 SERVICE_CUBE_SQL = f"""
 SELECT service_type, count(*) AS flow_count FROM ({FLOW_ATTRIBUTES_SQL}) GROUP BY service_type
 """

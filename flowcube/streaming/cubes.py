@@ -80,14 +80,14 @@ def roll_up_cells(cells: DataFrame) -> dict:
     return {"stream_olap_hour": hour, "stream_olap_port": port, "stream_totals": totals}
 
 
-def run_cubes(flows: DataFrame, store: TableStore, checkpoint: str) -> None:
+def run_cubes(flows: DataFrame, store: TableStore, checkpoint: str, partitions: int | None = None) -> None:
     """Maintain the three cube tables from a clean flow stream until input is consumed."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write_load(roll_up_cells(batch), kind="build", load_id=batch_id + 1)
 
     writer = cube_cells(flows).writeStream.outputMode("complete").foreachBatch(publish)
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, partitions)
 
 
 def read_cube(store: TableStore, name: str) -> DataFrame:

@@ -49,9 +49,11 @@ def window_counts(raw: DataFrame, width: str = "5 minutes", lateness: str = "30
     )
 
 
-def run_window_counts(raw: DataFrame, store: TableStore, checkpoint: str, **kw) -> None:
+def run_window_counts(
+    raw: DataFrame, store: TableStore, checkpoint: str, partitions: int | None = None, **kw
+) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write_load({"window_stats": batch}, kind="stream", load_id=batch_id + 1)
 
     writer = window_counts(raw, **kw).writeStream.outputMode("append").foreachBatch(publish)
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, partitions)

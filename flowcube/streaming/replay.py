@@ -25,9 +25,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowcube import config
 from flowcube.operators import windows as W
-from flowcube.sources.store import TableStore, exists
+from flowcube.sources.store import TableStore, exists, stored_bytes
 from flowcube.streaming.cubes import run_cubes
-from flowcube.streaming.sources import flow_stream, run_available
+from flowcube.streaming.sources import flow_stream, run_available, state_partitions
 
 WINDOW_SCHEMA = T.StructType(
     [
@@ -162,6 +162,7 @@ def run_replay(
     checkpoint: str,
     size: int = config.BATCH_SIZE,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Consume landed replay rows: per-window stats and fired alerts, as windows close."""
     stream = flow_stream(
@@ -180,7 +181,7 @@ def run_replay(
             load_id=batch_id + 1,
         )
 
-    run_available(closed.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+    run_available(closed.writeStream.outputMode("append").foreachBatch(publish), checkpoint, partitions)
 
 
 def replay(
@@ -195,11 +196,12 @@ def replay(
     store = TableStore(spark, f"{root}/tables")
     if not exists(spark, f"{landing}/_SUCCESS"):
         stage_replay_input(view, landing, files)
+    parts = state_partitions(spark, stored_bytes(spark, landing))
     run_replay(spark, landing, store, f"{root}/_checkpoints/replay",
-               max_files_per_trigger=max_files_per_trigger)
+               max_files_per_trigger=max_files_per_trigger, partitions=parts)
     cube_store = TableStore(spark, f"{root}/cubes")
     landed = flow_stream(spark, landing, file_glob="*.parquet", schema=landing_schema(spark, landing))
-    run_cubes(landed, cube_store, f"{root}/_checkpoints/cubes")
+    run_cubes(landed, cube_store, f"{root}/_checkpoints/cubes", partitions=parts)
     return store
 
 

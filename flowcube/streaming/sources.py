@@ -24,9 +24,36 @@ def flow_stream(
     return reader.parquet(folder)
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Start a query on everything available now, wait for it, and surface failures."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# Input bytes per state partition when a stateful stream first starts.
+BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+
+
+def state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """State partitions for a new stateful stream: by input size, capped by the session.
+
+    A stream fixes its state partitioning at its first start (later runs
+    from the checkpoint keep it), so this only matters then.
+    """
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, -(-int(input_bytes) // BYTES_PER_STATE_PARTITION)))
+
+
+def run_available(writer, checkpoint: str, partitions: int | None = None) -> None:
+    """Start a query on everything available now, wait for it, and surface failures.
+
+    `partitions` sets the state partitions of a stream starting for the
+    first time; the session setting is restored once the query has started.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if (spark is not None and partitions) else None
+    try:
+        if previous is not None:
+            spark.conf.set(key, str(partitions))
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
