@@ -34,3 +34,41 @@ def test_profile_counts_present_values(spark):
     assert prof["bytes_per_sec"].data_type == "double"
     assert prof["event_ts"].data_type == "timestamp_ntz"
     assert prof["record_id"].row_count == 3 and prof["record_id"].column_count == 17
+
+
+def test_missing_declared_column_is_an_error(spark, tmp_path):
+    import pytest
+
+    from flowcube.sources.flows import read_flow_records
+
+    # A made-up flow table that lacks the label column.
+    rows = [flow(1)]
+    frame(spark, rows).drop("label").write.parquet(str(tmp_path / "flow_records.parquet"))
+    with pytest.raises(ValueError, match="label"):
+        read_flow_records(spark, str(tmp_path))
+
+
+def test_csv_reader_parses_markers_and_keeps_padding(spark, tmp_path):
+    import pytest
+
+    from flowcube.sources.csv import CSV_HEADERS, read_flows_csv
+
+    headers = [" " + h for h in CSV_HEADERS] + [" Extra"]
+    values = {
+        "Record Id": "7", "Timestamp": "2026-03-13 13:00:00.000001", "Flow Duration": "10",
+        "Total Fwd Packets": "1", "Total Backward Packets": "1", "Total Length of Fwd Packets": "5",
+        "Total Length of Bwd Packets": "6", "Flow Bytes/s": "inf", "Flow Packets/s": "-Infinity",
+        "Packet Length Mean": "NaN", "Packet Length Std": "", "SYN Flag Count": "1",
+        "ACK Flag Count": "0", "Down/Up Ratio": "1.0", "Average Packet Size": "Infinity",
+        "Destination Port": "80", "Label": " BENIGN",
+    }
+    line = ",".join(values[h] for h in CSV_HEADERS) + ",x"
+    path = tmp_path / "flows.csv"
+    path.write_text(",".join(headers) + "\n" + line + "\n")
+    row = read_flows_csv(spark, str(path)).first()
+    assert row.bytes_per_sec == float("inf") and row.packets_per_sec == float("-inf")
+    assert row.pkt_len_mean is None and row.pkt_len_std is None
+    assert row.pkt_size_avg == float("inf") and row.label == " BENIGN" and row.dst_port == 80
+    (tmp_path / "bad.csv").write_text(" Record Id, Label\n1,BENIGN\n")
+    with pytest.raises(ValueError):
+        read_flows_csv(spark, str(tmp_path / "bad.csv"))
