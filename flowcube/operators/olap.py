@@ -30,6 +30,20 @@ def r(col, digits):
     return round_half_up(col, digits)
 
 
+def _finite(col):
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when((c != float("inf")) & (c != float("-inf")), c)
+
+
+def mean(col, finite_only: bool = False):
+    """Mean over all rows (one +Infinity makes it +Infinity), or over finite values only."""
+    return F.avg(_finite(col)) if finite_only else F.avg(col)
+
+
+def total(col, finite_only: bool = False):
+    return F.sum(_finite(col)) if finite_only else F.sum(col)
+
+
 def slice_attacks(flows: DataFrame) -> DataFrame:
     """Attack flows with time, port, service and key traffic measures."""
     return flows.filter(F.col("is_attack") == 1).select(
@@ -52,8 +66,13 @@ def dice_attacks(
     hour_end: int = 16,
     privileged_only: bool = True,
     detailed: bool = False,
+    finite_only: bool = False,
 ) -> DataFrame:
-    """Attacks in an inclusive hour range (optionally privileged ports only)."""
+    """Attacks in an inclusive hour range (optionally privileged ports only).
+
+    Means run over every row unless `finite_only`, which leaves infinite
+    rates out of the means (counts never change).
+    """
     cond = (F.col("is_attack") == 1) & F.col("hour").between(hour_start, hour_end)
     if privileged_only:
         cond = cond & (F.col("is_privileged") == 1)
@@ -68,27 +87,27 @@ def dice_attacks(
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("flow_count"),
-            r(F.avg("bytes_per_sec"), 2).alias(names[0]),
+            r(mean("bytes_per_sec", finite_only), 2).alias(names[0]),
             r(F.avg("syn_count"), 3).alias(names[1]),
-            r(F.avg("pkt_size_avg"), 2).alias(names[2]),
+            r(mean("pkt_size_avg", finite_only), 2).alias(names[2]),
         )
         .orderBy(F.desc("flow_count"), *keys)
     )
 
 
-def rollup(flows: DataFrame, level: str = "hour") -> DataFrame:
+def rollup(flows: DataFrame, level: str = "hour", finite_only: bool = False) -> DataFrame:
     """One time level by attack flag: count, mean byte rate, mean packet length."""
     key = level_column(level)
     out = flows.groupBy(key, "is_attack").agg(
         F.count(F.lit(1)).alias("flow_count"),
-        r(F.avg("bytes_per_sec"), 2).alias("avg_bytes_sec"),
-        r(F.avg("pkt_len_mean"), 2).alias("avg_pkt_len"),
+        r(mean("bytes_per_sec", finite_only), 2).alias("avg_bytes_sec"),
+        r(mean("pkt_len_mean", finite_only), 2).alias("avg_pkt_len"),
     )
     order = period_order(key) if key == "period" else F.col(key)
     return out.orderBy(order, "is_attack")
 
 
-def rollup_totals(flows: DataFrame) -> DataFrame:
+def rollup_totals(flows: DataFrame, finite_only: bool = False) -> DataFrame:
     """All three time levels in one pass (grouping sets), summed byte rate.
 
     One Expand plus one aggregate: the input is scanned once for the three
@@ -106,8 +125,8 @@ def rollup_totals(flows: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("__gid"),
             F.count(F.lit(1)).alias("flow_count"),
-            r(F.sum("bytes_per_sec"), 2).alias("total_bytes_per_sec"),
-            r(F.avg("pkt_len_mean"), 2).alias("avg_pkt_len"),
+            r(total("bytes_per_sec", finite_only), 2).alias("total_bytes_per_sec"),
+            r(mean("pkt_len_mean", finite_only), 2).alias("avg_pkt_len"),
         )
     )
     # grouping_id bits over (time_bucket, hour, period, is_attack), most

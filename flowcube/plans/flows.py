@@ -52,7 +52,8 @@ def ingest_flow_records(spark: SparkSession, base: str, force: bool = False) ->
 def _ingested(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
     """The stored clean table, with flow_id (1..n in record_id order) numbered once."""
     store = TableStore(spark, workspace(spark, f"ingest-{path_key(base)}"))
-    if force or not store.is_complete():
+    visible = None if force else store.visible()
+    if not visible:
         raw = src.read_flow_records(spark, base)
         # Copies share record_id, so one range shuffle on it both removes
         # them and numbers the flows.
@@ -63,7 +64,8 @@ def _ingested(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
             {"clean_flows": clean, "quarantine": cleaning.quarantine(raw)},
             kind="build",
         )
-    return store.read("clean_flows")
+        visible = None
+    return store.read("clean_flows", visible=visible)
 
 
 def quarantine_flow_records(spark: SparkSession, base: str) -> DataFrame:

@@ -138,9 +138,13 @@ class TableStore:
         marker.coalesce(1).write.mode("append").json(f"{self.root}/{MARKERS}")
         return load_id
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The visible rows of a table (partition-pruned to visible loads)."""
-        visible = [f"{i}:{a}" for i, a in self.visible()]
+    def read(self, name: str, schema: T.StructType | None = None, visible=None) -> DataFrame:
+        """The visible rows of a table (partition-pruned to visible loads).
+
+        `visible` may pass a result of ``visible()`` already in hand, to skip
+        reading the markers again.
+        """
+        visible = [f"{i}:{a}" for i, a in (self.visible() if visible is None else visible)]
         path = self.table_path(name)
         if not visible or not exists(self.spark, path):
             if schema is None:

@@ -65,3 +65,12 @@ def test_unknown_rollup_level_is_an_error(spark):
 
     with pytest.raises(ValueError):
         olap.rollup(_flows(spark, [flow(1)]), "day")
+
+
+def test_finite_only_leaves_infinite_rates_out_of_means(spark):
+    rows = [flow(1, bytes_per_sec=float("inf")), flow(2, bytes_per_sec=10.0), flow(3, bytes_per_sec=20.0)]
+    flows = _flows(spark, rows)
+    all_rows = olap.rollup(flows, "hour").first()
+    finite = olap.rollup(flows, "hour", finite_only=True).first()
+    assert all_rows.avg_bytes_sec == float("inf")
+    assert finite.avg_bytes_sec == 15.0 and finite.flow_count == 3
