@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from flowcube import config
 from flowcube.operators import dimensions as dims
 from flowcube.operators.cleaning import UNTIMED_REQUIRED, complete_rows
-from flowcube.operators.ordinals import dense_row_number
 from flowcube.operators.quantiles import quantile_map
 from flowcube.operators.timeline import synthetic_times
 from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, NUMBERED_FLOWS_SQL, clean_flows
