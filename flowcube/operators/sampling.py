@@ -40,7 +40,12 @@ def sample_exact(df: DataFrame, k: int, seed: int = 42, key: str = "record_id")
 
 
 def stratified_split(
-    df: DataFrame, label: str, test_fraction: float = 0.2, seed: int = 42, key: str = "record_id"
+    df: DataFrame,
+    label: str,
+    test_fraction: float = 0.2,
+    seed: int = 42,
+    num_partitions: int | None = None,
+    key: str = "record_id",
 ) -> DataFrame:
     """Adds split = 'test' for round(test_fraction * n_c) rows of each class, else 'train'.
 
@@ -53,7 +58,9 @@ def stratified_split(
     for c in sorted(sizes):
         offsets[c] = (start, int(math.floor(test_fraction * sizes[c] + 0.5)))
         start += sizes[c]
-    numbered = dense_row_number(df.withColumn("__u", uniform_hash(key, seed, 1)), [label, "__u", key], "__ord")
+    numbered = dense_row_number(
+        df.withColumn("__u", uniform_hash(key, seed, 1)), [label, "__u", key], "__ord", num_partitions
+    )
     start_col = None
     quota_col = None
     for c, (s, q) in offsets.items():

@@ -14,7 +14,7 @@ from flowcube.operators import olap
 from flowcube.operators.quantiles import approx_quantiles, quantile_map
 from flowcube.operators.sampling import sample_exact as _sample_exact
 from flowcube.operators.sampling import stratified_split as _stratified_split
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, flows_with_attributes
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_with_attributes
 from flowcube.plans.olap import ATTACK_SERIES_SQL
 from flowcube.sources.models import ModelStore
 
@@ -67,7 +67,7 @@ def sample_exact(spark, base, k=50000, seed=config.SEED):
 
 def stratified_split(spark, base, test_fraction=0.2, seed=config.SEED):
     flows = flows_with_attributes(spark, base).select("record_id", "is_attack")
-    return _stratified_split(flows, "is_attack", test_fraction, seed)
+    return _stratified_split(flows, "is_attack", test_fraction, seed, clean_partitions(spark, base))
 
 
 def attack_series(spark, base):

@@ -33,6 +33,14 @@ def clean_flows(spark: SparkSession, base: str) -> DataFrame:
     return _ingested(spark, base)
 
 
+def clean_partitions(spark: SparkSession, base: str) -> int:
+    """Range partitions for shuffles over the whole clean table, from its stored size."""
+    store = TableStore(spark, workspace(spark, f"ingest-{path_key(base)}"))
+    if not store.is_complete():
+        _ingested(spark, base)
+    return data_partitions(spark, store.files_bytes("clean_flows"))
+
+
 def flows_with_attributes(spark: SparkSession, base: str) -> DataFrame:
     """Clean flows with time, port and traffic attributes derived inline."""
     return with_flow_attributes(clean_flows(spark, base))

@@ -27,7 +27,7 @@ from flowcube.operators.quantiles import quantile_map
 from flowcube.operators.sampling import stratified_split
 from flowcube.plans import evaluation as eval_plans
 from flowcube.plans import features as feat_plans
-from flowcube.plans.flows import flows_with_attributes
+from flowcube.plans.flows import clean_partitions, flows_with_attributes
 from flowcube.sources.models import ModelStore
 
 FOREST_TREES = 100
@@ -120,14 +120,29 @@ def with_attack_proba(scored: DataFrame) -> DataFrame:
 
 def _training_rows(spark, base):
     imputed = feat_plans.imputed_flows(spark, base)
-    split = stratified_split(imputed.select("record_id", "is_attack"), "is_attack", 0.2, config.SEED)
+    split = stratified_split(
+        imputed.select("record_id", "is_attack"), "is_attack", 0.2, config.SEED,
+        clean_partitions(spark, base),
+    )
     return imputed.select("record_id", *config.FEATURES, "is_attack").join(
         split.select("record_id", "split"), "record_id"
     ).withColumn("label_d", F.col("is_attack").cast("double"))
 
 
+# Training rows per partition for the forest: each tree level is one pass over
+# every partition, so thousands of tiny partitions cost more than they give.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def training_input(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Persisted training rows spread over a row-count-sized number of partitions."""
+    n = rows.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TRAINING_PARTITION))
+    return rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _fit_classifier(spark, base, store: ModelStore):
-    rows = _training_rows(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training_input(spark, _training_rows(spark, base))
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     model = _classifier_pipeline().fit(train)
@@ -314,10 +329,14 @@ def train_all_models(spark: SparkSession, base: str, force: bool = False) -> Dat
     else:
         done.append(("isolation_forest", "kept"))
     if force or not store.has_ml("attack_classifier"):
-        split = stratified_split(imputed.select("record_id", "is_attack"), "is_attack", 0.2, config.SEED)
+        split = stratified_split(
+            imputed.select("record_id", "is_attack"), "is_attack", 0.2, config.SEED,
+            clean_partitions(spark, base),
+        )
         rows = imputed.select("record_id", *config.FEATURES, "is_attack").join(
             split.select("record_id", "split"), "record_id"
         ).withColumn("label_d", F.col("is_attack").cast("double"))
+        rows = training_input(spark, rows)
         model = _classifier_pipeline().fit(rows.filter(F.col("split") == "train"))
         store.save_ml("attack_classifier", model)
         store.save_table("classifier_test_split", rows.filter(F.col("split") == "test").select("record_id", "is_attack"))

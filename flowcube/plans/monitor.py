@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from flowcube import config
 from flowcube.operators import windows as W
 from flowcube.operators.evaluation import latest_scores
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, flows_with_attributes
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_with_attributes
 from flowcube.sources import flows as src
 
 
 def stream_view(spark: SparkSession, base: str) -> DataFrame:
-    return W.stream_view(flows_with_attributes(spark, base))
+    return W.stream_view(flows_with_attributes(spark, base), clean_partitions(spark, base))
 
 
 def _aggregates(spark, base, size=config.BATCH_SIZE):
     """Per-window measures; only the replay order is numbered (flow_id is not needed)."""
-    return W.window_aggregates(W.tumbling(W.replay_order(flows_with_attributes(spark, base)), size))
+    flows = flows_with_attributes(spark, base)
+    return W.window_aggregates(W.tumbling(W.replay_order(flows, clean_partitions(spark, base)), size))
 
 
 def tumbling_batches(spark, base, size=config.BATCH_SIZE):
@@ -73,7 +74,9 @@ def model_driven_alerts(spark, base, run_id=9002):
     flagged = flows.join(scores, "record_id", "left").withColumn(
         "model_flag", F.coalesce(F.col("model_flag"), F.lit(0))
     )
-    view = W.replay_order(flagged.withColumn("is_attack", F.col("model_flag")))
+    view = W.replay_order(
+        flagged.withColumn("is_attack", F.col("model_flag")), clean_partitions(spark, base)
+    )
     agg = W.window_aggregates(W.tumbling(view))
     return W.alert_log(W.fired_alerts(agg)).orderBy("seq")
 

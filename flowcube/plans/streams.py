@@ -16,7 +16,7 @@ from flowcube.operators import windows as W
 from flowcube.operators.ordinals import dense_row_number
 from flowcube.plans import features as feat_plans
 from flowcube.plans import models as model_plans
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, flows_with_attributes
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_with_attributes
 from flowcube.plans.monitor import WINDOW_STATS_SQL
 from flowcube.sources.models import ModelStore
 from flowcube.sources.flows import table_path
@@ -64,13 +64,18 @@ def top_services(spark, base, k=8):
 
 
 def _replayed(spark: SparkSession, base: str) -> TableStore:
-    return replay.replay(spark, _replay_view(flows_with_attributes(spark, base)), _root(spark, base, "replay"))
+    view = _replay_view(flows_with_attributes(spark, base), clean_partitions(spark, base))
+    return replay.replay(spark, view, _root(spark, base, "replay"))
 
 
-def _replay_view(flows: DataFrame) -> DataFrame:
+def _replay_view(flows: DataFrame, num_partitions=None) -> DataFrame:
     """Replay order (flow_id, stream_seq) plus the raw columns the live cubes need."""
-    numbered = flows if "flow_id" in flows.columns else dense_row_number(flows, ["record_id"], "flow_id")
-    return dense_row_number(numbered, ["time_bucket", "record_id"], "stream_seq")
+    numbered = (
+        flows
+        if "flow_id" in flows.columns
+        else dense_row_number(flows, ["record_id"], "flow_id", num_partitions)
+    )
+    return dense_row_number(numbered, ["time_bucket", "record_id"], "stream_seq", num_partitions)
 
 
 def replay_flow_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from flowcube.operators import dimensions as dims
 from flowcube.operators.cleaning import UNTIMED_REQUIRED, complete_rows
 from flowcube.operators.quantiles import quantile_map
 from flowcube.operators.timeline import synthetic_times
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, NUMBERED_FLOWS_SQL, clean_flows
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, NUMBERED_FLOWS_SQL, clean_flows, clean_partitions
 from flowcube.sources import flows as src
 from flowcube.sources.store import TableStore, path_key, workspace
 
@@ -32,7 +32,8 @@ def build_warehouse(spark: SparkSession, base: str, force: bool = False) -> Tabl
     """
     store = warehouse_store(spark, base)
     if force or not store.is_complete():
-        tables = dims.build_star(clean_flows(spark, base), keep_record_id=True)
+        parts = clean_partitions(spark, base)
+        tables = dims.build_star(clean_flows(spark, base), parts, keep_record_id=True)
         store.write_load(tables, kind="build")
     return store
 
@@ -81,16 +82,17 @@ def append_flows_to_warehouse(spark: SparkSession, base: str, split_record_id=No
     else:
         old = flows.filter(F.col("record_id") < F.lit(split_record_id))
         new = flows.filter(F.col("record_id") >= F.lit(split_record_id))
+    parts = clean_partitions(spark, base)
     if not store.is_complete():
-        store.write_load(dims.build_star(old, keep_record_id=True), kind="build")
-    append_to_warehouse(store, new)
+        store.write_load(dims.build_star(old, parts, keep_record_id=True), kind="build")
+    append_to_warehouse(store, new, parts)
     return store.read("fact_flows").select(*dims.FACT_COLUMNS)
 
 
-def append_to_warehouse(store: TableStore, batch: DataFrame) -> int | None:
+def append_to_warehouse(store: TableStore, batch: DataFrame, num_partitions=None) -> int | None:
     """Append a batch of clean flows to a stored warehouse; None when nothing is new."""
     current = {name: store.read(name) for name in TABLES}
-    rows = dims.append_batch(current, batch)
+    rows = dims.append_batch(current, batch, num_partitions)
     if rows["fact_flows"].isEmpty():
         return None
     return store.write_load(rows, kind="append")
