@@ -13,12 +13,13 @@ from flowcube.sources.store import TableStore, path_key, stored_bytes, workspace
 CLEAN_COLUMNS = src.USED_FLOW_COLUMNS
 
 
-# Stored input bytes per partition for data-sized shuffles.
-BYTES_PER_PARTITION = 64 * 1024 * 1024
+# Stored (compressed) input bytes per partition for data-sized shuffles: the
+# usual file-split size.
+BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 
 def data_partitions(spark: SparkSession, input_bytes: int) -> int:
-    """Partitions for a shuffle over a whole input: one per 64 MB stored, at least one per core."""
+    """Partitions for a shuffle over a whole input: one per 128 MB stored, at least one per core."""
     per_bytes = -(-int(input_bytes) // BYTES_PER_PARTITION)
     return max(spark.sparkContext.defaultParallelism, per_bytes, 1)
 
