@@ -101,3 +101,27 @@ def test_event_time_windows_close_behind_the_watermark(spark):
            if r.window_start.hour == 13}
     assert got[0] == (5, 1)
     assert sum(f for f, _ in got.values()) == 60
+
+
+def test_anomaly_and_forecast_laws_on_the_tables(spark, sf001):
+    from flowcube.plans import features, models
+
+    scored = models.score_anomalies(spark, sf001).join(
+        features.flows_with_attributes(spark, sf001).select("record_id", "is_attack"), "record_id"
+    )
+    assert scored.filter("anomaly_score <= -1 OR anomaly_score >= 0").count() == 0
+    by_class = {r.is_attack: (r.s, r.f) for r in scored.groupBy("is_attack").agg(
+        F.avg("anomaly_score").alias("s"), F.avg("iso_pred").alias("f")).collect()}
+    assert by_class[1][0] < by_class[0][0]
+    assert abs(by_class[0][1] - 0.15) < 0.01
+
+    fc = models.forecast_attacks(spark, sf001).toPandas()
+    assert len(fc) == 18 and list(fc.step) == list(range(1, 19))
+    assert ((fc.lower_ci <= fc.forecast) & (fc.forecast <= fc.upper_ci)).all()
+    width = (fc.upper_ci - fc.lower_ci).values
+    assert all(b >= a - 1e-9 for a, b in zip(width, width[1:]))
+    assert fc.is_holdout.sum() == 12
+    err = models.forecast_errors(spark, sf001).first()
+    assert err.holdout_points == 12 and err.mae <= err.rmse
+    fit = models.fit_forecasts(spark, sf001).first()
+    assert fit.status in ("fitted", "fallback") and (fit.sigma2 is None or fit.sigma2 >= 0)
