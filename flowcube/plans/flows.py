@@ -37,9 +37,11 @@ def clean_flows(spark: SparkSession, base: str) -> DataFrame:
 def clean_partitions(spark: SparkSession, base: str) -> int:
     """Range partitions for shuffles over the whole clean table, from its stored size."""
     store = TableStore(spark, workspace(spark, f"ingest-{path_key(base)}"))
-    if not store.is_complete():
+    visible = store.visible()
+    if not visible:
         _ingested(spark, base)
-    return data_partitions(spark, store.files_bytes("clean_flows"))
+        visible = store.visible()
+    return data_partitions(spark, store.files_bytes("clean_flows", visible))
 
 
 def flows_with_attributes(spark: SparkSession, base: str) -> DataFrame:

@@ -155,9 +155,9 @@ class TableStore:
         out = df.filter(key.isin(visible)).drop("load_id", "attempt")
         return out if schema is None else out.select(*[f.name for f in schema.fields])
 
-    def files_bytes(self, name: str) -> int:
+    def files_bytes(self, name: str, visible=None) -> int:
         """Stored bytes of a table's visible loads."""
         return sum(
             stored_bytes(self.spark, f"{self.table_path(name)}/load_id={i}/attempt={a}")
-            for i, a in self.visible()
+            for i, a in (self.visible() if visible is None else visible)
         )
