@@ -127,8 +127,10 @@ def co_train(views: list[Features], good: np.ndarray, labelled: np.ndarray, roun
         return model
     taught = [(np.where(known, good, False), known.astype(float)) for _ in views]
     share = good[known].mean()
+    # Few examples can't deviate as far.
+    evidence = np.clip(np.sqrt(min(share, 1 - share) * known.sum()) / 4, 3, EVIDENCE)
     for _ in range(rounds):
-        model.views = [learn_weights(v, *t, evidence=EVIDENCE) for v, t in zip(views, taught, strict=True)]
+        model.views = [learn_weights(v, *t, evidence=evidence) for v, t in zip(views, taught, strict=True)]
         for view, weights, (labels, weight) in zip(views, model.views, reversed(taught), strict=True):
             free = np.flatnonzero(~labelled & (weight == 0))
             margin = view.sums(weights)[free]
@@ -138,7 +140,7 @@ def co_train(views: list[Features], good: np.ndarray, labelled: np.ndarray, roun
             labels[fine] = True
             # A document labelled by a classifier counts half as much as one labelled by a person.
             weight[bad] = weight[fine] = 0.5
-    model.views = [learn_weights(v, *t, evidence=EVIDENCE) for v, t in zip(views, taught, strict=True)]
+    model.views = [learn_weights(v, *t, evidence=evidence) for v, t in zip(views, taught, strict=True)]
     model.combine = fit_logistic(model.inputs(views)[aside], good[aside])
     return model
 
