@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowcube import config
 from flowcube.functions import columns as C
+from flowcube.operators.joins import shared_if_small
 from flowcube.operators.ordinals import dense_row_number
 
 TRAFFIC_KEYS = ["label", "flow_type", "is_attack", "direction"]
@@ -24,7 +25,6 @@ FACT_COLUMNS = (
     ["flow_id", "time_id", "port_id", "traffic_id"] + config.FEATURES + ["label", "event_ts"]
 )
 # The largest possible port dimension: one row per 16-bit port number.
-MAX_PORTS = 65536
 
 
 def with_time_parts(df: DataFrame, ts: str = "event_ts") -> DataFrame:
@@ -104,16 +104,16 @@ def attach_keys(
 ) -> DataFrame:
     """Look up the three surrogate keys of each flow.
 
-    The port dimension is broadcast (bounded by the port domain).  The time
-    dimension grows with the data, so it is shuffle-joined; adaptive
-    execution splits a hot timestamp's partition.  The traffic dimension is
-    left to adaptive execution, which broadcasts it when it is small.
+    The port and traffic dimensions are broadcast after a check of their
+    size, so the flows aren't shuffled on their few keys.  The time dimension
+    grows with the data, so it is shuffle-joined; adaptive execution splits a
+    hot timestamp's partition.
     """
     keyed = with_traffic_parts(flows)
     return (
         keyed.join(dim_time.select("event_ts", "time_id"), "event_ts", "left")
-        .join(F.broadcast(dim_port.select("dst_port", "port_id")), "dst_port", "left")
-        .join(dim_traffic, TRAFFIC_KEYS, "left")
+        .join(shared_if_small(dim_port.select("dst_port", "port_id")), "dst_port", "left")
+        .join(shared_if_small(dim_traffic), TRAFFIC_KEYS, "left")
     )
 
 
@@ -157,8 +157,8 @@ def star_join(tables: dict) -> DataFrame:
     fact = tables["fact_flows"].drop("label", "event_ts")
     return (
         fact.join(tables["dim_time"], "time_id", "inner")
-        .join(F.broadcast(tables["dim_port"]), "port_id", "inner")
-        .join(tables["dim_traffic"], "traffic_id", "inner")
+        .join(shared_if_small(tables["dim_port"]), "port_id", "inner")
+        .join(shared_if_small(tables["dim_traffic"]), "traffic_id", "inner")
         .select(
             "flow_id",
             "event_ts",

@@ -24,17 +24,33 @@ def latest_scores(scores: DataFrame, run_id: int) -> DataFrame:
     rows = scores.filter(
         (F.col("run_id") == run_id) & F.col("score").isNotNull() & F.col("predicted").isin(0, 1)
     )
-    best = rows.groupBy("record_id").agg(
-        F.max(F.struct("scored_at", "score", "predicted")).alias("__best")
-    )
+    return _latest(rows, "record_id")
+
+
+def latest_run_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """One usable score row per flow and run, for each of the given runs (run_id)."""
+    rows = scores.join(runs, "run_id", "left_semi").filter("score is not null and predicted in (0, 1)")
+    return _latest(rows, "run_id", "record_id")
+
+
+def _latest(rows: DataFrame, *keys: str) -> DataFrame:
+    best = rows.groupBy(*keys).agg(F.max(F.struct("scored_at", "score", "predicted")).alias("__best"))
     return best.select(
-        "record_id",
+        *keys,
         F.col("__best.score").alias("score"),
         F.col("__best.predicted").alias("predicted"),
         F.col("__best.scored_at").alias("scored_at"),
     )
 
 
+def latest_predictions(scores: DataFrame, run_id: int) -> DataFrame:
+    """(record_id, predicted) of a run: the latest 0/1 prediction, whether or not it has a score."""
+    rows = scores.filter((F.col("run_id") == run_id) & F.col("predicted").isin(0, 1))
+    return rows.groupBy("record_id").agg(
+        F.max_by("predicted", F.struct("scored_at", "score", "predicted")).alias("predicted")
+    )
+
+
 def evaluation_set(flows: DataFrame, scores: DataFrame, run_id: int) -> DataFrame:
     """(record_id, y, score, predicted): scored clean flows of a run."""
     return flows.select("record_id", F.col("is_attack").alias("y")).join(
@@ -136,6 +152,24 @@ def roc_auc(ev: DataFrame, score: str = "score") -> DataFrame:
     )
 
 
+def roc_auc_by_run(ev: DataFrame) -> DataFrame:
+    """(run_id, auc) for scored rows of many runs, with one running sum for all of them."""
+    counts = ev.groupBy("run_id", "score").agg(
+        F.count(F.when(F.col("y") == 1, 1)).alias("pos"), F.count(F.when(F.col("y") == 0, 1)).alias("neg")
+    )
+    cum = running_sums(counts, ["run_id", "score"], ["neg"])
+    below = F.col("cum_neg") - F.col("neg")
+    per_run = cum.groupBy("run_id").agg(
+        F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("u"),
+        F.min(below).alias("earlier_runs"),
+        F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+    )
+    own = F.col("u") - F.col("earlier_runs") * F.col("positives")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return per_run.select("run_id", F.when(pairs > 0, own / pairs).alias("auc"))
+
+
 def roc_curve(ev: DataFrame, score: str = "score") -> DataFrame:
     """(threshold, fpr, tpr) at every distinct score plus +Infinity.
 

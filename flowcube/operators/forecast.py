@@ -50,7 +50,8 @@ def _css(u, w, p, q):
     return float(np.dot(e, e))
 
 
-def _nelder_mead(f, x0, steps=600, tol=1e-10):
+def _nelder_mead(f, x0, tol=1e-10):
+    """Minimise f; stops once all corners of the simplex have one value or lie in one place."""
     n = len(x0)
     pts = [np.asarray(x0, dtype=float)]
     for i in range(n):
@@ -58,11 +59,12 @@ def _nelder_mead(f, x0, steps=600, tol=1e-10):
         x[i] += 0.5
         pts.append(x)
     vals = [f(x) for x in pts]
-    for _ in range(steps):
+    while True:
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+        width = max(np.abs(x - pts[0]).max() for x in pts)
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol) or width <= tol:
             break
         centroid = np.mean(pts[:-1], axis=0)
         xr = centroid + (centroid - pts[-1])
@@ -148,6 +150,18 @@ def fit_arima(y: np.ndarray, p: int = 2, q: int = 2) -> dict:
     return {"status": "fitted", "phi": phi, "theta": theta, "sigma2": sigma2, "y": y, "e": e, "w": w}
 
 
+def restore(row: dict, y: np.ndarray) -> dict:
+    """The fitted model that `model_row` described, given the series it was fitted on."""
+    y = np.asarray(y, dtype=float)
+    if row["status"] != "fitted":
+        diffs = np.diff(y) if len(y) > 1 else np.zeros(1)
+        return {"status": row["status"], "sigma2": float(np.var(diffs)), "y": y}
+    phi, theta = np.array([row["ar1"], row["ar2"]]), np.array([row["ma1"], row["ma2"]])
+    w = np.diff(y)
+    return {"status": "fitted", "phi": phi, "theta": theta, "sigma2": row["sigma2"], "y": y, "w": w,
+            "e": _residuals(w, phi, theta)}
+
+
 def psi_weights(phi: np.ndarray, theta: np.ndarray, h: int) -> np.ndarray:
     """MA(infinity) weights of the integrated model (1 - phi(B))(1 - B) y = theta(B) e."""
     # (1 - sum phi_i B^i)(1 - B) expanded: coefficients of the AR side on y.

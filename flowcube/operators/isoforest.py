@@ -1,9 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
-Fitting: a pool of at most trees * psi rows is drawn by a seeded hash (a
-filter plus a small ordered limit), each tree picks its psi rows from the
-pool by its own seeded hash, and the trees are grown in parallel, one
-pandas group per tree.  The fitted forest is a node table of at most
+Fitting: each tree draws its psi rows from all rows by its own seeded hash,
+and the trees are grown in parallel, one pandas group per tree.  The fitted forest is a node table of at most
 trees * (2 * psi - 1) rows: a model with a size bound that does not grow
 with the data, which is what gets broadcast for scoring.  Scoring runs as
 vectorised NumPy over Arrow batches on every row.
@@ -15,12 +13,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowcube.operators.sampling import sample_exact
-
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = T.StructType(
@@ -116,15 +112,18 @@ def fit_forest(
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(psi, n)
-    pool = sample_exact(rows.select(key, *features), min(n, trees * psi), seed, key)
-    picks = (
-        pool.select(key, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-        .withColumn("__u", F.xxhash64(F.lit(seed), F.col("tree"), F.col(key)))
-    )
-    # Each tree partition holds at most the pool (trees * psi rows): bounded.
-    w = Window.partitionBy("tree").orderBy("__u", key)
-    chosen = picks.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= psi)
-    sample = chosen.select(key, "tree").join(pool, key)
+    # Every tree draws from all rows: a row is a candidate where its draw for the tree is
+    # low enough, which leaves each tree a few more than psi rows to pick the lowest from.
+    share = min(1.0, (psi + 8 * math.sqrt(psi) + 16) / n)
+
+    def draw(tree: Column) -> Column:
+        bits = F.xxhash64(F.lit(seed), tree, F.col(key)).bitwiseAND(F.lit((1 << 53) - 1))
+        return F.struct(tree.alias("tree"), (bits / F.lit(float(1 << 53))).alias("draw"))
+
+    draws = F.filter(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), draw), lambda d: d["draw"] < share)
+    candidates = rows.select(key, *features, F.inline(draws))
+    w = Window.partitionBy("tree").orderBy("draw", key)
+    sample = candidates.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= psi)
     nodes = sample.groupBy("tree").applyInPandas(_fit_group(list(features), psi, seed), NODE_SCHEMA)
     return nodes, psi
 

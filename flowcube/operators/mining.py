@@ -18,8 +18,9 @@ RULE_COLUMNS = [
 ]
 
 
-def _subsets(items, max_len: int, proper: bool = False):
+def subsets(items, max_len: int = 64, proper: bool = False):
     """Array of the nonempty subsets (of at most max_len items) of an item array."""
+    items = F.col(items) if isinstance(items, str) else items
     k = F.size(items)
     top = F.pow(F.lit(2), k).cast("long") - (2 if proper else 1)
     masks = F.filter(
@@ -42,7 +43,7 @@ def frequent_itemsets(
         F.count(F.lit(1)).alias("__n")
     )
     counted = (
-        distinct.select("__n", F.explode(_subsets(F.col("__t"), max_len)).alias("items"))
+        distinct.select("__n", F.explode(subsets(F.col("__t"), max_len)).alias("items"))
         .groupBy("items")
         .agg(F.sum("__n").alias("__count"))
     )
@@ -66,7 +67,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.7) -> DataF
         F.col("items").alias("__s"), F.col("support").alias("support")
     )
     splits = sets.select(
-        "__s", "support", F.explode(_subsets(F.col("__s"), 64, proper=True)).alias("antecedents")
+        "__s", "support", F.explode(subsets(F.col("__s"), 64, proper=True)).alias("antecedents")
     ).withColumn("consequents", F.array_except("__s", "antecedents"))
     sup = itemsets.select("items", "support")
     a = sup.select(F.col("items").alias("antecedents"), F.col("support").alias("antecedent_support"))

@@ -46,7 +46,8 @@ def total(col, finite_only: bool = False):
 
 def slice_attacks(flows: DataFrame) -> DataFrame:
     """Attack flows with time, port, service and key traffic measures."""
-    return flows.filter(F.col("is_attack") == 1).select(
+    # The label is a stored column, so this filter reaches the scan.
+    return flows.filter(F.col("label") != "BENIGN").select(
         "flow_id",
         "hour",
         "time_bucket",

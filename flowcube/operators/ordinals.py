@@ -6,20 +6,18 @@ inside each partition, and shifted by the sizes of all earlier partitions.
 The per-partition size table has one row per partition, so its broadcast is
 bounded by the partition count, not by the data.
 
-The range-partitioned rows are persisted (on disk, like shuffle files, so a
-data-sized intermediate never crowds executor memory) before they are read
-twice, once for the partition sizes and once for the numbering.  Both
-reads then see the same partitions: range bounds are sampled once, and a
-lost block is recomputed through the same partitioner, so it holds the same
-rows in the same order.
+The range-partitioned rows are written to the shared folder before they are
+read twice, once for the partition sizes and once for the numbering.  Both
+reads then see the same partitions, also after an executor is lost.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowcube.sources.store import written
+
 _PID = "__pid"
 _LOCAL = "__local"
 
@@ -45,8 +43,7 @@ def dense_row_number(
 ) -> DataFrame:
     """Add `name` = 1..n in ascending `order` (the order must be total).
 
-    One range shuffle, read through a persisted relation, so the
-    numbering is reproducible when a lost block is recomputed.
+    One range shuffle, whose result is stored.
     With `distinct`, identical rows are removed first inside the same range
     partitions (equal rows share their order key, so they are co-located):
     deduplication and numbering then cost a single shuffle.
@@ -55,14 +52,15 @@ def dense_row_number(
     ranged = _range_partition(df, order_cols, num_partitions)
     if distinct:
         ranged = ranged.distinct()
-    ranged = (
-        ranged.sortWithinPartitions(*order_cols)
+    ranged = ranged.sortWithinPartitions(*order_cols)
+    ranged = written(
+        ranged
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(
             _LOCAL,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
-        )
-        .persist(StorageLevel.DISK_ONLY)
+        ),
+        "numbered",
     )
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
@@ -94,11 +92,8 @@ def running_sums(
     partition) are prefix-summed and broadcast back as offsets.
     """
     order_cols = _order_cols(order)
-    ranged = (
-        _range_partition(df, order_cols, num_partitions)
-        .withColumn(_PID, F.spark_partition_id())
-        .persist(StorageLevel.DISK_ONLY)
-    )
+    ranged = _range_partition(df, order_cols, num_partitions).withColumn(_PID, F.spark_partition_id())
+    ranged = written(ranged, "summed")
     w = (
         Window.partitionBy(_PID)
         .orderBy(*order_cols)

@@ -1,10 +1,11 @@
 """Exact and approximate quantiles of many columns at once.
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer,
-which does not scale to a whole-table median.  The exact path here counts
-each distinct value (a hash aggregate with map-side combine, so repeated
-values never pile up), prefix-sums the counts in value order across
-range partitions, and picks the values at the target ranks.  Only the
+which does not scale to a whole-table median.  The exact path here scans
+twice.  Mergeable sketches first bracket each quantile; then only the values
+inside the brackets are counted one by one, and all lower ones together.
+The counts are prefix-summed in value order across range partitions, and the
+values at the target ranks picked.  Only the
 per-column row counts and the final quantiles (one row per column) are small
 enough to reach the driver.
 """
@@ -19,15 +20,35 @@ from pyspark.sql import functions as F
 from flowcube.operators.ordinals import running_sums
 
 
-def _long_values(df: DataFrame, cols, finite_only: bool) -> DataFrame:
+def _long_values(df: DataFrame, cols) -> DataFrame:
     pairs = F.array(
         *[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols]
     )
-    long = df.select(F.inline(pairs)).filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    if finite_only:
-        inf = float("inf")
-        long = long.filter((F.col("value") != inf) & (F.col("value") != -inf))
-    return long
+    return df.select(F.inline(pairs)).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
+# Columns with fewer values are counted whole; the sketches are for larger ones.
+SMALL_COLUMN = 100_000
+BRACKET = 0.001
+SKETCH_ACCURACY = 10_000
+
+
+def _brackets(df: DataFrame, cols, q: float, finite_only: bool) -> dict:
+    """{column: (present values, low, high)}: the quantile lies from low to high; null means unbounded."""
+    inf = float("inf")
+    around = [max(0.0, q - BRACKET), min(1.0, q + BRACKET)]
+    wanted = []
+    for i, c in enumerate(cols):
+        value = F.col(c).cast("double")
+        present = value.isNotNull() & ~F.isnan(value)
+        if finite_only:
+            present = present & (F.abs(value) != inf)
+        value = F.when(present, value)
+        wanted += [F.count(value).alias(f"n{i}"), F.percentile_approx(value, around, SKETCH_ACCURACY).alias(f"b{i}")]
+    row = df.agg(*wanted).first()
+    return {
+        c: (row[f"n{i}"], *(row[f"b{i}"] if row[f"n{i}"] > SMALL_COLUMN else (None, None))) for i, c in enumerate(cols)
+    }
 
 
 def exact_quantiles(
@@ -40,8 +61,20 @@ def exact_quantiles(
     extreme values unless `finite_only`.  A column with no values gives NULL.
     """
     cols = list(cols)
+    brackets = _brackets(df, cols, q, finite_only)
+
+    def bracketed(c: str):
+        _, low, high = brackets[c]
+        value = F.col(c).cast("double")
+        if high is not None:
+            value = F.when(value < low, float("-inf")).when(value <= high, value)
+        return value.alias(c)
+
+    sound = df
+    if finite_only:
+        sound = df.select(*[F.when(F.abs(F.col(c).cast("double")) != float("inf"), F.col(c)).alias(c) for c in cols])
     counts = (
-        _long_values(df, cols, finite_only)
+        _long_values(sound.select(*[bracketed(c) for c in cols]), cols)
         .groupBy("feature", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -54,7 +87,7 @@ def exact_quantiles(
         acc += sizes[c]
     targets = []
     for c in cols:
-        n = sizes.get(c, 0)
+        n = brackets[c][0]
         if n == 0:
             targets.append((c, None, None, 0.0))
             continue

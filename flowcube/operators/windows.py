@@ -30,6 +30,13 @@ STATS_COLUMNS = [
 ALERT_COLUMNS = ["seq", "batch_no", "rule_no", "alert_time", "alert_type", "severity", "match_count"]
 
 
+# What the replay order, the window measures and the alert rules use.
+MEASURED_COLUMNS = [
+    "record_id", "time_bucket", "is_attack", "bytes_per_sec", "packets_per_sec", "pkt_len_mean", "pkt_size_avg",
+    "syn_count", "ack_count",
+]
+
+
 def replay_order(flows: DataFrame, num_partitions=None) -> DataFrame:
     """Adds stream_seq: 1..n in (time_bucket, flow_id) order.
 
@@ -172,7 +179,7 @@ def _rule_order(kind):
 
 def distinct_alerts(log: DataFrame) -> DataFrame:
     """Persisted alerts with rewritten copies removed and alert_type trimmed."""
-    return log.distinct().withColumn("alert_type", F.trim("alert_type"))
+    return log.distinct().withColumn("alert_type", F.regexp_replace("alert_type", r"^\s+|\s+$", ""))
 
 
 def alert_breakdown(log: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,41 +44,30 @@ def compare_model_runs(spark: SparkSession, base: str, task: str = "classificati
         .filter(F.col("task") == task)
         .select("run_id", "model_type", "trained_at")
     )
-    # The registry holds one row per trained model: a handful of ids.
-    meta = runs.orderBy(F.desc("trained_at"), F.desc("run_id")).collect()
-    schema = "run_id bigint, model_type string, trained_at timestamp_ntz, common_flows bigint, accuracy double, auc double, disagree bigint"
-    if not meta:
-        return spark.createDataFrame([], schema)
-    flows = flows_with_attributes(spark, base)
-    scores = src.read_flow_scores(spark, base)
-    evs = [E.evaluation_set(flows, scores, r.run_id).withColumn("run_id", F.lit(r.run_id)) for r in meta]
-    stacked = reduce(lambda a, b: a.unionByName(b), evs)
+    flows = flows_with_attributes(spark, base).select("record_id", F.col("is_attack").alias("y"))
+    scored = E.latest_run_scores(src.read_flow_scores(spark, base), runs.select("run_id"))
+    evaluated = flows.join(scored, "record_id").join(runs.select("run_id", "trained_at"), "run_id")
     common = (
-        stacked.groupBy("record_id")
-        .agg(F.count(F.lit(1)).alias("__runs"))
-        .filter(F.col("__runs") == len(meta))
-        .select("record_id")
+        evaluated.groupBy("record_id")
+        .agg(F.count("*").alias("runs"), F.max_by("predicted", F.struct("trained_at", "run_id")).alias("newest"))
+        .where(F.col("runs") == runs.count())
+        .drop("runs")
     )
-    newest = evs[0].select("record_id", F.col("predicted").alias("__newest"))
-    on_common = stacked.join(common, "record_id", "left_semi").join(newest, "record_id", "inner")
-    parts = []
-    for r in meta:
-        ev = on_common.filter(F.col("run_id") == r.run_id)
-        stats = ev.agg(
-            F.count(F.lit(1)).alias("common_flows"),
-            F.avg((F.col("predicted") == F.col("y")).cast("double")).alias("accuracy"),
-            F.count(F.when(F.col("predicted") != F.col("__newest"), F.lit(1))).alias("disagree"),
-        )
-        auc = E.roc_auc(ev).select("auc")
-        parts.append(
-            stats.join(auc, how="left").select(
-                F.lit(r.run_id).cast("long").alias("run_id"),
-                F.lit(r.model_type).alias("model_type"),
-                F.lit(r.trained_at).cast("timestamp_ntz").alias("trained_at"),
-                "common_flows", "accuracy", "auc", F.col("disagree").cast("long"),
-            )
+    on_common = evaluated.join(common, "record_id")
+    stats = on_common.groupBy("run_id").agg(
+        F.count("*").alias("common_flows"),
+        F.avg((F.col("predicted") == F.col("y")).cast("double")).alias("accuracy"),
+        F.count(F.when(F.col("predicted") != F.col("newest"), 1)).alias("disagree"),
+    )
+    return (
+        runs.join(stats, "run_id", "left")
+        .join(E.roc_auc_by_run(on_common), "run_id", "left")
+        .select(
+            "run_id", "model_type", "trained_at", F.coalesce("common_flows", F.lit(0)).alias("common_flows"),
+            "accuracy", "auc", F.coalesce("disagree", F.lit(0)).alias("disagree"),
         )
-    return reduce(lambda a, b: a.unionByName(b), parts).orderBy("run_id")
+        .orderBy("run_id")
+    )
 
 
 # --- SQL self-checks (DuckDB dialect) ---

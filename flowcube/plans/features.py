@@ -24,10 +24,18 @@ IMPUTED_COLUMNS = ["record_id"] + config.FEATURES
 def imputed_flows(spark: SparkSession, base: str, store: bool = True) -> DataFrame:
     """Clean flows with non-finite features replaced by finite medians (plus is_attack)."""
     flows = flows_with_attributes(spark, base)
+    return FT.impute_non_finite(flows, feature_medians(spark, base, flows, store))
+
+
+def feature_medians(spark: SparkSession, base: str, flows: DataFrame, store: bool = True) -> dict:
+    """The stored medians of the present flows; computed, and stored, if there are none."""
+    models = ModelStore.for_data(spark, base)
+    if models.has_table("feature_medians"):
+        return models.load_params("feature_medians")
     medians = quantile_map(flows, config.FEATURES, 0.5, finite_only=True)
     if store:
-        ModelStore.for_data(spark, base).save_params("feature_medians", medians)
-    return FT.impute_non_finite(flows, medians)
+        models.save_params("feature_medians", medians)
+    return medians
 
 
 def impute_feature_medians(spark, base):
@@ -111,10 +119,17 @@ def attack_signatures(spark: SparkSession, base: str, store: bool = True) -> Dat
     return models.load_table("attack_rules").orderBy("rank")
 
 
+def saved_attack_rules(spark: SparkSession, base: str) -> DataFrame:
+    """The attack rules as stored; mined only if none are stored for the present flows."""
+    models = ModelStore.for_data(spark, base)
+    if not models.has_table("attack_rules"):
+        return attack_signatures(spark, base)
+    return models.load_table("attack_rules").orderBy("rank")
+
+
 def top_signatures(spark, base, k=10):
-    sigs = mining.signatures(association_rules(spark, base))
     return (
-        sigs.filter(F.col("rank") <= k)
+        saved_attack_rules(spark, base).filter(F.col("rank") <= k)
         .select(
             "rank", rule_label("antecedents").alias("rule_label"), "consequents",
             "support", "confidence", "lift",

@@ -8,7 +8,7 @@ from flowcube.operators import cleaning
 from flowcube.operators.dimensions import with_flow_attributes
 from flowcube.operators.ordinals import dense_row_number
 from flowcube.sources import flows as src
-from flowcube.sources.store import TableStore, path_key, stored_bytes, workspace
+from flowcube.sources.store import TableStore, input_key, stored_bytes, workspace
 
 CLEAN_COLUMNS = src.USED_FLOW_COLUMNS
 
@@ -24,19 +24,28 @@ def data_partitions(spark: SparkSession, input_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, per_bytes, 1)
 
 
+def flows_key(spark: SparkSession, base: str) -> str:
+    """Key of the flow records as they are now; new or changed files give another."""
+    return input_key(spark, base, src.table_path(base, "flow_records"))
+
+
+def ingest_store(spark: SparkSession, base: str) -> TableStore:
+    return TableStore(spark, workspace(spark, f"ingest-{flows_key(spark, base)}"))
+
+
 def clean_flows(spark: SparkSession, base: str) -> DataFrame:
     """The clean flow table of a data folder.
 
     Jobs read the stored output of the ingest, so redelivered copies are
-    removed and flow ids numbered once per data folder rather than once per
-    query; the first job to need it runs the ingest.  Carries flow_id.
+    removed and flow ids numbered once for the present input files rather than
+    once per query; the first job to need it runs the ingest.  Carries flow_id.
     """
     return _ingested(spark, base)
 
 
 def clean_partitions(spark: SparkSession, base: str) -> int:
     """Range partitions for shuffles over the whole clean table, from its stored size."""
-    store = TableStore(spark, workspace(spark, f"ingest-{path_key(base)}"))
+    store = ingest_store(spark, base)
     visible = store.visible()
     if not visible:
         _ingested(spark, base)
@@ -54,15 +63,14 @@ def ingest_flow_records(spark: SparkSession, base: str, force: bool = False) ->
 
     The clean table and the quarantine are written as one load of a table
     store under the session's shared folder; the load marker goes last.  A
-    completed ingest of the same input is reused unless forced (force it
-    after the raw files change).
+    completed ingest of the same files is reused unless forced.
     """
     return _ingested(spark, base, force).select(*CLEAN_COLUMNS)
 
 
 def _ingested(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
     """The stored clean table, with flow_id (1..n in record_id order) numbered once."""
-    store = TableStore(spark, workspace(spark, f"ingest-{path_key(base)}"))
+    store = ingest_store(spark, base)
     visible = None if force else store.visible()
     if not visible:
         raw = src.read_flow_records(spark, base)
@@ -80,8 +88,9 @@ def _ingested(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
 
 
 def quarantine_flow_records(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected record_ids with the first missing column."""
-    return cleaning.quarantine(src.read_flow_records(spark, base))
+    """Rejected record_ids with the first missing column, from the table that the ingest writes."""
+    _ingested(spark, base)
+    return ingest_store(spark, base).read("quarantine")
 
 
 def drop_incomplete_flows(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +100,7 @@ def drop_incomplete_flows(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_table(spark: SparkSession, base: str) -> DataFrame:
     """Type and present-value count of each raw column."""
-    return cleaning.profile(src.read_flow_records(spark, base, all_columns=True))
+    return cleaning.profile(spark.read.parquet(src.table_path(base, "flow_records")))
 
 
 # --- SQL self-checks (DuckDB dialect, tables registered under their names) ---

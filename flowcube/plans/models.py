@@ -29,6 +29,7 @@ from flowcube.plans import evaluation as eval_plans
 from flowcube.plans import features as feat_plans
 from flowcube.plans.flows import clean_partitions, flows_with_attributes
 from flowcube.sources.models import ModelStore
+from flowcube.sources.store import written
 
 FOREST_TREES = 100
 FOREST_DEPTH = 12
@@ -48,7 +49,7 @@ def _fit_iso(spark, base, std: DataFrame, store: ModelStore):
     # The node table is bounded by trees * (2 * psi - 1) rows.
     node_rows = [r.asDict() for r in nodes.collect()]
     scored = ISO.score(std, node_rows, psi, config.FEATURES, keep=("record_id", "is_attack"))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = written(scored, "scored")
     cutoff = quantile_map(scored.filter(F.col("is_attack") == 0), ["anomaly_score"], CONTAMINATION)[
         "anomaly_score"
     ]
@@ -135,10 +136,10 @@ ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
 def training_input(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Persisted training rows spread over a row-count-sized number of partitions."""
+    """Stored training rows spread over a row-count-sized number of partitions."""
     n = rows.count()
     parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TRAINING_PARTITION))
-    return rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    return written(rows.repartition(parts), "training")
 
 
 def _fit_classifier(spark, base, store: ModelStore):
@@ -251,14 +252,20 @@ def _series(spark, base, keys=()):
 
 
 def fit_forecasts(spark: SparkSession, base: str) -> DataFrame:
-    series = _series(spark, base).withColumn("__all", F.lit(1))
-    fits = series.groupBy("__all").applyInPandas(_fit_group(["__all"]), "__all int, " + FIT_SCHEMA)
     store = ModelStore.for_data(spark, base)
-    store.save_table("attack_series", series.drop("__all"))
-    store.save_table("forecast_model", fits.drop("__all"))
+    _store_forecast(store, _series(spark, base))
     return store.load_table("forecast_model")
 
 
+def _store_forecast(store: ModelStore, series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the series and store it with the fit; returns both."""
+    keyed = series.withColumn("__all", F.lit(1))
+    fits = keyed.groupBy("__all").applyInPandas(_fit_group(["__all"]), "__all int, " + FIT_SCHEMA).drop("__all")
+    store.save_table("attack_series", series)
+    store.save_table("forecast_model", fits)
+    return series, fits
+
+
 def forecasts_per_series(series: DataFrame, keys, steps=FORECAST_STEPS) -> DataFrame:
     key_fields = ", ".join(f"{k} {t}" for k, t in series.select(*keys).dtypes)
     schema = f"{key_fields}, status string, {FORECAST_FIELDS}"
@@ -317,8 +324,7 @@ def train_all_models(spark: SparkSession, base: str, force: bool = False) -> Dat
     view = flows_with_attributes(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     done = []
     now = _dt.datetime.now()
-    medians = quantile_map(view, config.FEATURES, 0.5, finite_only=True)
-    store.save_params("feature_medians", medians)
+    medians = feat_plans.feature_medians(spark, base, view)
     imputed = FT.impute_non_finite(view, medians)
     if force or not store.has_table("isolation_forest"):
         params = FT.scaler_params(imputed)
@@ -344,10 +350,7 @@ def train_all_models(spark: SparkSession, base: str, force: bool = False) -> Dat
     else:
         done.append(("attack_classifier", "kept"))
     if force or not store.has_table("forecast_model"):
-        series = olap.attack_series(view).withColumn("__all", F.lit(1))
-        fits = series.groupBy("__all").applyInPandas(_fit_group(["__all"]), "__all int, " + FIT_SCHEMA)
-        store.save_table("attack_series", series.drop("__all"))
-        store.save_table("forecast_model", fits.drop("__all"))
+        _store_forecast(store, olap.attack_series(view))
         done.append(("attack_forecast", "trained"))
     else:
         done.append(("attack_forecast", "kept"))
@@ -364,38 +367,39 @@ def train_all_models(spark: SparkSession, base: str, force: bool = False) -> Dat
     )
 
 
+def differences(a: DataFrame, b: DataFrame) -> int:
+    """Rows that one table has and the other has not."""
+    return a.exceptAll(b).count() + b.exceptAll(a).count()
+
+
 def model_store_round_trip(spark: SparkSession, base: str) -> DataFrame:
-    """Save, reload and rescore: reloaded models must score exactly as the fitted ones."""
+    """Fit and save every model, reload it, and compare with the one in memory.
+
+    Classifiers are compared by their scores of the test split, the others by their parameters.
+    """
     store = ModelStore.for_data(spark, base)
-    train_all_models(spark, base)
-    imputed = feat_plans.imputed_flows(spark, base, store=False)
-    test = store.load_table("classifier_test_split").select("record_id")
-    sample = imputed.join(test, "record_id", "left_semi").select("record_id", *config.FEATURES)
-    fitted = PipelineModel.load(store.ml_path("attack_classifier"))
-    path = store.save_ml("attack_classifier_copy", fitted)
-    reloaded = PipelineModel.load(path)
-    a = with_attack_proba(fitted.transform(sample)).select("record_id", F.col("attack_proba").alias("a"))
-    b = with_attack_proba(reloaded.transform(sample)).select("record_id", F.col("attack_proba").alias("b"))
-    rf = a.join(b, "record_id").agg(
-        F.lit("attack_classifier").alias("artifact"),
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count(F.when(F.col("a") != F.col("b"), F.lit(1))).alias("differences"),
-    )
-    parts = [rf]
-    for name in ["isolation_forest", "forecast_model", "attack_series", "attack_rules", "classifier_test_split"]:
-        tbl = store.load_table(name)
-        copy_name = f"{name}_copy"
-        store.save_table(copy_name, tbl)
-        back = store.load_table(copy_name)
-        diff = tbl.exceptAll(back).count() + back.exceptAll(tbl).count()
-        parts.append(
-            back.agg(
-                F.lit(name).alias("artifact"),
-                F.count(F.lit(1)).alias("rows_checked"),
-                F.lit(diff).cast("long").alias("differences"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("identical", F.col("differences") == 0)
+    model, rows = _fit_classifier(spark, base, store)
+    test = rows.filter(F.col("split") == "test")
+    nodes = _fit_iso(spark, base, feat_plans.standardized_flows(spark, base), store)[0]
+    series, fits = _store_forecast(store, _series(spark, base))
+    rules = mining.signatures(feat_plans.association_rules(spark, base))
+    store.save_table("attack_rules", rules)
+
+    def scores(classifier: PipelineModel) -> DataFrame:
+        return with_attack_proba(classifier.transform(test)).select("record_id", "attack_proba")
+
+    in_memory = {
+        "attack_classifier": scores(model),
+        "isolation_forest": spark.createDataFrame(nodes, ISO.NODE_SCHEMA),
+        "forecast_model": fits,
+        "attack_series": series,
+        "attack_rules": rules,
+        "classifier_test_split": test.select("record_id", "is_attack"),
+    }
+    report = []
+    for name, fitted in in_memory.items():
+        classifier = name == "attack_classifier"
+        back = scores(PipelineModel.load(store.ml_path(name))) if classifier else store.load_table(name)
+        apart = differences(fitted, back.select(fitted.columns))
+        report.append((name, back.count(), apart, apart == 0))
+    return spark.createDataFrame(report, "artifact string, rows_checked long, differences long, identical boolean")

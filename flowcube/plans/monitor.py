@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flowcube import config
 from flowcube.operators import windows as W
-from flowcube.operators.evaluation import latest_scores
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_with_attributes
+from flowcube.operators.evaluation import latest_predictions
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_key, flows_with_attributes
 from flowcube.sources import flows as src
+from flowcube.sources.store import TableStore, workspace
 
 
 def stream_view(spark: SparkSession, base: str) -> DataFrame:
@@ -18,7 +19,7 @@ def stream_view(spark: SparkSession, base: str) -> DataFrame:
 
 def _aggregates(spark, base, size=config.BATCH_SIZE):
     """Per-window measures; only the replay order is numbered (flow_id is not needed)."""
-    flows = flows_with_attributes(spark, base)
+    flows = flows_with_attributes(spark, base).select(*W.MEASURED_COLUMNS)
     return W.window_aggregates(W.tumbling(W.replay_order(flows, clean_partitions(spark, base)), size))
 
 
@@ -58,7 +59,12 @@ def alert_ratio_spike(spark, base):
 
 
 def stream_alerts(spark, base):
-    return W.alert_log(W.fired_alerts(_aggregates(spark, base))).orderBy("seq")
+    """The alert log of the present flows, from the stream_alerts table; written if there is none."""
+    store = TableStore(spark, workspace(spark, f"alerts-{flows_key(spark, base)}"))
+    if not store.is_complete():
+        log = W.alert_log(W.fired_alerts(_aggregates(spark, base)))
+        store.write_load({"stream_alerts": log}, kind="build", load_id=1)
+    return store.read("stream_alerts").orderBy("seq")
 
 
 def recent_alerts(spark, base, n=5):
@@ -68,15 +74,14 @@ def recent_alerts(spark, base, n=5):
 def model_driven_alerts(spark, base, run_id=9002):
     """The three alert rules with a stored model's predictions as the attack flag."""
     flows = flows_with_attributes(spark, base)
-    scores = latest_scores(src.read_flow_scores(spark, base), run_id).select(
+    scores = latest_predictions(src.read_flow_scores(spark, base), run_id).select(
         "record_id", F.col("predicted").alias("model_flag")
     )
     flagged = flows.join(scores, "record_id", "left").withColumn(
         "model_flag", F.coalesce(F.col("model_flag"), F.lit(0))
     )
-    view = W.replay_order(
-        flagged.withColumn("is_attack", F.col("model_flag")), clean_partitions(spark, base)
-    )
+    measured = flagged.withColumn("is_attack", F.col("model_flag")).select(*W.MEASURED_COLUMNS)
+    view = W.replay_order(measured, clean_partitions(spark, base))
     agg = W.window_aggregates(W.tumbling(view))
     return W.alert_log(W.fired_alerts(agg)).orderBy("seq")
 

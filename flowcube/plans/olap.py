@@ -13,7 +13,7 @@ def _flows(spark, base):
 
 
 def slice_attacks(spark: SparkSession, base: str) -> DataFrame:
-    return olap.slice_attacks(_flows(spark, base)).orderBy("time_bucket", "flow_id")
+    return olap.slice_attacks(_flows(spark, base))
 
 
 def dice_attacks(spark, base, hour_start=14, hour_end=16, privileged_only=True):

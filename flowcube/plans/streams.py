@@ -16,7 +16,7 @@ from flowcube.operators import windows as W
 from flowcube.operators.ordinals import dense_row_number
 from flowcube.plans import features as feat_plans
 from flowcube.plans import models as model_plans
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_with_attributes
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_key, flows_with_attributes
 from flowcube.plans.monitor import WINDOW_STATS_SQL
 from flowcube.sources.models import ModelStore
 from flowcube.sources.flows import table_path
@@ -32,8 +32,8 @@ def _root(spark, base, name):
 def _live_cubes(spark: SparkSession, base: str) -> TableStore:
     root = _root(spark, base, "live")
     store = TableStore(spark, f"{root}/tables")
-    raw = flow_stream(spark, base)
-    parts = state_partitions(spark, stored_bytes(spark, table_path(base, "flow_records")))
+    raw = flow_stream(spark, table_path(base, "flow_records"))
+    parts = state_partitions(stored_bytes(spark, table_path(base, "flow_records")))
     cubes.run_cubes(cubes.clean_stream(raw), store, f"{root}/_checkpoints/cubes", partitions=parts)
     return store
 
@@ -63,9 +63,13 @@ def top_services(spark, base, k=8):
     )
 
 
+def _replay_root(spark: SparkSession, base: str) -> str:
+    return workspace(spark, f"replay-{flows_key(spark, base)}")
+
+
 def _replayed(spark: SparkSession, base: str) -> TableStore:
     view = _replay_view(flows_with_attributes(spark, base), clean_partitions(spark, base))
-    return replay.replay(spark, view, _root(spark, base, "replay"))
+    return replay.replay(spark, view, _replay_root(spark, base), clean_partitions(spark, base))
 
 
 def _replay_view(flows: DataFrame, num_partitions=None) -> DataFrame:
@@ -84,12 +88,42 @@ def replay_flow_stream(spark: SparkSession, base: str) -> DataFrame:
     return W.batch_stats(replay.read_windows(store)).orderBy("batch_no")
 
 
+def olap_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The replay's hour cube and service cube as of one moment, each numbered in display order.
+
+    Both tables come from the same stored load, whose id is looked up once.
+    """
+    _replayed(spark, base)
+    store = replay.cube_store(spark, _replay_root(spark, base))
+    visible = store.visible()
+    hour = cubes.read_cube(store, "stream_olap_hour", visible)
+    service = cubes.read_cube(store, "stream_olap_port", visible)
+    # At most 24 hours and 15 services: the numbering windows are bounded.
+    hours = hour.select(
+        F.lit("hour").alias("cube"),
+        F.row_number().over(Window.orderBy("hour")).alias("pos"),
+        "hour",
+        F.lit(None).cast("string").alias("service_type"),
+        (F.col("attack") + F.col("benign")).alias("flow_count"),
+        "attack",
+        "benign",
+        "bytes",
+    )
+    services = service.select(
+        F.lit("service").alias("cube"),
+        F.row_number().over(Window.orderBy(F.desc("flow_count"), "service_type")).alias("pos"),
+        "service_type",
+        "flow_count",
+    )
+    return hours.unionByName(services, allowMissingColumns=True)
+
+
 def event_time_window_stats(spark: SparkSession, base: str) -> DataFrame:
     root = _root(spark, base, "event-time")
     store = TableStore(spark, f"{root}/tables")
-    parts = state_partitions(spark, stored_bytes(spark, table_path(base, "flow_records")))
+    parts = state_partitions(stored_bytes(spark, table_path(base, "flow_records")))
     event_time.run_window_counts(
-        flow_stream(spark, base), store, f"{root}/_checkpoints/windows", partitions=parts
+        flow_stream(spark, table_path(base, "flow_records")), store, f"{root}/_checkpoints/windows", partitions=parts
     )
     return store.read("window_stats", event_time.WINDOW_STATS_SCHEMA).orderBy("window_start")
 
@@ -102,8 +136,8 @@ def score_stream_with_model(spark: SparkSession, base: str) -> DataFrame:
         feat_plans.imputed_flows(spark, base)
     medians = models.load_params("feature_medians")
     root = _root(spark, base, "scored")
-    raw = flow_stream(spark, base)
-    clean = cubes.complete_rows(raw.select(*cubes.USED_FLOW_COLUMNS))
+    raw = flow_stream(spark, table_path(base, "flow_records"))
+    clean = cubes.clean_stream(raw)
     scored = model_plans.with_attack_proba(
         model.transform(FT.impute_non_finite(clean, medians).select("record_id", *config.FEATURES))
     ).select("record_id", "rf_pred", "attack_proba", F.current_timestamp().alias("scored_at"))
@@ -111,6 +145,7 @@ def score_stream_with_model(spark: SparkSession, base: str) -> DataFrame:
     run_available(
         scored.writeStream.outputMode("append").format("parquet").option("path", sink),
         f"{root}/_checkpoints/scoring",
+        state_partitions(stored_bytes(spark, table_path(base, "flow_records"))),
     )
     return spark.read.parquet(sink)
 
@@ -135,14 +170,3 @@ SELECT CAST(row_number() OVER (ORDER BY flow_count DESC, service_type) AS INTEGE
   service_type, flow_count
 FROM ({SERVICE_CUBE_SQL}) QUALIFY rank <= 8
 """
-
-
-def olap_snapshot(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """The live cubes as a dashboard reads them: by hour, and by service busiest first.
-
-    Both come from the same stored load, so they describe the same moment.
-    """
-    store = _live_cubes(spark, base)
-    hour = cubes.read_cube(store, "stream_olap_hour").orderBy("hour")
-    port = cubes.read_cube(store, "stream_olap_port").orderBy(F.desc("flow_count"), "service_type")
-    return hour, port

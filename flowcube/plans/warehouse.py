@@ -13,15 +13,18 @@ from flowcube.operators import dimensions as dims
 from flowcube.operators.cleaning import UNTIMED_REQUIRED, complete_rows
 from flowcube.operators.quantiles import quantile_map
 from flowcube.operators.timeline import synthetic_times
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, NUMBERED_FLOWS_SQL, clean_flows, clean_partitions
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, NUMBERED_FLOWS_SQL, clean_flows, clean_partitions, flows_key
 from flowcube.sources import flows as src
-from flowcube.sources.store import TableStore, path_key, workspace
+from flowcube.sources.store import TableStore, workspace
+
+# Times go to CSV with all their microseconds.
+CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 TABLES = ["dim_time", "dim_port", "dim_traffic", "fact_flows"]
 
 
 def warehouse_store(spark: SparkSession, base: str, name: str = "warehouse") -> TableStore:
-    return TableStore(spark, workspace(spark, f"{name}-{path_key(base)}"))
+    return TableStore(spark, workspace(spark, f"{name}-{flows_key(spark, base)}"))
 
 
 def build_warehouse(spark: SparkSession, base: str, force: bool = False) -> TableStore:
@@ -43,19 +46,23 @@ def build_flow_warehouse(spark: SparkSession, base: str, force: bool = False) ->
 
 
 def build_dim_time(spark, base):
-    return dims.build_dim_time(clean_flows(spark, base))
+    """The stored time dimension; the warehouse is built if there is none."""
+    return build_warehouse(spark, base).read("dim_time")
 
 
 def build_dim_port(spark, base):
-    return dims.build_dim_port(clean_flows(spark, base))
+    return build_warehouse(spark, base).read("dim_port")
 
 
 def build_dim_traffic(spark, base):
-    return dims.build_dim_traffic(clean_flows(spark, base))
+    return build_warehouse(spark, base).read("dim_traffic")
 
 
 def star_join_flows(spark, base):
-    return dims.star_join(dims.build_star(clean_flows(spark, base)))
+    """Every stored fact row with its attributes."""
+    store = build_warehouse(spark, base)
+    visible = store.visible()
+    return dims.star_join({name: store.read(name, visible=visible) for name in TABLES})
 
 
 def ml_training_view(spark, base):
@@ -106,7 +113,7 @@ def export_warehouse_csv(spark: SparkSession, base: str, out_dir: str | None = N
     store = build_warehouse(spark, base)
     if out_dir is None:
         stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S")
-        out_dir = workspace(spark, f"export-{path_key(base)}/{stamp}-{uuid.uuid4().hex[:8]}")
+        out_dir = workspace(spark, f"export-{flows_key(spark, base)}/{stamp}-{uuid.uuid4().hex[:8]}")
     tables = {name: store.read(name) for name in TABLES}
     tables["fact_flows"] = tables["fact_flows"].select(*dims.FACT_COLUMNS)
     return export_csv(spark, tables, out_dir)
@@ -118,6 +125,7 @@ def export_csv(spark: SparkSession, tables: dict, out_dir: str) -> DataFrame:
     for name, df in tables.items():
         (
             df.write.option("header", True)
+            .option("timestampNTZFormat", CSV_TIME_FORMAT)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(f"{out_dir}/{name}")
@@ -130,6 +138,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an exported table back with its schema (infinities parse back)."""
     return (
         spark.read.option("header", True)
+        .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
@@ -190,7 +199,7 @@ def assign_event_time(
     """
     raw = src.read_flow_records(spark, base)
     flows = complete_rows(raw, UNTIMED_REQUIRED).select("record_id").distinct()
-    return synthetic_times(flows, start, hours, seed)
+    return synthetic_times(flows, start, hours, seed, num_partitions=clean_partitions(spark, base))
 
 
 # --- SQL self-checks (DuckDB dialect) ---

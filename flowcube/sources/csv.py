@@ -34,7 +34,6 @@ CSV_HEADERS = {
     "Destination Port": "dst_port",
     "Label": "label",
 }
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _POS_INF = ("inf", "+inf", "infinity", "+infinity")
 _NEG_INF = ("-inf", "-infinity")
 
@@ -53,7 +52,8 @@ def parse_as(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DoubleType):
         return parse_double(c)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.try_to_timestamp(F.trim(c), F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        # No time zone takes part, so times that a zone skips stay as they are.
+        return F.trim(c).try_cast("timestamp_ntz")
     if isinstance(dtype, T.StringType):
         return c
     return F.trim(c).try_cast(dtype)

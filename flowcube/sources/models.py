@@ -13,7 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowcube.sources.store import TableStore, exists, path_key, workspace
+from flowcube.sources.flows import table_path
+from flowcube.sources.store import TableStore, exists, input_key, workspace
 
 
 class ModelStore:
@@ -23,7 +24,8 @@ class ModelStore:
 
     @classmethod
     def for_data(cls, spark: SparkSession, base: str) -> "ModelStore":
-        return cls(spark, workspace(spark, f"models-{path_key(base)}"))
+        """The models of a data folder's flow records as they are now."""
+        return cls(spark, workspace(spark, f"models-{input_key(spark, base, table_path(base, 'flow_records'))}"))
 
     def _tables(self, name: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/tables/{name}")

@@ -12,7 +12,10 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+import random
+import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,7 @@ from pyspark.sql import types as T
 MARKERS = "_loads"
 # Folder of this package's stored tables under the shared folder, with a
 # layout version so a later layout never misreads an earlier one.
-LAYOUT = "flowcube/v2"
+LAYOUT = "flowcube/v3"
 _MARKER_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.LongType()),
@@ -38,13 +41,16 @@ def workspace(spark: SparkSession, name: str) -> str:
     """A folder for this job's stored tables under the cluster's shared folder.
 
     The shared folder is the session's checkpoint directory
-    (``spark.checkpoint.dir``).  Only when none is set, as in a local test
-    session, a fresh local folder is created and registered.
+    (``spark.checkpoint.dir``).  A local session without one gets a fresh
+    local folder; on a cluster, where executors don't share local folders,
+    that is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="flowcube-")
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{LAYOUT}/{name}"
@@ -55,6 +61,16 @@ def path_key(path: str) -> str:
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
 
 
+def input_key(spark: SparkSession, path: str, *tables: str) -> str:
+    """Key of the present content of input tables: it changes with any file's name, size or time.
+
+    Tables derived from them are stored under this key, so they never outlive their input.
+    """
+    files = spark.read.format("binaryFile").load(list(tables)).select("path", "length", "modificationTime")
+    state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{path_key(path)} {tuple(state)}".encode()).hexdigest()[:12]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,6 +91,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to a new folder in the shared folder and read it back.
+
+    Cuts the lineage: what follows reads the files, so neither a second use
+    nor a lost executor computes the rows again, and nothing stays cached.
+    """
+    spark = df.sparkSession
+    path = workspace(spark, f"steps/{name}-{uuid.uuid4().hex}")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """A folder of tables written in loads, each load made visible by a marker.
 
@@ -91,11 +119,14 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def load_path(self, name: str, load_id: int, attempt: str) -> str:
+        return f"{self.table_path(name)}/load_id={load_id}/attempt={attempt}"
+
     def loads(self) -> DataFrame:
         path = f"{self.root}/{MARKERS}"
         if not exists(self.spark, path):
             return self.spark.createDataFrame([], _MARKER_SCHEMA)
-        return self.spark.read.schema(_MARKER_SCHEMA).json(path)
+        return self.spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", True).json(path)
 
     def _markers(self) -> dict:
         """{load_id: (attempt, kind)}; the first marker of a load wins (one row per load)."""
@@ -117,25 +148,27 @@ class TableStore:
     def is_complete(self) -> bool:
         return bool(self.visible())
 
-    def next_load_id(self) -> int:
-        marks = self._markers()
-        return max(marks, default=0) + 1
+    @staticmethod
+    def next_load_id() -> int:
+        """A new load's id: later loads have larger ones, and loads written at once differ."""
+        return time.time_ns() // 1_000_000 * 1_000_000 + random.randrange(1_000_000)
+
+    def _marker_path(self, load_id: int) -> str:
+        return f"{self.root}/{MARKERS}/{load_id}"
 
     def write_load(self, tables: dict, kind: str, load_id: int | None = None) -> int:
         """Write one load of every table, then its marker (last)."""
         if load_id is None:
             load_id = self.next_load_id()
-        elif load_id in self._markers():
+        elif exists(self.spark, f"{self._marker_path(load_id)}/_SUCCESS"):
             return load_id
         attempt = "a" + uuid.uuid4().hex[:16]
         for name, df in tables.items():
-            df.write.mode("append").parquet(
-                f"{self.table_path(name)}/load_id={load_id}/attempt={attempt}"
-            )
+            df.write.mode("append").parquet(self.load_path(name, load_id, attempt))
         marker = self.spark.createDataFrame(
             [(int(load_id), attempt, kind, sorted(tables), _dt.datetime.now())], _MARKER_SCHEMA
         )
-        marker.coalesce(1).write.mode("append").json(f"{self.root}/{MARKERS}")
+        marker.coalesce(1).write.mode("append").json(self._marker_path(load_id))
         return load_id
 
     def read(self, name: str, schema: T.StructType | None = None, visible=None) -> DataFrame:
@@ -158,6 +191,6 @@ class TableStore:
     def files_bytes(self, name: str, visible=None) -> int:
         """Stored bytes of a table's visible loads."""
         return sum(
-            stored_bytes(self.spark, f"{self.table_path(name)}/load_id={i}/attempt={a}")
+            stored_bytes(self.spark, self.load_path(name, i, a))
             for i, a in (self.visible() if visible is None else visible)
         )

@@ -90,10 +90,10 @@ def run_cubes(flows: DataFrame, store: TableStore, checkpoint: str, partitions:
     run_available(writer, checkpoint, partitions)
 
 
-def read_cube(store: TableStore, name: str) -> DataFrame:
+def read_cube(store: TableStore, name: str, visible=None) -> DataFrame:
     schema = {"stream_olap_hour": HOUR_SCHEMA, "stream_olap_port": PORT_SCHEMA,
               "stream_totals": TOTALS_SCHEMA}[name]
-    return store.read(name, schema)
+    return store.read(name, schema, visible)
 
 
 def totals(spark: SparkSession, store: TableStore) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowcube import config
 from flowcube.operators import windows as W
-from flowcube.sources.store import TableStore, exists, stored_bytes
+from flowcube.sources.store import TableStore, stored_bytes
 from flowcube.streaming.cubes import run_cubes
 from flowcube.streaming.sources import flow_stream, run_available, state_partitions
 
@@ -131,24 +131,17 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     )
 
 
-def stage_replay_input(
-    view: DataFrame,
-    landing: str,
-    files: int = 8,
-    size: int = config.BATCH_SIZE,
-    total: int | None = None,
-) -> None:
-    """Write replay rows, with each row's window size, as shuffled files.
+def replay_input(view: DataFrame, size: int = config.BATCH_SIZE, total: int | None = None) -> DataFrame:
+    """Replay rows with each row's window size.
 
     `total` is the number of rows of the whole replay; it defaults to the
     rows of `view`, and must be given when the replay lands in parts.
     """
     n = view.count() if total is None else total
     batch_no = F.floor((F.col("stream_seq") - 1) / F.lit(size))
-    rows = view.withColumn(
+    return view.withColumn(
         "window_size", F.least(F.lit(size).cast("long"), F.lit(n) - batch_no * F.lit(size)).cast("long")
     ).select(*LANDING_COLUMNS)
-    rows.repartition(files).write.mode("append").parquet(landing)
 
 
 def landing_schema(spark: SparkSession, landing: str) -> T.StructType:
@@ -176,7 +169,7 @@ def run_replay(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write_load(
-            {"replay_windows": batch, "stream_alerts": W.fired_alerts(batch)},
+            {"replay_windows": batch, "fired_alerts": W.fired_alerts(batch)},
             kind="stream",
             load_id=batch_id + 1,
         )
@@ -188,26 +181,39 @@ def replay(
     spark: SparkSession,
     view: DataFrame,
     root: str,
-    files: int = 8,
+    files: int,
     max_files_per_trigger: int | None = None,
 ) -> TableStore:
-    """Stage (once) and replay a view; keeps cubes and alerts beside the window stats."""
-    landing = f"{root}/landing"
+    """Stage (once) and replay a view; keeps cubes and alerts beside the window stats.
+
+    The staged rows become visible as one load, so a crash while staging
+    leaves nothing that a later run would replay twice.
+    """
+    staged = TableStore(spark, f"{root}/staged")
     store = TableStore(spark, f"{root}/tables")
-    if not exists(spark, f"{landing}/_SUCCESS"):
-        stage_replay_input(view, landing, files)
-    parts = state_partitions(spark, stored_bytes(spark, landing))
+    if not staged.is_complete():
+        staged.write_load({"replay_input": replay_input(view).repartition(files)}, kind="build", load_id=1)
+    landing = staged.load_path("replay_input", *staged.visible()[-1])
+    parts = state_partitions(stored_bytes(spark, landing))
     run_replay(spark, landing, store, f"{root}/_checkpoints/replay",
                max_files_per_trigger=max_files_per_trigger, partitions=parts)
-    cube_store = TableStore(spark, f"{root}/cubes")
     landed = flow_stream(spark, landing, file_glob="*.parquet", schema=landing_schema(spark, landing))
-    run_cubes(landed, cube_store, f"{root}/_checkpoints/cubes", partitions=parts)
+    run_cubes(landed, cube_store(spark, root), f"{root}/_checkpoints/cubes", partitions=parts)
+    # Windows close in any order, so alerts are numbered once all have closed.
+    log = TableStore(spark, f"{root}/alerts")
+    if not log.is_complete():
+        log.write_load({"stream_alerts": W.alert_log(read_alerts(store))}, kind="build", load_id=1)
     return store
 
 
+def cube_store(spark: SparkSession, root: str) -> TableStore:
+    """The live cubes that a replay keeps."""
+    return TableStore(spark, f"{root}/cubes")
+
+
 def read_windows(store: TableStore) -> DataFrame:
     return store.read("replay_windows", WINDOW_SCHEMA)
 
 
 def read_alerts(store: TableStore) -> DataFrame:
-    return store.read("stream_alerts", ALERT_SCHEMA)
+    return store.read("fired_alerts", ALERT_SCHEMA)

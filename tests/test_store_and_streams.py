@@ -32,10 +32,11 @@ def test_replay_stream_equals_batch_after_restart(spark, sf001):
     landing, store = f"{root}/landing", TableStore(spark, f"{root}/tables")
     # Deliver in two parts, with a stop and restart from the checkpoint between them.
     n = view.count()
-    replay.stage_replay_input(view.filter(F.col("record_id") % 2 == 0), landing, files=4, total=n)
+    first, second = (view.filter(F.col("record_id") % 2 == part) for part in (0, 1))
+    replay.replay_input(first, total=n).repartition(4).write.parquet(landing)
     replay.run_replay(spark, landing, store, f"{root}/ck", max_files_per_trigger=1)
     partial = replay.read_windows(store).count()
-    replay.stage_replay_input(view.filter(F.col("record_id") % 2 == 1), landing, files=3, total=n)
+    replay.replay_input(second, total=n).repartition(3).write.mode("append").parquet(landing)
     replay.run_replay(spark, landing, store, f"{root}/ck", max_files_per_trigger=2)
     got = {r.batch_no: tuple(r) for r in W.batch_stats(replay.read_windows(store)).collect()}
     assert partial < len(expected)
@@ -53,8 +54,9 @@ def test_live_cubes_equal_batch_and_survive_a_rerun(spark, sf001):
     balance = {r.is_attack: r.flow_count for r in olap.class_balance(flows).collect()}
     assert (first.total_flows, first.total_attacks, first.total_benign) == (
         balance[0] + balance[1], balance[1], balance[0])
-    hour, port = streams.olap_snapshot(spark, sf001)
+    snapshot = streams.olap_snapshot(spark, sf001).orderBy("cube", "pos").collect()
+    hours, services = ([r for r in snapshot if r.cube == cube] for cube in ("hour", "service"))
     batch = {r.hour: (r.benign_flows, r.attack_flows) for r in olap.pivot_hour_label(flows).collect()}
-    assert {r.hour: (r.benign, r.attack) for r in hour.collect()} == batch
-    assert sum(r.flow_count for r in port.collect()) == first.total_flows
-    assert hour.filter("ingested_at IS NULL").count() == 0
+    assert {r.hour: (r.benign, r.attack) for r in hours} == batch
+    assert sum(r.flow_count for r in services) == sum(r.flow_count for r in hours) == first.total_flows
+    assert [r.flow_count for r in services] == sorted((r.flow_count for r in services), reverse=True)
