@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from flowcube.sources.store import workspace
+from flowcube.operators.joins import shared_if_small
+from flowcube.sources.store import written as stored
+
+__all__ = ["read_table", "shared_if_small", "stored"]
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A Parquet table (file or folder of part files) of a data folder."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame to a new folder in the shared folder and read it back.
-
-    Cuts the lineage: what follows reads the files, so neither a second use
-    nor a lost executor computes the rows again.
-    """
-    spark = df.sparkSession
-    path = workspace(spark, f"corpus/{name}-{uuid.uuid4().hex}")
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
