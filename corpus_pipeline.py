@@ -13,41 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcube.llm import decontamination, packing, quality, repeats, similar
-from flowcube.llm.tables import read_table, stored
+from flowcube.llm.tables import read_table, shared_if_small, stored
 
 
-def _matching(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join documents with a verdict on each id; `verdicts` has an id once and no other column of `docs`."""
-    return docs.join(verdicts.withColumnRenamed("doc_id", "judged_id"), F.col("doc_id") == F.col("judged_id"), how)
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose doc_id isn't among those of `rejected`."""
+    ids = shared_if_small(rejected.select(F.col("doc_id").alias("rejected_id")).distinct())
+    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
     judged = quality.score_quality(docs, read_table(spark, base, "labels"))
-    return _matching(docs, judged.where("not accepted").select("doc_id").distinct(), "left_anti")
+    return _without(docs, stored(judged.where("not accepted").select("doc_id"), "rejected"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one row of repeated ones."""
-    groups = similar.group_similar(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = _matching(docs, others, "left_anti")
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionAll(kept.where("doc_id is null"))
+    groups = stored(similar.group_similar(docs), "groups")
+    kept = _without(docs, groups.where("doc_id <> component_id"))
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    one = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return _without(kept, repeated).unionByName(one)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; other texts stay as they are."""
-    cut = repeats.remove_repeats(docs).where("n_removed > 0 and doc_id is not null").dropDuplicates(["doc_id"])
-    changed = _matching(docs, cut.select("doc_id", "kept_text"), "left")
-    new = {"text": F.coalesce("kept_text", "text"), "n_chars": F.coalesce(F.length("kept_text").cast("long"), "n_chars")}
-    return changed.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+    cut = repeats.remove_repeats(docs, carried=others).withColumnRenamed("kept_text", "text")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
     leaks = decontamination.find_items(docs, read_table(spark, base, "benchmark"))
-    return _matching(docs, leaks.select("doc_id").distinct(), "left_anti")
+    return _without(docs, stored(leaks.select("doc_id"), "leaks"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -117,7 +117,7 @@ def _ranges(rows: DataFrame) -> DataFrame:
 
 def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     same = docs["text_key"].eqNullSafe(ranges["text_key"]) & docs["id"].eqNullSafe(ranges["id"])
-    return docs.join(ranges, same, how).select(docs["id"], docs["text_key"], docs["text"], "ranges")
+    return docs.join(ranges, same, how).select(docs["*"], "ranges")
 
 
 def remove_repeats(
@@ -126,20 +126,24 @@ def remove_repeats(
     text_column: str = "text",
     window: int = WINDOW_WORDS,
     anchor: int = ANCHOR_WORDS,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Remove every word covered by a window of `window` words that also occurs elsewhere.
 
     Every occurrence goes, those in the same document included.  Returns a row
     for each input row: the id, n_words, n_removed, and kept_text, the words
     that are left, joined by a space.  Null text has no words.  Repeated rows
-    repeat each other's text.  Ids may be null.
+    repeat each other's text.  Ids may be null.  With `carried`, names of other
+    columns to return as well, a text that keeps all its words keeps its white
+    space too, or stays null.
     """
+    other = F.struct(F.col(text_column).isNull().alias("empty"), *carried).alias("other")
     text = F.coalesce(F.col(text_column), F.lit(""))
-    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"), other)
     found = list_stretches(docs, window, anchor)
     seeds = stored(found.join(repeated(found, "anchor"), "anchor").drop("anchor", "whole"), "repeated-stretches")
 
-    unclear = _with_ranges(docs, _ranges(seeds.where("differ")), "inner")
+    unclear = _with_ranges(docs.drop("other"), _ranges(seeds.where("differ")), "inner")
     windows = stored(list_windows(unclear, window), "windows")
     matched = windows.join(repeated(windows, "whole"), "whole").select("id", "text_key", "start", F.lit(1).alias("windows"))
     extended = seeds.where("not differ").drop("differ").unionByName(matched)
@@ -150,6 +154,7 @@ def remove_repeats(
             T.StructField("n_words", T.LongType()),
             T.StructField("n_removed", T.LongType()),
             T.StructField("kept_text", T.StringType()),
+            *docs.schema["other"].dataType.fields[1:],
         ]
     )
 
@@ -167,15 +172,21 @@ def remove_repeats(
                 gone = np.cumsum(edges[:-1]) > 0
                 removed = np.concatenate([[0], np.cumsum(gone)])[words.first]
                 raw = data.tobytes()
-                kept = [
-                    b" ".join(w for w, x in zip(raw[p:q].split(), gone[a:b], strict=True) if not x).decode("utf-8")
-                    for p, q, a, b in zip(offsets[:-1], offsets[1:], words.first[:-1], words.first[1:], strict=True)
-                ]
+                empty, *others = batch.column(3).slice(first, len(offsets) - 1).flatten()
+                kept = []
+                rows = zip(offsets[:-1], offsets[1:], words.first[:-1], words.first[1:], np.diff(removed), empty.to_pylist(), strict=True)
+                for begin, end, a, b, less, null in rows:
+                    if carried and not less:
+                        kept.append(None if null else raw[begin:end].decode("utf-8"))
+                    else:
+                        left = (w for w, out in zip(raw[begin:end].split(), gone[a:b], strict=True) if not out)
+                        kept.append(b" ".join(left).decode("utf-8"))
                 numbers = [np.diff(words.first), np.diff(removed)]
-                columns = [batch.column(0).slice(first, len(kept)), *map(pa.array, numbers), pa.array(kept, pa.string())]
+                columns = [batch.column(0).slice(first, len(kept)), *map(pa.array, numbers), pa.array(kept, pa.string()), *others]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return _with_ranges(docs, _ranges(extended), "left").select("id", "text", "ranges").mapInArrow(cut, schema)
+    marked = _with_ranges(docs, _ranges(extended), "left")
+    return marked.select("id", "text", "ranges", "other").mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
