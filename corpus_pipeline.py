@@ -2,9 +2,8 @@
 
 Each stage takes (spark, docs, base), where `base` is the data folder with the
 tables `labels` and `benchmark`.  All but the last return the columns of
-`docs`.  Rows without a doc_id can't be told apart by the others' verdicts: the
-stages that judge single documents treat them like any row, and those that
-compare documents keep them.
+`docs`.  Verdicts reach a row by its id and content together, so rows without a
+doc_id, or with one that others have too, are treated like any other.
 """
 
 from __future__ import annotations
@@ -16,27 +15,38 @@ from flowcube.llm import decontamination, packing, quality, repeats, similar
 from flowcube.llm.tables import read_table, shared_if_small, stored
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add row_key, which only rows equal in all that a verdict depends on share; rows without an id come last."""
+    # Names between the values keep a null apart from a missing neighbour.
+    content = [x for c in ("text", *quality.METADATA) for x in (F.lit(c), F.col(c))]
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*content).alias("content"))
+    return docs.withColumn("row_key", key)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id isn't among those of `rejected`."""
-    ids = shared_if_small(rejected.select(F.col("doc_id").alias("rejected_id")).distinct())
-    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    """Documents whose row_key isn't among those of `rejected`."""
+    keys = shared_if_small(rejected.select(F.col("row_key").alias("rejected_key")).distinct())
+    return docs.join(keys, F.col("row_key") == F.col("rejected_key"), "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    judged = quality.score_quality(docs, read_table(spark, base, "labels"))
-    return _without(docs, stored(judged.where("not accepted").select("doc_id"), "rejected"))
+    keyed = _with_key(docs)
+    judged = quality.score_quality(keyed, read_table(spark, base, "labels"), carried=("row_key",))
+    return _without(keyed, stored(judged.where("not accepted").select("row_key"), "rejected")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one row of repeated ones."""
-    groups = stored(similar.group_similar(docs), "groups")
-    kept = _without(docs, groups.where("doc_id <> component_id"))
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    keyed = _with_key(docs)
+    groups = stored(similar.group_similar(keyed, id_column="row_key"), "groups")
+    kept = _without(keyed, groups.where("row_key <> component_id"))
+    # Empty texts without an id aren't copies of each other.
+    repeated = groups.where("n_shingles > 0 or not row_key.unnamed").groupBy("row_key").count().where("count > 1")
     if repeated.isEmpty():
-        return kept
-    one = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(kept, repeated).unionByName(one)
+        return kept.select(docs.columns)
+    one = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return _without(kept, repeated).unionByName(one).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -49,8 +59,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
-    leaks = decontamination.find_items(docs, read_table(spark, base, "benchmark"))
-    return _without(docs, stored(leaks.select("doc_id"), "leaks"))
+    keyed = _with_key(docs)
+    leaks = decontamination.find_items(keyed, read_table(spark, base, "benchmark"), id_column="row_key")
+    return _without(keyed, stored(leaks.select("row_key"), "leaks")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

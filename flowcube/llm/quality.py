@@ -201,28 +201,36 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.5
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    least: float = 0.5,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """The id, score (the chance that a document has no defect) and whether it is accepted, for every row.
 
     `docs` has columns lang, source and n_chars; `labels` has quality and
     toxic for some ids.  Nulls in any of them, and empty texts, are features
     like others.  Repeated rows score alike.  A defect of which the
-    labels have no examples, or nothing else, isn't looked for.
+    labels have no examples, or nothing else, isn't looked for.  `carried`
+    names other columns to return as well.
     """
     models = docs.sparkSession.sparkContext.broadcast(learn_quality(docs, labels, id_column, text_column))
     schema = T.StructType(
         [docs.schema[id_column], T.StructField("score", T.DoubleType()), T.StructField("accepted", T.BooleanType())]
+        + [docs.schema[c] for c in carried]
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, views in _views(batch):
                 chance = np.prod([model.score(views) for model in models.value], axis=0)
-                columns = [batch.column(0).slice(row, len(chance)), pa.array(chance), pa.array(chance >= least)]
+                own, *others = (batch.column(i).slice(row, len(chance)) for i in range(1 + len(carried)))
+                columns = [own, pa.array(chance), pa.array(chance >= least), *others]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.select(F.col(id_column), *_inputs(text_column)).mapInArrow(score, schema)
+    return docs.select(id_column, *carried, *_inputs(text_column)).mapInArrow(score, schema)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

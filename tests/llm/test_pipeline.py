@@ -30,3 +30,25 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert {*cut} - {*clean} == {104}
     packed = run(spark, str(tmp_path))
     assert packed.where("piece = 0").count() == docs.count()
+
+
+def test_verdicts_reach_documents_without_an_id_or_with_a_shared_one(spark, tmp_path):
+    item = sentence("item", 20)
+    # Made up for the test: shouted texts with symbols stand for toxic ones.
+    toxic = [sentence(-i, 30).upper().replace(" ", "$$ ") for i in range(1, 42)]
+    texts = [sentence(i, 80) for i in range(60)] + toxic[:40]
+    leaked, lone, twice = f"{sentence('c', 60)} {item}", sentence("d", 80), sentence("e", 80)
+    unnamed = [toxic[40], toxic[0], leaked, texts[0], f"{texts[1]} end", lone, twice, twice, "", ""]
+    shared = [sentence("f", 80), sentence("g", 80), f"{sentence('h', 60)} {item}"]
+    docs = documents(spark, texts + [(None, t) for t in unnamed] + [(200, t) for t in shared])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i >= 60)) for i in range(100)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for i, (_, stage) in enumerate(STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/stage{i}")
+        docs = spark.read.parquet(f"{tmp_path}/stage{i}")
+    kept = sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in docs.collect())
+    assert kept == sorted([*enumerate(texts[:60]), *((-1, t) for t in (lone, twice, "", "")), *((200, t) for t in shared[:2])])
