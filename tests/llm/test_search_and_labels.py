@@ -1,6 +1,7 @@
 """Decontamination, neighbours, languages, quality and URL rules on small made-up tables."""
 
 import numpy as np
+import pytest
 
 from flowcube.llm import decontamination, language, neighbours, quality, url_rules
 from tests.llm.corpus import documents, sentence
@@ -88,6 +89,28 @@ def test_quality_of_held_out_documents(spark):
     assert quality.score_quality(docs.limit(0), labels).count() == 0
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark):
+    # Made-up texts: toxic ones come from a source of their own, and the unlabelled ones use another word.
+    rows = [(i, sentence(i, 12) + (" nasty" if i % 3 == 0 else ""), "ab"[i % 3 == 0]) for i in range(400)]
+    rows += [(i, sentence(i, 12) + (" vile" if i % 3 == 0 else ""), "ab"[i % 3 == 0]) for i in range(400, 12_400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = docs.selectExpr("doc_id", "text", "'en' as lang", "source", "100L as n_chars")
+    labels = spark.range(400).selectExpr("id as doc_id", "1 as quality", "int(id % 3 = 0) as toxic")
+    counted = []
+
+    def count(docs, models, *more, inner=quality.count_surest):
+        counted.append(inner(docs, models, *more))
+        return counted[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "count_surest", count)
+        model = quality.learn_quality(docs, labels)[1]
+    word = quality.word_features(np.frombuffer(b"vile", np.uint8), np.array([0, 4])).value[0]
+    assert model.views[0][word] < 0
+    # The page view labels 40 % of the 12,000 others at last, a third of them as toxic.
+    assert counted[-1]["harmless"][0, 0, word] == pytest.approx(1600, rel=0.05)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(url_rules.CRAWL_RULES, "host string, path string, verdict string")
     urls = {
