@@ -40,7 +40,7 @@ JOINED_PARTS = 16
 # Pairs of ids whose counts every task gets (about 20 MB); counts of others are joined.
 SHARED_PAIRS = 1_000_000
 # Characters of distinct pieces whose groups a Python worker remembers.
-REMEMBERED_CHARACTERS = 6_000_000
+REMEMBERED_CHARACTERS = 2_000_000
 
 _PIECES = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*)?|\s+")
 _NO_LINKS = np.zeros(0, np.int64)

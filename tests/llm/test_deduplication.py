@@ -94,3 +94,40 @@ def test_repeated_rows_repeat_each_other(spark):
     for ids in ((1, 1), (None, None)):
         got = repeats.remove_repeats(documents(spark, [(i, text) for i in ids])).collect()
         assert [(r.n_removed, r.kept_text) for r in got] == [(40, ""), (40, "")]
+
+
+def near_copies(count, own_words):
+    """A text and versions of it, each with up to eight words changed, to words of its own or to shared ones."""
+    draw = random.Random(count)
+    base = sentence("base", 120).split()
+    texts = []
+    for i in range(count):
+        words = list(base)
+        for _ in range(i % 9):
+            at = draw.randrange(120)
+            words[at] = sentence((at, i if own_words else draw.randrange(3)), 1)
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_long_lists_of_near_copies(spark, monkeypatch):
+    formed = []
+    pairs_apart = similar.pairs_apart
+
+    def counted(*args):
+        formed.append(pairs_apart(*args))
+        return formed[-1]
+
+    monkeypatch.setattr(similar, "pairs_apart", counted)
+    for own_words in (True, False):
+        texts = near_copies(250, own_words)
+        got = similar.group_similar(documents(spark, texts), width=4, percent=85).collect()
+        assert [r.component_id for r in sorted(got)] == brute_components(texts, 4, 85)
+        if own_words:
+            # All pairs would be 31,125.
+            assert sum(pairs.count() for pairs in formed) < 5 * len(texts)
+
+    monkeypatch.setattr(similar, "LONG_LIST", 2)
+    texts = varied_corpus()
+    got = similar.group_similar(documents(spark, texts), width=3, percent=70).collect()
+    assert [r.component_id for r in sorted(got)] == brute_components(texts, 3, 70)

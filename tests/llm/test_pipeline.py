@@ -52,3 +52,17 @@ def test_verdicts_reach_documents_without_an_id_or_with_a_shared_one(spark, tmp_
         docs = spark.read.parquet(f"{tmp_path}/stage{i}")
     kept = sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in docs.collect())
     assert kept == sorted([*enumerate(texts[:60]), *((-1, t) for t in (lone, twice, "", "")), *((200, t) for t in shared[:2])])
+
+
+def test_extra_columns_come_back_whatever_their_names(spark, tmp_path):
+    passage = sentence("passage", 60)
+    texts = [sentence(i, 80) for i in range(30)] + [f"{sentence('a', 30)} {passage}", f"{passage} {sentence('b', 30)}"]
+    names = ["row_key", "n_words", "n_removed", "kept_text", "others", "component_id", "n_shingles", "copies", "text_key", "id", "node"]
+    docs = documents(spark, texts).selectExpr("*", *(f"concat('{name}', doc_id) as {name}" for name in names))
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, sentence("item", 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        assert sorted(r[5:] for r in out.collect()) == sorted(tuple(f"{name}{i}" for name in names) for i in range(32))
+    assert STAGES[-1][1](spark, docs, str(tmp_path)).count() == 32
