@@ -15,53 +15,61 @@ from flowcube.llm import decontamination, packing, quality, repeats, similar
 from flowcube.llm.tables import read_table, shared_if_small, stored
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """Add row_key, which only rows equal in all that a verdict depends on share; rows without an id come last."""
+def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key that only rows equal in all that a verdict depends on share; rows without an id come last.
+
+    Returns the name of its column too, which is none that `docs` has.
+    """
+    name = "row_key"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
     # Names between the values keep a null apart from a missing neighbour.
     content = [x for c in ("text", *quality.METADATA) for x in (F.lit(c), F.col(c))]
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*content).alias("content"))
-    return docs.withColumn("row_key", key)
+    return docs.withColumn(name, key), name
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose row_key isn't among those of `rejected`."""
-    keys = shared_if_small(rejected.select(F.col("row_key").alias("rejected_key")).distinct())
-    return docs.join(keys, F.col("row_key") == F.col("rejected_key"), "left_anti")
+def _without(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
+    """Documents whose key isn't among those of `rejected`."""
+    keys = shared_if_small(rejected.select(F.col(key).alias("rejected key")).distinct())
+    return docs.join(keys, docs[key] == keys["rejected key"], "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    keyed = _with_key(docs)
-    judged = quality.score_quality(keyed, read_table(spark, base, "labels"), carried=("row_key",))
-    return _without(keyed, stored(judged.where("not accepted").select("row_key"), "rejected")).select(docs.columns)
+    keyed, key = _with_key(docs)
+    judged = quality.score_quality(keyed, read_table(spark, base, "labels"), carried=(key,))
+    return _without(keyed, stored(judged.where("not accepted").select(key), "rejected"), key).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one row of repeated ones."""
-    keyed = _with_key(docs)
-    groups = stored(similar.group_similar(keyed, id_column="row_key"), "groups")
-    kept = _without(keyed, groups.where("row_key <> component_id"))
+    keyed, key = _with_key(docs)
+    groups = stored(similar.group_similar(keyed, id_column=key), "groups")
+    kept = _without(keyed, groups.where(F.col(key) != F.col("component_id")), key)
     # Empty texts without an id aren't copies of each other.
-    repeated = groups.where("n_shingles > 0 or not row_key.unnamed").groupBy("row_key").count().where("count > 1")
+    named = (F.col("n_shingles") > 0) | ~F.col(f"{key}.unnamed")
+    repeated = groups.where(named).groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").select(key)
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    one = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return _without(kept, repeated).unionByName(one).select(docs.columns)
+    one = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return _without(kept, repeated, key).unionByName(one).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; other texts stay as they are."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cut = repeats.remove_repeats(docs, carried=others).withColumnRenamed("kept_text", "text")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others")
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others), carried=("others",))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("others.n_chars"))
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": n_chars}
+    return cut.select(*(changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
-    keyed = _with_key(docs)
-    leaks = decontamination.find_items(keyed, read_table(spark, base, "benchmark"), id_column="row_key")
-    return _without(keyed, stored(leaks.select("row_key"), "leaks")).select(docs.columns)
+    keyed, key = _with_key(docs)
+    leaks = decontamination.find_items(keyed, read_table(spark, base, "benchmark"), id_column=key)
+    return _without(keyed, stored(leaks.select(key), "leaks"), key).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
