@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowcube.operators import cleaning
 from flowcube.operators.dimensions import with_flow_attributes
 from flowcube.operators.ordinals import dense_row_number
+from flowcube.operators.windows import replay_order
 from flowcube.sources import flows as src
 from flowcube.sources.store import TableStore, input_key, stored_bytes, workspace
 
@@ -58,6 +59,21 @@ def flows_with_attributes(spark: SparkSession, base: str) -> DataFrame:
     return with_flow_attributes(clean_flows(spark, base))
 
 
+def replayed_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Clean flows with their attributes and stream_seq, their place in the replay.
+
+    The order is stored for the present input files, so all jobs on replay
+    windows share one sort of the flows.
+    """
+    store = TableStore(spark, workspace(spark, f"replay-order-{flows_key(spark, base)}"))
+    visible = store.visible()
+    if not visible:
+        ordered = replay_order(flows_with_attributes(spark, base), clean_partitions(spark, base))
+        store.write_load({"replayed_flows": ordered}, kind="build", load_id=1)
+        visible = None
+    return store.read("replayed_flows", visible=visible)
+
+
 def ingest_flow_records(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
     """Validate raw flows, write the clean table and its quarantine, return clean rows.
 

@@ -15,7 +15,7 @@ from flowcube.operators import windows as W
 from flowcube.plans import features as feat_plans
 from flowcube.plans import models as model_plans
 from flowcube.plans import monitor, warehouse
-from flowcube.plans.flows import clean_partitions, flows_with_attributes
+from flowcube.plans.flows import flows_with_attributes, replayed_flows
 from flowcube.sources import flows as src
 from flowcube.sources.models import ModelStore
 
@@ -86,10 +86,7 @@ def match_attack_signatures(spark: SparkSession, base: str) -> DataFrame:
 
 def inspect_flows(spark: SparkSession, base: str) -> DataFrame:
     """Each flow with its class, both detectors' stored verdicts and the alerts of its replay window."""
-    flows = flows_with_attributes(spark, base).select(
-        "record_id", "event_ts", "dst_port", "label", "service_type", "flow_type", "is_attack", "time_bucket"
-    )
-    numbered = W.tumbling(W.replay_order(flows, clean_partitions(spark, base)))
+    numbered = W.tumbling(replayed_flows(spark, base))
     alerts = monitor.stream_alerts(spark, base).groupBy("batch_no").agg(
         F.sort_array(F.collect_list(F.struct("rule_no", "alert_type"))).alias("alerts")
     )

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from flowcube import config
 from flowcube.operators import windows as W
 from flowcube.operators.evaluation import latest_predictions
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_key, flows_with_attributes
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, flows_key, replayed_flows
 from flowcube.sources import flows as src
 from flowcube.sources.store import TableStore, workspace
 
 
 def stream_view(spark: SparkSession, base: str) -> DataFrame:
-    return W.stream_view(flows_with_attributes(spark, base), clean_partitions(spark, base))
+    return replayed_flows(spark, base).select(*W.STREAM_VIEW_COLUMNS)
 
 
 def _aggregates(spark, base, size=config.BATCH_SIZE):
-    """Per-window measures; only the replay order is numbered (flow_id is not needed)."""
-    flows = flows_with_attributes(spark, base).select(*W.MEASURED_COLUMNS)
-    return W.window_aggregates(W.tumbling(W.replay_order(flows, clean_partitions(spark, base)), size))
+    """Per-window measures."""
+    flows = replayed_flows(spark, base).select("stream_seq", *W.MEASURED_COLUMNS)
+    return W.window_aggregates(W.tumbling(flows, size))
 
 
 def tumbling_batches(spark, base, size=config.BATCH_SIZE):
@@ -73,16 +73,12 @@ def recent_alerts(spark, base, n=5):
 
 def model_driven_alerts(spark, base, run_id=9002):
     """The three alert rules with a stored model's predictions as the attack flag."""
-    flows = flows_with_attributes(spark, base)
+    flows = replayed_flows(spark, base).select("stream_seq", *W.MEASURED_COLUMNS)
     scores = latest_predictions(src.read_flow_scores(spark, base), run_id).select(
         "record_id", F.col("predicted").alias("model_flag")
     )
-    flagged = flows.join(scores, "record_id", "left").withColumn(
-        "model_flag", F.coalesce(F.col("model_flag"), F.lit(0))
-    )
-    measured = flagged.withColumn("is_attack", F.col("model_flag")).select(*W.MEASURED_COLUMNS)
-    view = W.replay_order(measured, clean_partitions(spark, base))
-    agg = W.window_aggregates(W.tumbling(view))
+    flagged = flows.join(scores, "record_id", "left").withColumn("is_attack", F.coalesce("model_flag", F.lit(0)))
+    agg = W.window_aggregates(W.tumbling(flagged))
     return W.alert_log(W.fired_alerts(agg)).orderBy("seq")
 
 
@@ -183,7 +179,7 @@ MODEL_FLAGGED_VIEW_SQL = f"""
 WITH s AS (
   SELECT record_id, arg_max(predicted, (scored_at, score)) AS predicted
   FROM (SELECT DISTINCT * FROM flow_scores
-        WHERE run_id = 9002 AND score IS NOT NULL AND predicted IN (0, 1))
+        WHERE run_id = 9002 AND predicted IN (0, 1))
   GROUP BY record_id)
 SELECT CAST(row_number() OVER (ORDER BY f.time_bucket, f.record_id) AS BIGINT) AS stream_seq,
   f.time_bucket, f.bytes_per_sec, f.packets_per_sec, f.pkt_len_mean, f.pkt_size_avg, f.syn_count,
