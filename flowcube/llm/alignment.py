@@ -429,7 +429,9 @@ def score_links(aligned: DataFrame, links: DataFrame, shared_pairs: int) -> Data
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, count, best = shared.value
-        for batch in batches:
+        # Workers that aligned texts before needn't remember their pieces any longer.
+        _aligner.cache_clear()
+        for batch in (some.slice(i, 1024) for some in batches for i in range(0, some.num_rows, 1024)):
             lists, times = batch.column("links"), batch.column("times").flatten().to_numpy()
             edges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
             mine = lists.flatten().to_numpy()
