@@ -40,7 +40,7 @@ JOINED_PARTS = 16
 # Pairs of ids whose counts every task gets (about 20 MB); counts of others are joined.
 SHARED_PAIRS = 1_000_000
 # Characters of distinct pieces whose groups a Python worker remembers.
-REMEMBERED_CHARACTERS = 2_000_000
+REMEMBERED_CHARACTERS = 3_000_000
 
 _PIECES = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*)?|\s+")
 _NO_LINKS = np.zeros(0, np.int64)
@@ -255,7 +255,7 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-_LINKS = T.ArrayType(T.LongType())
+_LINKS, _TIMES = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
 _COUNTS = [T.StructField(c, T.LongType()) for c in ("n_a", "n_b", "n_groups")]
 _PARTS = T.StructType(
     [T.StructField("document", T.StringType()), T.StructField("part", T.LongType())]
@@ -362,7 +362,7 @@ def align_tokens(docs: DataFrame, tokenizer_path: str | None, model_path: str |
     definition = context.broadcast(tokenizer_definition(tokenizer_path))
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = context.broadcast(file.read())
-    found = [*_COUNTS, T.StructField("groups_sha256", T.StringType()), T.StructField("links", _LINKS), T.StructField("times", _LINKS)]
+    found = [*_COUNTS, T.StructField("groups_sha256", T.StringType()), T.StructField("links", _LINKS), T.StructField("times", _TIMES)]
     schema = T.StructType([docs.schema["id"], *found])
 
     def rows(ids: pa.Array, fragments: list[Fragment | None]) -> pa.RecordBatch:
@@ -374,9 +374,10 @@ def align_tokens(docs: DataFrame, tokenizer_path: str | None, model_path: str |
         for f in fragments:
             distinct, number = np.unique(f.links, return_counts=True)
             links.append(distinct)
-            times.append(number)
+            times.append(number.astype(np.int32))
         edges = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in links])]).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(edges, pa.array(np.concatenate(x) if x else _NO_LINKS)) for x in (links, times)]
+        kinds = ((links, np.int64), (times, np.int32))
+        lists = [pa.ListArray.from_arrays(edges, pa.array(np.concatenate([np.zeros(0, kind), *x]))) for x, kind in kinds]
         return pa.RecordBatch.from_arrays([ids, *counts, digests, *lists], names=schema.names)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -425,7 +426,7 @@ def score_links(aligned: DataFrame, links: DataFrame, shared_pairs: int) -> Data
     names = ["n_links", "n_best", "count_sum"]
     kept = [f for f in aligned.schema.fields if f.name not in ("links", "times")]
     numbers = [T.StructField(c, T.LongType()) for c in names]
-    schema = T.StructType([*kept, *numbers, T.StructField("rare", _LINKS), T.StructField("rare_times", _LINKS)])
+    schema = T.StructType([*kept, *numbers, T.StructField("rare", _LINKS), T.StructField("rare_times", _TIMES)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, count, best = shared.value
