@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from flowcube import config
 from flowcube.operators import features as FT
 from flowcube.operators import windows as W
-from flowcube.operators.ordinals import dense_row_number
 from flowcube.plans import features as feat_plans
 from flowcube.plans import models as model_plans
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_key, flows_with_attributes
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_key, replayed_flows
 from flowcube.plans.monitor import WINDOW_STATS_SQL
 from flowcube.sources.models import ModelStore
 from flowcube.sources.flows import table_path
@@ -68,20 +67,10 @@ def _replay_root(spark: SparkSession, base: str) -> str:
 
 
 def _replayed(spark: SparkSession, base: str) -> TableStore:
-    view = _replay_view(flows_with_attributes(spark, base), clean_partitions(spark, base))
+    view = replayed_flows(spark, base)
     return replay.replay(spark, view, _replay_root(spark, base), clean_partitions(spark, base))
 
 
-def _replay_view(flows: DataFrame, num_partitions=None) -> DataFrame:
-    """Replay order (flow_id, stream_seq) plus the raw columns the live cubes need."""
-    numbered = (
-        flows
-        if "flow_id" in flows.columns
-        else dense_row_number(flows, ["record_id"], "flow_id", num_partitions)
-    )
-    return dense_row_number(numbered, ["time_bucket", "record_id"], "stream_seq", num_partitions)
-
-
 def replay_flow_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-window statistics of the replay, read from the stream's sink."""
     store = _replayed(spark, base)

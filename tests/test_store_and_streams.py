@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from flowcube.operators import windows as W
 from flowcube.operators.dimensions import with_flow_attributes
 from flowcube.plans.flows import clean_flows
-from flowcube.plans.streams import _replay_view
 from flowcube.sources.store import TableStore, workspace
 from flowcube.streaming import replay
 
@@ -25,7 +24,7 @@ def test_loads_are_idempotent_and_marked_last(spark):
 
 def test_replay_stream_equals_batch_after_restart(spark, sf001):
     flows = with_flow_attributes(clean_flows(spark, sf001)).filter(F.col("record_id") <= 3000)
-    view = _replay_view(flows).persist()
+    view = W.replay_order(flows).persist()
     expected = {r.batch_no: tuple(r) for r in W.batch_stats(
         W.window_aggregates(W.tumbling(view))).collect()}
     root = workspace(spark, "test-replay")
