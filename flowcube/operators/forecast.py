@@ -1,165 +1,144 @@
-"""ARIMA(p, 1, q) forecasts of count series, one model per series key.
-
-Spark reduces flows to per-key series (one row per 5-minute step of the
-key's own span) and fits every key in parallel with applyInPandas; within a
-group the fit is NumPy.  The model differences once, has no constant, and
-minimises the conditional sum of squares over a parameterisation that keeps
-it stationary and invertible (partial autocorrelations through tanh, as in
-Jones 1980 / Monahan 1984).  Starting values come from a Hannan-Rissanen
-regression.  Intervals are +/-1.96 sigma sqrt(sum psi_j^2) (Box and Jenkins).
+"""ARIMA(2, 1, 2) forecasts of count series, one model per series.
+
+The model differences once and has no constant.  It is fitted as Hannan and
+Rissanen do: a long autoregression of the changes estimates the shocks, then
+the changes are regressed on their own and the shocks' last two values.  Both
+regressions need only sums of products, which Spark adds up for all series at
+once; a series is never brought into one task.  What is left per series are
+equations of a few unknowns and a short recursion over the forecast steps.
+Intervals are +/-1.96 sigma sqrt(sum psi_j^2) (Box and Jenkins).
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from flowcube.sources.store import written
 
 MIN_TRAIN_POINTS = 8
 Z95 = 1.959963984540054
-
-
-def _pacf_to_poly(r: np.ndarray) -> np.ndarray:
-    """Coefficients a with 1 - a1 B - ... stationary, from partial autocorrelations."""
-    a = np.zeros(0)
-    for k, rk in enumerate(r):
-        a = np.concatenate([a - rk * a[::-1], [rk]]) if k else np.array([rk])
-    return a
-
-
-def _unpack(u: np.ndarray, p: int, q: int):
-    phi = _pacf_to_poly(np.tanh(u[:p])) if p else np.zeros(0)
-    theta = -_pacf_to_poly(np.tanh(u[p : p + q])) if q else np.zeros(0)
-    return phi, theta
-
-
-def _residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(w))
-    for t in range(len(w)):
-        ar = sum(phi[i] * w[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        e[t] = w[t] - ar - ma
-    return e
-
-
-def _css(u, w, p, q):
-    phi, theta = _unpack(u, p, q)
-    e = _residuals(w, phi, theta)[p:]
-    return float(np.dot(e, e))
-
-
-def _nelder_mead(f, x0, tol=1e-10):
-    """Minimise f; stops once all corners of the simplex have one value or lie in one place."""
-    n = len(x0)
-    pts = [np.asarray(x0, dtype=float)]
-    for i in range(n):
-        x = pts[0].copy()
-        x[i] += 0.5
-        pts.append(x)
-    vals = [f(x) for x in pts]
-    while True:
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        width = max(np.abs(x - pts[0]).max() for x in pts)
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol) or width <= tol:
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                for i in range(1, len(pts)):
-                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
-                    vals[i] = f(pts[i])
-    best = int(np.argmin(vals))
-    return pts[best], vals[best]
-
-
-def _poly_to_pacf(a: np.ndarray) -> np.ndarray | None:
-    """Inverse of _pacf_to_poly (Durbin-Levinson backwards); None if not stationary."""
-    a = np.array(a, dtype=float)
-    r = np.zeros(len(a))
-    for k in range(len(a) - 1, -1, -1):
-        rk = a[k]
-        if abs(rk) >= 1:
-            return None
-        r[k] = rk
-        if k:
-            a = (a[:k] + rk * a[:k][::-1]) / (1 - rk * rk)
-    return r
-
-
-def _to_unconstrained(r: np.ndarray) -> np.ndarray:
-    return np.arctanh(np.clip(r, -0.95, 0.95))
-
-
-def _start(w: np.ndarray, p: int, q: int) -> np.ndarray:
-    """Hannan-Rissanen start: long AR residuals, then one least-squares ARMA fit."""
-    u0 = np.zeros(p + q)
-    m = min(max(p + q + 2, 4), len(w) // 3)
-    if m < 1 or len(w) < m + p + q + 4:
-        return u0
-    Y = w[m:]
-    Xl = np.column_stack([w[m - i - 1 : len(w) - i - 1] for i in range(m)])
-    coef, *_ = np.linalg.lstsq(Xl, Y, rcond=None)
-    e = np.zeros(len(w))
-    e[m:] = Y - Xl @ coef
-    s = m + max(p, q)
-    if len(w) - s < p + q + 2:
-        return u0
-    cols = [w[s - i - 1 : len(w) - i - 1] for i in range(p)]
-    cols += [e[s - j - 1 : len(w) - j - 1] for j in range(q)]
-    beta, *_ = np.linalg.lstsq(np.column_stack(cols), w[s:], rcond=None)
-    r_ar = _poly_to_pacf(beta[:p]) if p else np.zeros(0)
-    r_ma = _poly_to_pacf(-beta[p:]) if q else np.zeros(0)
-    if r_ar is None or r_ma is None:
-        return u0
-    return np.concatenate([_to_unconstrained(r_ar), _to_unconstrained(r_ma)])
-
-
-def fit_arima(y: np.ndarray, p: int = 2, q: int = 2) -> dict:
-    """Fit ARIMA(p,1,q) by conditional least squares; a fallback for short or flat series."""
-    y = np.asarray(y, dtype=float)
-    if len(y) < MIN_TRAIN_POINTS or np.all(y == y[0]):
-        diffs = np.diff(y) if len(y) > 1 else np.zeros(1)
-        return {"status": "fallback", "phi": None, "theta": None,
-                "sigma2": float(np.var(diffs)) if len(diffs) else 0.0, "y": y}
-    w = np.diff(y)
-    best = None
-    for start in (_start(w, p, q), np.zeros(p + q)):
-        u, val = _nelder_mead(lambda v: _css(v, w, p, q), start)
-        if best is None or val < best[1]:
-            best = (u, val)
-    phi, theta = _unpack(best[0], p, q)
-    e = _residuals(w, phi, theta)
-    used = e[p:]
-    sigma2 = float(np.dot(used, used) / max(len(used), 1))
-    return {"status": "fitted", "phi": phi, "theta": theta, "sigma2": sigma2, "y": y, "e": e, "w": w}
-
-
-def restore(row: dict, y: np.ndarray) -> dict:
-    """The fitted model that `model_row` described, given the series it was fitted on."""
-    y = np.asarray(y, dtype=float)
-    if row["status"] != "fitted":
-        diffs = np.diff(y) if len(y) > 1 else np.zeros(1)
-        return {"status": row["status"], "sigma2": float(np.var(diffs)), "y": y}
-    phi, theta = np.array([row["ar1"], row["ar2"]]), np.array([row["ma1"], row["ma2"]])
-    w = np.diff(y)
-    return {"status": "fitted", "phi": phi, "theta": theta, "sigma2": row["sigma2"], "y": y, "w": w,
-            "e": _residuals(w, phi, theta)}
+# Lags of the long autoregression; short series use a third of their length.
+SHOCK_LAGS = 20
+# Roots are kept this far inside the unit circle, so models are stationary and invertible.
+LARGEST_ROOT = 0.99
+
+PARAMETERS = ["ar1", "ar2", "ma1", "ma2", "sigma2"]
+
+
+def _inside_unit_circle(coefs: np.ndarray) -> np.ndarray:
+    """Coefficients a of 1 - a1 B - a2 B^2, with roots beyond the limit pulled back to it."""
+    roots = np.roots(np.concatenate([[1.0], -coefs])).astype(complex)
+    size = np.abs(roots)
+    far = size > LARGEST_ROOT
+    if not far.any():
+        return coefs
+    roots[far] *= LARGEST_ROOT / size[far]
+    shrunk = -np.poly(roots).real[1:]
+    return np.pad(shrunk, (0, len(coefs) - len(shrunk)))
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def _shock_filter(products: pd.Series, points: pd.Series) -> pd.Series:
+    """Weights that turn a change and those before it into its shock, from sums of lagged products."""
+    filters = []
+    for sums, n in zip(products, points, strict=True):
+        weights = np.zeros(SHOCK_LAGS + 1)
+        weights[0] = 1.0
+        lags = min(SHOCK_LAGS, int(n) // 3)
+        if lags and sums[0] > 0:
+            distance = np.abs(np.subtract.outer(np.arange(lags), np.arange(lags)))
+            weights[1 : lags + 1] = -np.linalg.solve(sums[distance], sums[1 : lags + 1])
+        filters.append(weights)
+    return pd.Series(filters)
+
+
+@F.pandas_udf(StructType([StructField(p, DoubleType()) for p in PARAMETERS]))
+def _solve(products: pd.Series, points: pd.Series) -> pd.DataFrame:
+    """The second regression, from the sums of products of its five columns, row by row."""
+    rows = []
+    for sums, n in zip(products, points, strict=True):
+        gram = np.asarray(sums).reshape(5, 5)
+        beta = np.linalg.lstsq(gram[1:, 1:], gram[1:, 0], rcond=None)[0]
+        beta = np.concatenate([_inside_unit_circle(beta[:2]), -_inside_unit_circle(-beta[2:])])
+        residual = np.concatenate([[1.0], -beta])
+        rows.append([*beta, max(float(residual @ gram @ residual), 0.0) / max(int(n) - 1, 1)])
+    return pd.DataFrame(rows, columns=PARAMETERS)
+
+
+def _recent_changes(train: DataFrame, lags: int) -> DataFrame:
+    """Each point's value, its change and the `lags` before it, newest first; changes before the series are 0.
+
+    Every value is sent to the points that look back on it, so a long series spreads over partitions.
+    """
+    seen = train.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(lags + 1))))
+    values = F.transform(F.array_sort(F.collect_list(F.struct("lag", "attack_count"))), lambda v: v["attack_count"])
+    return (
+        seen.groupBy("series", "start", "train_points", (F.col("position") + F.col("lag")).alias("position"))
+        .agg(values.alias("values"), F.min("lag").alias("newest"))
+        # Beyond the end of the series there are looks back, but no point.
+        .filter(F.col("newest") == 0)
+        .select("series", "start", "train_points", "position", F.col("values")[0].alias("value"), F.transform(
+            F.sequence(F.lit(0), F.lit(lags)),
+            lambda k: F.coalesce(F.get("values", k) - F.get("values", k + 1), F.lit(0)).cast("double"),
+        ).alias("changes"))
+    )
+
+
+def _shock(age: int) -> Column:
+    window = F.slice("changes", age + 1, SHOCK_LAGS + 1)
+    return F.aggregate(F.zip_with(window, "filter", lambda c, w: c * w), F.lit(0.0), lambda total, v: total + v)
+
+
+def fit(series: DataFrame, keys=(), holdout: int = 12, minutes: int = 5) -> DataFrame:
+    """One row per series: its parameters and the state from which forecasts start.
+
+    `series` has a row for every step of `minutes` from a series' first to its
+    last time_bucket, with attack_count.  The last `holdout` points are left out.
+    Training parts under 8 points or without any change get the status
+    'fallback' and null parameters.  A series with no training part starts its
+    forecast at its first bucket, with its first value.
+    """
+    keyed = series.select(F.struct(F.lit(1).alias("all"), *keys).alias("series"), "time_bucket", "attack_count")
+    spans = keyed.groupBy("series").agg(
+        F.min("time_bucket").alias("start"), (F.count(F.lit(1)) - holdout).alias("train_points")
+    )
+    train = (
+        keyed.join(spans, "series")
+        .withColumn("position", F.timestamp_diff("MINUTE", "start", "time_bucket") / minutes)
+        .withColumn("position", F.col("position").cast("long"))
+        .filter(F.col("position") < F.greatest("train_points", F.lit(1)))
+    )
+    # The second regression looks two shocks further back than the filter is long.
+    changes = written(_recent_changes(train, SHOCK_LAGS + 2), "changes")
+    newest = F.col("changes")[0]
+    filters = changes.groupBy("series").agg(
+        F.array(*[F.sum(newest * F.col("changes")[k]) for k in range(SHOCK_LAGS + 1)]).alias("products"),
+        F.count(F.lit(1)).alias("points"),
+        F.coalesce(F.var_pop(F.when(F.col("position") > 0, newest)), F.lit(0.0)).alias("change_variance"),
+    ).select("series", "points", "change_variance", (F.col("products")[0] > 0).alias("changing"),
+             _shock_filter("products", "points").alias("filter"))
+    terms = changes.join(filters, "series").select(
+        "*", _shock(0).alias("shock"),
+        F.array(newest, F.col("changes")[1], F.col("changes")[2], _shock(1), _shock(2)).alias("x"),
+    )
+    solved = terms.groupBy("series", "start", "train_points", "points", "change_variance", "changing").agg(
+        F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(5) for j in range(5)]).alias("products"),
+        F.max_by(F.array(F.col("x")[0], F.col("x")[1], "shock", F.col("x")[3]), "position").alias("recent"),
+        F.max_by("value", "position").alias("last_value"),
+    ).withColumn("solution", _solve("products", "points"))
+    fitted = F.col("changing") & (F.col("points") >= MIN_TRAIN_POINTS)
+    return solved.select(
+        *[F.col("series")[k].alias(k) for k in keys],
+        "train_points",
+        F.when(fitted, "fitted").otherwise("fallback").alias("status"),
+        *[F.when(fitted, F.col("solution")[p]).alias(p) for p in PARAMETERS],
+        F.expr(f"timestampadd(MINUTE, {minutes} * (greatest(train_points, 0) - 1), start)").alias("last_bucket"),
+        "last_value", "recent", "change_variance",
+    )
 
 
 def psi_weights(phi: np.ndarray, theta: np.ndarray, h: int) -> np.ndarray:
@@ -178,40 +157,33 @@ def psi_weights(phi: np.ndarray, theta: np.ndarray, h: int) -> np.ndarray:
     return psi
 
 
-def forecast(model: dict, steps: int) -> pd.DataFrame:
-    """Point forecasts and 95% intervals for steps 1..steps after the training end."""
-    y = model["y"]
-    last = float(y[-1]) if len(y) else 0.0
-    if model["status"] != "fitted":
-        width = Z95 * math.sqrt(model["sigma2"]) * np.sqrt(np.arange(1, steps + 1))
-        fc = np.full(steps, last)
-        return pd.DataFrame({"step": np.arange(1, steps + 1), "forecast": fc,
-                             "lower_ci": fc - width, "upper_ci": fc + width})
-    phi, theta, w, e = model["phi"], model["theta"], list(model["w"]), list(model["e"])
-    p, q = len(phi), len(theta)
-    w_hat = []
-    for _ in range(steps):
-        ar = sum(phi[i] * w[-1 - i] for i in range(p) if len(w) - 1 - i >= 0)
-        ma = sum(theta[j] * e[-1 - j] for j in range(q) if len(e) - 1 - j >= 0)
-        nxt = ar + ma
-        w.append(nxt)
-        e.append(0.0)
-        w_hat.append(nxt)
-    fc = last + np.cumsum(w_hat)
-    psi = psi_weights(phi, theta, steps)
-    width = Z95 * np.sqrt(model["sigma2"] * np.cumsum(psi**2))
-    return pd.DataFrame({"step": np.arange(1, steps + 1), "forecast": fc,
-                         "lower_ci": fc - width, "upper_ci": fc + width})
-
-
-def model_row(model: dict, train_points: int) -> dict:
-    fitted = model["status"] == "fitted"
-    phi = list(model["phi"]) if fitted else [None, None]
-    theta = list(model["theta"]) if fitted else [None, None]
-    return {
-        "train_points": int(train_points),
-        "status": model["status"],
-        "ar1": phi[0], "ar2": phi[1] if len(phi) > 1 else None,
-        "ma1": theta[0], "ma2": theta[1] if len(theta) > 1 else None,
-        "sigma2": model["sigma2"] if fitted else None,
-    }
+def _path(fit: pd.Series, steps: int) -> list[dict]:
+    """Forecasts and intervals of one model; without parameters the last value repeats."""
+    phi, theta, variance = np.zeros(2), np.zeros(2), fit.change_variance
+    if fit.status == "fitted":
+        phi, theta, variance = np.array([fit.ar1, fit.ar2]), np.array([fit.ma1, fit.ma2]), fit.sigma2
+    changes, shocks = np.split(np.asarray(fit.recent, dtype=float), 2)
+    width = Z95 * np.sqrt(variance * np.cumsum(psi_weights(phi, theta, steps) ** 2))
+    value, path = float(fit.last_value), []
+    for step in range(steps):
+        change = float(phi @ changes + theta @ shocks)
+        changes, shocks = np.array([change, changes[0]]), np.array([0.0, shocks[0]])
+        value += change
+        path.append({"step": step + 1, "forecast": value,
+                     "lower_ci": value - width[step], "upper_ci": value + width[step]})
+    return path
+
+
+def forecast(fits: DataFrame, keys=(), steps: int = 18, minutes: int = 5) -> DataFrame:
+    """Point forecasts and 95% intervals for the `steps` after each series' training end."""
+
+    @F.pandas_udf("array<struct<step int, forecast double, lower_ci double, upper_ci double>>")
+    def paths(state: pd.DataFrame) -> pd.Series:
+        return pd.Series([_path(row, steps) for _, row in state.iterrows()], dtype=object)
+
+    state = F.struct("status", *PARAMETERS, "last_value", "recent", "change_variance")
+    return fits.select(*keys, "status", "last_bucket", F.explode(paths(state)).alias("ahead")).select(
+        *keys, "status", "ahead.step",
+        F.expr(f"timestampadd(MINUTE, {minutes} * ahead.step, last_bucket)").alias("time_bucket"),
+        "ahead.forecast", "ahead.lower_ci", "ahead.upper_ci",
+    )

@@ -7,8 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcube.operators.ordinals import dense_row_number
-
 
 def uniform_hash(key: str, seed: int, salt: int = 0):
     """A reproducible draw in [0, 1) per key, from a seeded 64-bit hash."""
@@ -39,37 +37,61 @@ def sample_exact(df: DataFrame, k: int, seed: int = 42, key: str = "record_id")
     return cut.orderBy("__u", key).limit(k).drop("__u")
 
 
+# Bins of a hash histogram, and the rows of a bin that are few enough to look at one by one.
+HASH_BITS = 53
+BIN_BITS = 13
+FEW_ROWS = 1_000
+
+
+def _last_of_share(df: DataFrame, label: str, key: str, quotas: dict) -> dict:
+    """The (hash, key) of each class's quota-th row in that order.
+
+    Histograms of __hash close in on it, so no rows are sorted or moved: two
+    passes settle a million million rows.  At most 2^BIN_BITS counts a class reach
+    the driver.
+    """
+    low, before, bits = dict.fromkeys(quotas, 0), dict.fromkeys(quotas, 0), HASH_BITS
+    while True:
+        in_range = F.lit(False)
+        for c in quotas:
+            in_range |= F.col(label).eqNullSafe(F.lit(c)) & (F.shiftright("__hash", bits) == F.lit(low[c] >> bits))
+        rest = df.filter(in_range)
+        if bits == 0 or max(r["n"] for r in rest.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()) <= FEW_ROWS:
+            break
+        bits = max(bits - BIN_BITS, 0)
+        bins = rest.groupBy(label, F.shiftright("__hash", bits).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        settled = set()
+        for r in sorted(bins.collect(), key=lambda r: r["bin"]):
+            c = r[label]
+            if c not in settled and before[c] + r["n"] < quotas[c]:
+                before[c] += r["n"]
+            elif c not in settled:
+                low[c] = r["bin"] << bits
+                settled.add(c)
+    last = {}
+    counts = rest.groupBy(label, "__hash", key).agg(F.count(F.lit(1)).alias("n")).collect()
+    for r in sorted(counts, key=lambda r: (r["__hash"], r[key])):
+        if before[r[label]] < quotas[r[label]]:
+            before[r[label]] += r["n"]
+            last[r[label]] = (r["__hash"], r[key])
+    return last
+
+
 def stratified_split(
-    df: DataFrame,
-    label: str,
-    test_fraction: float = 0.2,
-    seed: int = 42,
-    num_partitions: int | None = None,
-    key: str = "record_id",
+    df: DataFrame, label: str, test_fraction: float = 0.2, seed: int = 42, key: str = "record_id"
 ) -> DataFrame:
     """Adds split = 'test' for round(test_fraction * n_c) rows of each class, else 'train'.
 
-    Rows are numbered once in (class, seeded hash, key) order across range
-    partitions; each class's first rows go to test.  Class sizes (one row
-    per class) are the only values that reach the driver.
+    A class's test rows are the first by a seeded hash of their key, up to an
+    exact threshold, so the split is an expression on each row.  Rows that share a
+    key stay on one side.
     """
+    hashed = df.withColumn("__hash", (uniform_hash(key, seed, 1) * F.lit(float(1 << HASH_BITS))).cast("long"))
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, start = {}, 0
-    for c in sorted(sizes):
-        offsets[c] = (start, int(math.floor(test_fraction * sizes[c] + 0.5)))
-        start += sizes[c]
-    numbered = dense_row_number(
-        df.withColumn("__u", uniform_hash(key, seed, 1)), [label, "__u", key], "__ord", num_partitions
-    )
-    start_col = None
-    quota_col = None
-    for c, (s, q) in offsets.items():
-        cond = F.col(label) == F.lit(c)
-        start_col = F.when(cond, F.lit(s)) if start_col is None else start_col.when(cond, F.lit(s))
-        quota_col = F.when(cond, F.lit(q)) if quota_col is None else quota_col.when(cond, F.lit(q))
-    if start_col is None:
-        return numbered.withColumn("split", F.lit("train")).drop("__u", "__ord")
-    rank = F.col("__ord") - start_col
-    return numbered.withColumn(
-        "split", F.when(rank <= quota_col, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("__u", "__ord")
+    quotas = {c: q for c, n in sizes.items() if (q := math.floor(test_fraction * n + 0.5))}
+    in_test = F.lit(False)
+    if quotas:
+        for c, (last_hash, last_key) in _last_of_share(hashed, label, key, quotas).items():
+            first = (F.col("__hash") < last_hash) | ((F.col("__hash") == last_hash) & (F.col(key) <= F.lit(last_key)))
+            in_test |= F.col(label).eqNullSafe(F.lit(c)) & first
+    return hashed.withColumn("split", F.when(in_test, "test").otherwise("train")).drop("__hash")

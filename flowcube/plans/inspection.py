@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,25 +39,12 @@ def forecast_from_stored_fit(spark: SparkSession, base: str, steps: int = model_
     store = ModelStore.for_data(spark, base)
     if not store.has_table("forecast_model"):
         model_plans.fit_forecasts(spark, base)
-    # One row per 5 minutes of the capture, and one of parameters.
-    series = store.load_table("attack_series").orderBy("time_bucket").toPandas()
-    fit = store.load_table("forecast_model").toPandas()
-    schema = "time_bucket timestamp_ntz, actual long, step int, forecast double, lower_ci double, upper_ci double"
-    n_train = len(series) - model_plans.HOLDOUT_BUCKETS
-    out = series.rename(columns={"attack_count": "actual"}).set_index("time_bucket")
-    if n_train > 0:
-        model = FC.restore(fit.iloc[0].to_dict(), series["attack_count"].to_numpy()[:n_train])
-        ahead = FC.forecast(model, steps)
-        end = series["time_bucket"].iloc[n_train - 1]
-        ahead.index = [end + pd.Timedelta(minutes=config.BUCKET_MINUTES * int(s)) for s in ahead["step"]]
-        out = out.join(ahead, how="outer")
-    else:
-        out = out.assign(step=None, forecast=None, lower_ci=None, upper_ci=None)
-    rows = [
-        (at.to_pydatetime(), *(None if pd.isna(v) else kind(v) for v, kind in zip(row, (int, int, float, float, float), strict=True)))
-        for at, *row in out.itertuples()
-    ]
-    return spark.createDataFrame(rows, schema).orderBy("time_bucket")
+    series = store.load_table("attack_series").withColumnRenamed("attack_count", "actual")
+    # A series without a training part has no model to forecast from.
+    fits = store.load_table("forecast_model").filter("train_points > 0")
+    return series.join(FC.forecast(fits, steps=steps), "time_bucket", "full").select(
+        "time_bucket", "actual", "step", "forecast", "lower_ci", "upper_ci"
+    ).orderBy("time_bucket")
 
 
 def match_attack_signatures(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -27,7 +26,7 @@ from flowcube.operators.quantiles import quantile_map
 from flowcube.operators.sampling import stratified_split
 from flowcube.plans import evaluation as eval_plans
 from flowcube.plans import features as feat_plans
-from flowcube.plans.flows import clean_partitions, flows_with_attributes
+from flowcube.plans.flows import flows_with_attributes
 from flowcube.sources.models import ModelStore
 from flowcube.sources.store import written
 
@@ -119,15 +118,9 @@ def with_attack_proba(scored: DataFrame) -> DataFrame:
     )
 
 
-def _training_rows(spark, base):
-    imputed = feat_plans.imputed_flows(spark, base)
-    split = stratified_split(
-        imputed.select("record_id", "is_attack"), "is_attack", 0.2, config.SEED,
-        clean_partitions(spark, base),
-    )
-    return imputed.select("record_id", *config.FEATURES, "is_attack").join(
-        split.select("record_id", "split"), "record_id"
-    ).withColumn("label_d", F.col("is_attack").cast("double"))
+def _training_rows(imputed: DataFrame) -> DataFrame:
+    rows = imputed.select("record_id", *config.FEATURES, "is_attack")
+    return stratified_split(rows, "is_attack", 0.2, config.SEED).withColumn("label_d", F.col("is_attack").cast("double"))
 
 
 # Training rows per partition for the forest: each tree level is one pass over
@@ -143,7 +136,7 @@ def training_input(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def _fit_classifier(spark, base, store: ModelStore):
-    rows = training_input(spark, _training_rows(spark, base))
+    rows = training_input(spark, _training_rows(feat_plans.imputed_flows(spark, base)))
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     model = _classifier_pipeline().fit(train)
@@ -200,51 +193,7 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 # --- attack forecasts -------------------------------------------------------
 
-FIT_SCHEMA = "train_points bigint, status string, ar1 double, ar2 double, ma1 double, ma2 double, sigma2 double"
-FORECAST_FIELDS = (
-    "step int, time_bucket timestamp_ntz, forecast double, lower_ci double, upper_ci double, "
-    "actual bigint, is_holdout boolean"
-)
-
-
-def _split_series(pdf: pd.DataFrame):
-    pdf = pdf.sort_values("time_bucket")
-    n_train = max(len(pdf) - HOLDOUT_BUCKETS, 0)
-    return pdf, n_train
-
-
-def _fit_group(keys):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, n_train = _split_series(pdf)
-        model = FC.fit_arima(pdf["attack_count"].to_numpy()[:n_train])
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(FC.model_row(model, len(pdf) - HOLDOUT_BUCKETS))
-        return pd.DataFrame([row])
-
-    return fit
-
-
-def _forecast_group(keys, steps, minutes=config.BUCKET_MINUTES):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, n_train = _split_series(pdf)
-        y = pdf["attack_count"].to_numpy()
-        train = y[:n_train] if n_train else y[:1]
-        model = FC.fit_arima(train)
-        out = FC.forecast(model, steps)
-        buckets = pd.to_datetime(pdf["time_bucket"]).reset_index(drop=True)
-        end = buckets.iloc[n_train - 1] if n_train else buckets.iloc[0] - pd.Timedelta(minutes=minutes)
-        out["time_bucket"] = [end + pd.Timedelta(minutes=minutes * int(s)) for s in out["step"]]
-        actual = dict(zip(buckets, y))
-        out["actual"] = [actual.get(b) for b in out["time_bucket"]]
-        out["actual"] = out["actual"].astype("Int64")
-        out["is_holdout"] = out["actual"].notna()
-        out["status"] = model["status"]
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        out["step"] = out["step"].astype("int32")
-        return out
-
-    return run
+FIT_COLUMNS = ["train_points", "status", *FC.PARAMETERS]
 
 
 def _series(spark, base, keys=()):
@@ -254,27 +203,32 @@ def _series(spark, base, keys=()):
 def fit_forecasts(spark: SparkSession, base: str) -> DataFrame:
     store = ModelStore.for_data(spark, base)
     _store_forecast(store, _series(spark, base))
-    return store.load_table("forecast_model")
+    return store.load_table("forecast_model").select(*FIT_COLUMNS)
 
 
 def _store_forecast(store: ModelStore, series: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fit the series and store it with the fit; returns both."""
-    keyed = series.withColumn("__all", F.lit(1))
-    fits = keyed.groupBy("__all").applyInPandas(_fit_group(["__all"]), "__all int, " + FIT_SCHEMA).drop("__all")
     store.save_table("attack_series", series)
+    # One row, kept as it is: sums added up in another order may differ in their last digits.
+    fits = FC.fit(store.load_table("attack_series"), holdout=HOLDOUT_BUCKETS)
+    fits = fits.sparkSession.createDataFrame(fits.collect(), fits.schema)
     store.save_table("forecast_model", fits)
     return series, fits
 
 
-def forecasts_per_series(series: DataFrame, keys, steps=FORECAST_STEPS) -> DataFrame:
-    key_fields = ", ".join(f"{k} {t}" for k, t in series.select(*keys).dtypes)
-    schema = f"{key_fields}, status string, {FORECAST_FIELDS}"
-    return series.groupBy(*keys).applyInPandas(_forecast_group(keys, steps), schema)
+def forecasts_per_series(series: DataFrame, keys=(), steps=FORECAST_STEPS) -> DataFrame:
+    """Forecasts of every series beside the held-out counts."""
+    ahead = FC.forecast(FC.fit(series, keys, HOLDOUT_BUCKETS), keys, steps)
+    actual = series.select(*keys, "time_bucket", F.col("attack_count").alias("actual"))
+    return ahead.join(actual, [*keys, "time_bucket"], "left").select(
+        *keys, "status", "step", "time_bucket", "forecast", "lower_ci", "upper_ci", "actual",
+        F.col("actual").isNotNull().alias("is_holdout"),
+    )
 
 
 def forecast_attacks(spark: SparkSession, base: str, steps: int = FORECAST_STEPS) -> DataFrame:
-    series = _series(spark, base).withColumn("__all", F.lit(1))
-    return forecasts_per_series(series, ["__all"], steps).drop("__all", "status").orderBy("step")
+    series = written(_series(spark, base), "attack-series")
+    return forecasts_per_series(series, steps=steps).drop("status").orderBy("step")
 
 
 def forecast_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -289,11 +243,8 @@ def forecast_errors(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_attacks_by_service(spark: SparkSession, base: str, steps: int = FORECAST_STEPS) -> DataFrame:
     """One ARIMA model per service type's attack series, fitted in parallel."""
-    series = _series(spark, base, ["service_type"])
-    return forecasts_per_series(series, ["service_type"], steps).select(
-        "service_type", "status", "step", "time_bucket", "forecast", "lower_ci", "upper_ci",
-        "actual", "is_holdout",
-    ).orderBy("service_type", "step")
+    series = written(_series(spark, base, ["service_type"]), "attack-series")
+    return forecasts_per_series(series, ["service_type"], steps).orderBy("service_type", "step")
 
 
 # --- summaries and whole-suite training -------------------------------------
@@ -335,14 +286,7 @@ def train_all_models(spark: SparkSession, base: str, force: bool = False) -> Dat
     else:
         done.append(("isolation_forest", "kept"))
     if force or not store.has_ml("attack_classifier"):
-        split = stratified_split(
-            imputed.select("record_id", "is_attack"), "is_attack", 0.2, config.SEED,
-            clean_partitions(spark, base),
-        )
-        rows = imputed.select("record_id", *config.FEATURES, "is_attack").join(
-            split.select("record_id", "split"), "record_id"
-        ).withColumn("label_d", F.col("is_attack").cast("double"))
-        rows = training_input(spark, rows)
+        rows = training_input(spark, _training_rows(imputed))
         model = _classifier_pipeline().fit(rows.filter(F.col("split") == "train"))
         store.save_ml("attack_classifier", model)
         store.save_table("classifier_test_split", rows.filter(F.col("split") == "test").select("record_id", "is_attack"))

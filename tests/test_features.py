@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from flowcube.operators import features as FT
 from flowcube.operators.quantiles import approx_quantiles, quantile_map
+from flowcube.operators import sampling
 from flowcube.operators.sampling import sample_exact, stratified_split
 
 
@@ -49,6 +50,24 @@ def test_sample_exact_size_and_reruns(spark):
     assert sample_exact(df, 10000, 42).count() == 5000
 
 
+def test_split_takes_the_first_rows_of_each_class_by_hash(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "FEW_ROWS", 3)
+    monkeypatch.setattr(sampling, "BIN_BITS", 5)
+    rows = spark.range(7000).select(
+        F.col("id").alias("record_id"),
+        F.when(F.col("id") < 2, "rare").when(F.col("id") % 7 == 0, "some").when(F.col("id") % 3 > 0, "most").alias("c"),
+    )
+    split = stratified_split(rows, "c", 0.2, 42)
+    found = split.withColumn("u", sampling.uniform_hash("record_id", 42, 1)).toPandas()
+    for _, group in found.groupby("c", dropna=False):
+        n_test = int(0.2 * len(group) + 0.5)
+        expected = set(group.sort_values("u").record_id[:n_test])
+        assert set(group[group.split == "test"].record_id) == expected
+    assert stratified_split(rows.limit(0), "c").count() == 0
+    same_key = spark.createDataFrame([(1, "a")] * 10 + [(None, "a")] * 2, "record_id long, c string")
+    assert stratified_split(same_key, "c", 0.2).filter("record_id = 1").select("split").distinct().count() == 1
+
+
 def test_stratified_split_keeps_class_shares(spark):
     df = spark.range(1, 1001).select(F.col("id").alias("record_id"), (F.col("id") % 3 == 0).cast("int").alias("c"))
     out = stratified_split(df, "c", 0.2, 42)

@@ -1,5 +1,8 @@
+import datetime as dt
+
 import numpy as np
 import pandas as pd
+import pytest
 
 from flowcube.operators import forecast as FC
 from flowcube.operators import isoforest as ISO
@@ -29,29 +32,66 @@ def test_isolation_forest_scores_planted_outliers_lower(spark):
     assert 0.13 < flagged < 0.17
 
 
-def test_arima_fit_is_stationary_invertible_and_recovers_ar():
+START = dt.datetime(2026, 3, 13, 13)
+
+
+def _series(spark, values_by_key):
+    rows = [
+        (key, START + dt.timedelta(minutes=5 * i), float(value))
+        for key, values in values_by_key.items() for i, value in enumerate(values)
+    ]
+    return spark.createDataFrame(rows, "k string, time_bucket timestamp_ntz, attack_count double")
+
+
+def test_arima_fit_is_stationary_invertible_and_recovers_its_parameters(spark):
     rng = np.random.default_rng(5)
-    e = rng.normal(size=400)
-    w = np.zeros(400)
-    for t in range(2, 400):
-        w[t] = 0.5 * w[t - 1] - 0.3 * w[t - 2] + e[t]
-    y = np.cumsum(w) + 100
-    m = FC.fit_arima(y, 2, 2)
-    assert m["status"] == "fitted"
-    phi, theta = m["phi"], m["theta"]
-    assert np.all(np.abs(np.roots([1, -phi[0], -phi[1]][::-1])) > 1)
-    assert np.all(np.abs(np.roots([1, theta[0], theta[1]][::-1])) > 1)
-    fc = FC.forecast(m, 18)
-    width = fc.upper_ci - fc.lower_ci
-    assert (np.diff(width) >= -1e-9).all()
-    assert ((fc.lower_ci <= fc.forecast) & (fc.forecast <= fc.upper_ci)).all()
-
-
-def test_arima_falls_back_on_short_or_flat_series():
-    assert FC.fit_arima(np.array([1, 2, 3.0]))["status"] == "fallback"
-    m = FC.fit_arima(np.full(30, 4.0))
-    assert m["status"] == "fallback"
-    assert (FC.forecast(m, 5).forecast == 4.0).all()
+    e = rng.normal(size=3000)
+    ar, mixed = np.zeros(3000), np.zeros(3000)
+    for t in range(2, 3000):
+        ar[t] = 0.5 * ar[t - 1] - 0.3 * ar[t - 2] + e[t]
+        mixed[t] = 0.6 * mixed[t - 1] - 0.5 * mixed[t - 2] + e[t] + 0.4 * e[t - 1] + 0.3 * e[t - 2]
+    noise = rng.normal(size=400)  # its changes have a root on the unit circle
+    fits = FC.fit(
+        _series(spark, {"ar": np.cumsum(ar[:400]), "mixed": np.cumsum(mixed), "noise": noise}), ["k"], holdout=0
+    )
+    found = fits.toPandas().set_index("k")
+    assert (found.status == "fitted").all()
+    for m in found.itertuples():
+        assert np.all(np.abs(np.roots([1, -m.ar1, -m.ar2])) < 1)
+        assert np.all(np.abs(np.roots([1, m.ma1, m.ma2])) < 1)
+    assert found.loc["mixed", FC.PARAMETERS].tolist() == pytest.approx([0.6, -0.5, 0.4, 0.3, 1.0], abs=0.1)
+    assert found.loc["ar", "sigma2"] == pytest.approx(1.0, abs=0.15)
+    for _, fc in FC.forecast(fits, ["k"], 18).orderBy("k", "step").toPandas().groupby("k"):
+        assert (np.diff(fc.upper_ci - fc.lower_ci) >= -1e-9).all()
+        assert ((fc.lower_ci <= fc.forecast) & (fc.forecast <= fc.upper_ci)).all()
+
+
+def test_regression_sums_equal_those_of_a_plain_loop(spark):
+    y = np.random.default_rng(3).poisson(20, 90).astype(float)
+    w = np.concatenate([[0.0], np.diff(y)])
+    lagged = np.column_stack([np.concatenate([np.zeros(k), w[: len(w) - k]]) for k in range(FC.SHOCK_LAGS + 1)])
+    sums = lagged.T @ w
+    gaps = np.abs(np.subtract.outer(np.arange(FC.SHOCK_LAGS), np.arange(FC.SHOCK_LAGS)))
+    shocks = w - lagged[:, 1:] @ np.linalg.solve(sums[gaps], sums[1:])
+    x = np.column_stack([np.concatenate([np.zeros(k), v[: len(v) - k]]) for v in (w, shocks) for k in (1, 2)])
+    beta = np.linalg.lstsq(x, w, rcond=None)[0]
+    assert np.all(np.abs(np.roots([1, -beta[0], -beta[1]])) < FC.LARGEST_ROOT)
+    assert np.all(np.abs(np.roots([1, beta[2], beta[3]])) < FC.LARGEST_ROOT)
+    fit = FC.fit(_series(spark, {"a": y}), ["k"], holdout=0).first()
+    assert [fit[p] for p in FC.PARAMETERS[:4]] == pytest.approx(beta.tolist())
+    assert list(fit.recent) == pytest.approx([w[-1], w[-2], shocks[-1], shocks[-2]])
+
+
+def test_arima_falls_back_on_short_or_flat_series(spark):
+    series = _series(spark, {"short": [1, 2, 3], "flat": [4] * 30, "one": [7]})
+    fits = FC.fit(series, ["k"], holdout=0)
+    assert {r.status for r in fits.collect()} == {"fallback"}
+    ahead = {(r.k, r.forecast) for r in FC.forecast(fits, ["k"], 5).collect()}
+    assert ahead == {("short", 3.0), ("flat", 4.0), ("one", 7.0)}
+    held_out = FC.fit(series.filter("k = 'short'"), ["k"], holdout=12).first()
+    assert (held_out.train_points, held_out.last_value) == (-9, 1.0)
+    assert held_out.last_bucket == START - dt.timedelta(minutes=5)
+    assert FC.forecast(FC.fit(series.limit(0))).count() == 0
 
 
 def test_forecast_horizon_on_48_buckets(spark):
