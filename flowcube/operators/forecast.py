@@ -11,6 +11,8 @@ Intervals are +/-1.96 sigma sqrt(sum psi_j^2) (Box and Jenkins).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -88,6 +90,10 @@ def _recent_changes(train: DataFrame, lags: int) -> DataFrame:
     )
 
 
+def _sums(terms: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+
+
 def _shock(age: int) -> Column:
     window = F.slice("changes", age + 1, SHOCK_LAGS + 1)
     return F.aggregate(F.zip_with(window, "filter", lambda c, w: c * w), F.lit(0.0), lambda total, v: total + v)
@@ -116,7 +122,7 @@ def fit(series: DataFrame, keys=(), holdout: int = 12, minutes: int = 5) -> Data
     changes = written(_recent_changes(train, SHOCK_LAGS + 2), "changes")
     newest = F.col("changes")[0]
     filters = changes.groupBy("series").agg(
-        F.array(*[F.sum(newest * F.col("changes")[k]) for k in range(SHOCK_LAGS + 1)]).alias("products"),
+        _sums(f"changes[0] * changes[{k}]" for k in range(SHOCK_LAGS + 1)).alias("products"),
         F.count(F.lit(1)).alias("points"),
         F.coalesce(F.var_pop(F.when(F.col("position") > 0, newest)), F.lit(0.0)).alias("change_variance"),
     ).select("series", "points", "change_variance", (F.col("products")[0] > 0).alias("changing"),
@@ -126,7 +132,7 @@ def fit(series: DataFrame, keys=(), holdout: int = 12, minutes: int = 5) -> Data
         F.array(newest, F.col("changes")[1], F.col("changes")[2], _shock(1), _shock(2)).alias("x"),
     )
     solved = terms.groupBy("series", "start", "train_points", "points", "change_variance", "changing").agg(
-        F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(5) for j in range(5)]).alias("products"),
+        _sums(f"x[{i}] * x[{j}]" for i in range(5) for j in range(5)).alias("products"),
         F.max_by(F.array(F.col("x")[0], F.col("x")[1], "shock", F.col("x")[3]), "position").alias("recent"),
         F.max_by("value", "position").alias("last_value"),
     ).withColumn("solution", _solve("products", "points"))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -267,12 +266,12 @@ def model_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_all_models(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
-    """Fit the four models over one persisted load of the training view and store them.
+    """Fit the four models over the stored training view and store them.
 
     Skipped for models already stored, unless forced.
     """
     store = ModelStore.for_data(spark, base)
-    view = flows_with_attributes(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    view = flows_with_attributes(spark, base)
     done = []
     now = _dt.datetime.now()
     medians = feat_plans.feature_medians(spark, base, view)
@@ -305,7 +304,6 @@ def train_all_models(spark: SparkSession, base: str, force: bool = False) -> Dat
         done.append(("attack_rules", "trained"))
     else:
         done.append(("attack_rules", "kept"))
-    view.unpersist()
     return spark.createDataFrame(
         [(m, s, now) for m, s in done], "model string, status string, checked_at timestamp_ntz"
     )

@@ -117,3 +117,29 @@ def test_attack_classifier_quality_and_scores(spark, sf001):
     imp = models.feature_importance(spark, sf001).toPandas()
     assert len(imp) == 13 and abs(imp.importance.sum() - 1.0) < 1e-9
     assert list(imp["rank"]) == list(range(1, 14))
+
+
+def test_all_models_are_trained_once_from_an_empty_store(spark, sf001, tmp_path, monkeypatch):
+    from flowcube.plans import models
+
+    store = models.ModelStore(spark, str(tmp_path / "models"))
+    monkeypatch.setattr(models.ModelStore, "for_data", lambda *_: store)
+    first = models.train_all_models(spark, sf001).collect()
+    assert [r.model for r in first] == ["isolation_forest", "attack_classifier", "attack_forecast", "attack_rules"]
+    assert {r.status for r in first} == {"trained"}
+    assert store.has_ml("attack_classifier")
+    assert all(store.load_table(t).count() for t in ("isolation_forest", "forecast_model", "attack_rules"))
+    assert {r.status for r in models.train_all_models(spark, sf001).collect()} == {"kept"}
+
+
+def test_summary_shows_each_models_own_figure(spark, sf001):
+    from flowcube.plans import evaluation, features, models
+
+    expected = {
+        "Isolation Forest": evaluation.anomaly_detection_accuracy(spark, sf001).first()["accuracy"],
+        "Random Forest": evaluation.roc_auc(spark, sf001).first()["auc"],
+        "ARIMA": models.forecast_errors(spark, sf001).first()["rmse"],
+        "Apriori": features.attack_signatures(spark, sf001).count(),
+    }
+    shown = {r.model: r.metric_value for r in models.model_summary(spark, sf001).collect()}
+    assert shown == pytest.approx(expected)
