@@ -12,7 +12,7 @@ from flowcube.operators.joins import shared_if_small
 from flowcube.operators.ordinals import running_sums
 from flowcube.plans.flows import clean_flows, clean_partitions, flows_with_attributes, replayed_flows
 from flowcube.plans.inspection import inspect_flows
-from flowcube.plans.monitor import stream_alerts
+from flowcube.plans.monitor import replay_alerts
 from flowcube.sources import flows as src
 
 
@@ -31,7 +31,7 @@ def _most_frequent(flows: DataFrame, address: str, name: str) -> DataFrame:
 
 def incident_report(spark: SparkSession, base: str) -> DataFrame:
     """Unbroken runs of replay windows with alerts: when, which alerts, and the busiest attacker and victim."""
-    fired = stream_alerts(spark, base).groupBy("batch_no")
+    fired = replay_alerts(spark, base).groupBy("batch_no")
     fired = fired.agg(F.count("*").alias("alerts"), F.collect_set("alert_type").alias("alert_types"))
     before = fired.select((F.col("batch_no") + 1).alias("batch_no"), F.lit(0).alias("opens"))
     runs = fired.join(before, "batch_no", "left").withColumn("opens", F.coalesce("opens", F.lit(1)))

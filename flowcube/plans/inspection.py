@@ -73,7 +73,7 @@ def match_attack_signatures(spark: SparkSession, base: str) -> DataFrame:
 def inspect_flows(spark: SparkSession, base: str) -> DataFrame:
     """Each flow with its class, both detectors' stored verdicts and the alerts of its replay window."""
     numbered = W.tumbling(replayed_flows(spark, base))
-    alerts = monitor.stream_alerts(spark, base).groupBy("batch_no").agg(
+    alerts = monitor.replay_alerts(spark, base).groupBy("batch_no").agg(
         F.sort_array(F.collect_list(F.struct("rule_no", "alert_type"))).alias("alerts")
     )
     scores = src.read_flow_scores(spark, base)

@@ -58,8 +58,8 @@ def alert_ratio_spike(spark, base):
     return _rule(spark, base, 3)
 
 
-def stream_alerts(spark, base):
-    """The alert log of the present flows, from the stream_alerts table; written if there is none."""
+def replay_alerts(spark, base):
+    """The alert log of the present flows, found in one batch and stored for jobs that build on it."""
     store = TableStore(spark, workspace(spark, f"alerts-{flows_key(spark, base)}"))
     if not store.is_complete():
         log = W.alert_log(W.fired_alerts(_aggregates(spark, base)))
@@ -68,7 +68,7 @@ def stream_alerts(spark, base):
 
 
 def recent_alerts(spark, base, n=5):
-    return W.recent(stream_alerts(spark, base), n)
+    return W.recent(replay_alerts(spark, base), n)
 
 
 def model_driven_alerts(spark, base, run_id=9002):

@@ -15,10 +15,10 @@ from flowcube.operators import features as FT
 from flowcube.operators import windows as W
 from flowcube.plans import features as feat_plans
 from flowcube.plans import models as model_plans
-from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, clean_partitions, flows_key, replayed_flows
+from flowcube.plans.flows import FLOW_ATTRIBUTES_SQL, data_partitions, flows_key
 from flowcube.plans.monitor import WINDOW_STATS_SQL
 from flowcube.sources.models import ModelStore
-from flowcube.sources.flows import table_path
+from flowcube.sources.flows import read_flow_records, table_path
 from flowcube.sources.store import TableStore, path_key, stored_bytes, workspace
 from flowcube.streaming import cubes, event_time, replay
 from flowcube.streaming.sources import flow_stream, run_available, state_partitions
@@ -67,8 +67,9 @@ def _replay_root(spark: SparkSession, base: str) -> str:
 
 
 def _replayed(spark: SparkSession, base: str) -> TableStore:
-    view = replayed_flows(spark, base)
-    return replay.replay(spark, view, _replay_root(spark, base), clean_partitions(spark, base))
+    path = table_path(base, "flow_records")
+    parts = data_partitions(spark, stored_bytes(spark, path))
+    return replay.replay(spark, flow_stream(spark, path), _replay_root(spark, base), parts)
 
 
 def replay_flow_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -77,6 +78,12 @@ def replay_flow_stream(spark: SparkSession, base: str) -> DataFrame:
     return W.batch_stats(replay.read_windows(store)).orderBy("batch_no")
 
 
+def stream_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The alert log of the replay: alerts are stored as windows close and numbered at its end."""
+    _replayed(spark, base)
+    return replay.alert_store(spark, _replay_root(spark, base)).read("stream_alerts").orderBy("seq")
+
+
 def olap_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The replay's hour cube and service cube as of one moment, each numbered in display order.
 
@@ -108,13 +115,15 @@ def olap_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_time_window_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of each closed event-time window, and how many flows came too late for it."""
     root = _root(spark, base, "event-time")
     store = TableStore(spark, f"{root}/tables")
     parts = state_partitions(stored_bytes(spark, table_path(base, "flow_records")))
     event_time.run_window_counts(
         flow_stream(spark, table_path(base, "flow_records")), store, f"{root}/_checkpoints/windows", partitions=parts
     )
-    return store.read("window_stats", event_time.WINDOW_STATS_SCHEMA).orderBy("window_start")
+    windows = store.read("window_stats", event_time.WINDOW_STATS_SCHEMA)
+    return event_time.with_late_flows(windows, read_flow_records(spark, base)).orderBy("window_start")
 
 
 def score_stream_with_model(spark: SparkSession, base: str) -> DataFrame:

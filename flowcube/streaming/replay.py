@@ -1,9 +1,10 @@
 """Replay of clean flows as a stream of fixed-size windows.
 
-The producer (a batch job) fixes the replay order: stream_seq numbers the
-clean flows gap-free in (time_bucket, flow_id) order and each row carries
-the size its window will have, so the short last window is known too.  The
-rows land as shuffled files.  The consumer keys state by window number with
+Raw flow records are read as a stream and their complete rows appended to a
+table, one load per micro-batch.  Once all have arrived, stream_seq numbers them
+gap-free in (time_bucket, record_id) order, without redelivered copies, and
+each row carries the size its window will have, so the short last window is
+known too.  The numbered rows land as shuffled files.  The consumer keys state by window number with
 applyInPandasWithState: each window's state holds its running counts and
 at most one packet rate per flow (bounded by the window size), and the
 window is emitted and its state dropped as soon as all its rows have
@@ -25,6 +26,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowcube import config
 from flowcube.operators import windows as W
+from flowcube.operators.cleaning import complete_rows
+from flowcube.operators.dimensions import with_flow_attributes
+from flowcube.operators.ordinals import dense_row_number
+from flowcube.sources.flows import USED_FLOW_COLUMNS, USED_FLOW_SCHEMA
 from flowcube.sources.store import TableStore, stored_bytes
 from flowcube.streaming.cubes import run_cubes
 from flowcube.streaming.sources import flow_stream, run_available, state_partitions
@@ -67,7 +72,7 @@ ALERT_SCHEMA = T.StructType(
     ]
 )
 LANDING_COLUMNS = [
-    "stream_seq", "flow_id", "time_bucket", "hour", "service_type", "is_attack", "label",
+    "stream_seq", "time_bucket", "hour", "service_type", "is_attack", "label",
     "dst_port", "event_ts", "bytes_per_sec", "packets_per_sec", "pkt_len_mean", "pkt_size_avg",
     "syn_count", "ack_count", "window_size", "record_id",
 ]
@@ -131,6 +136,25 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     )
 
 
+def land_flows(raw: DataFrame, arrived: TableStore, checkpoint: str) -> None:
+    """Append the complete rows of a raw flow stream to the arrived_flows table.
+
+    Each micro-batch is one load under its own number, so a batch that runs
+    again after a stop adds nothing twice.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        arrived.write_load({"arrived_flows": batch}, kind="stream", load_id=batch_id + 1)
+
+    run_available(complete_rows(raw.select(*USED_FLOW_COLUMNS)).writeStream.foreachBatch(publish), checkpoint)
+
+
+def arrived_in_order(arrived: TableStore, partitions: int) -> DataFrame:
+    """Arrived flows with their attributes and stream_seq; one shuffle removes copies and numbers the rest."""
+    flows = with_flow_attributes(arrived.read("arrived_flows", USED_FLOW_SCHEMA))
+    return dense_row_number(flows, ["time_bucket", "record_id"], "stream_seq", partitions, distinct=True)
+
+
 def replay_input(view: DataFrame, size: int = config.BATCH_SIZE, total: int | None = None) -> DataFrame:
     """Replay rows with each row's window size.
 
@@ -179,12 +203,12 @@ def run_replay(
 
 def replay(
     spark: SparkSession,
-    view: DataFrame,
+    raw: DataFrame,
     root: str,
     files: int,
     max_files_per_trigger: int | None = None,
 ) -> TableStore:
-    """Stage (once) and replay a view; keeps cubes and alerts beside the window stats.
+    """Take in a raw flow stream, stage it (once) in order and replay it; keeps cubes and alerts beside the window stats.
 
     The staged rows become visible as one load, so a crash while staging
     leaves nothing that a later run would replay twice.
@@ -192,6 +216,9 @@ def replay(
     staged = TableStore(spark, f"{root}/staged")
     store = TableStore(spark, f"{root}/tables")
     if not staged.is_complete():
+        arrived = TableStore(spark, f"{root}/arrived")
+        land_flows(raw, arrived, f"{root}/_checkpoints/arrived")
+        view = arrived_in_order(arrived, files)
         staged.write_load({"replay_input": replay_input(view).repartition(files)}, kind="build", load_id=1)
     landing = staged.load_path("replay_input", *staged.visible()[-1])
     parts = state_partitions(stored_bytes(spark, landing))
@@ -200,7 +227,7 @@ def replay(
     landed = flow_stream(spark, landing, file_glob="*.parquet", schema=landing_schema(spark, landing))
     run_cubes(landed, cube_store(spark, root), f"{root}/_checkpoints/cubes", partitions=parts)
     # Windows close in any order, so alerts are numbered once all have closed.
-    log = TableStore(spark, f"{root}/alerts")
+    log = alert_store(spark, root)
     if not log.is_complete():
         log.write_load({"stream_alerts": W.alert_log(read_alerts(store))}, kind="build", load_id=1)
     return store
@@ -211,6 +238,11 @@ def cube_store(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, f"{root}/cubes")
 
 
+def alert_store(spark: SparkSession, root: str) -> TableStore:
+    """The numbered alert log that a replay leaves."""
+    return TableStore(spark, f"{root}/alerts")
+
+
 def read_windows(store: TableStore) -> DataFrame:
     return store.read("replay_windows", WINDOW_SCHEMA)
 

@@ -60,7 +60,7 @@ def test_origins_of_a_long_chain(spark):
 
 
 def test_incidents(spark, folder):
-    alerts = monitor.stream_alerts(spark, folder).collect()
+    alerts = monitor.replay_alerts(spark, folder).collect()
     flows = inspect_flows(spark, folder).where("is_attack = 1").join(incidents._addresses(spark, folder), "record_id").collect()
     fired = sorted({a.batch_no for a in alerts})
     runs = [[b] for b in fired if b - 1 not in fired]

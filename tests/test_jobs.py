@@ -102,6 +102,17 @@ def test_event_time_windows_close_behind_the_watermark(spark):
     assert got[0] == (5, 1)
     assert sum(f for f, _ in got.values()) == 60
 
+    # Too late for a closed window, and for one that no flow came to in time.
+    late = [flow(300, minute=4), flow(300, minute=4), flow(301, minute=100), flow(302, minute=900)]
+    frame(spark, late).coalesce(1).write.mode("append").parquet(os.path.join(folder, "part"))
+    event_time.run_window_counts(raw, store, workspace(spark, "test-event-time-ck"))
+    feed = spark.read.parquet(os.path.join(folder, "part"))
+    windows = event_time.with_late_flows(store.read("window_stats"), feed).collect()
+    assert sum(r.flows for r in windows) == 61
+    assert sorted((r.window_start.hour, r.window_start.minute, r.flows, r.late_flows) for r in windows if r.late_flows) == [
+        (13, 0, 5, 1), (14, 40, 0, 1)]
+    assert event_time.with_late_flows(store.read("window_stats").limit(0), feed).count() == 0
+
 
 def test_anomaly_and_forecast_laws_on_the_tables(spark, sf001):
     from flowcube.plans import features, models

@@ -12,6 +12,7 @@ from flowcube.plans import features as ft
 from flowcube.plans import flows as fl
 from flowcube.plans import monitor as mon
 from flowcube.plans import olap
+from flowcube.plans import streams as st
 from flowcube.plans import warehouse as wh
 
 CASES = {
@@ -29,7 +30,9 @@ CASES = {
     "dim_traffic": (wh.build_dim_traffic, wh.DIM_TRAFFIC_SQL),
     "append": (wh.append_flows_to_warehouse, wh.APPENDED_FACT_SQL),
     "batch_stats": (mon.batch_stats, mon.WINDOW_STATS_SQL),
-    "stream_alerts": (mon.stream_alerts, mon.ALERT_LOG_SQL),
+    "replay_alerts": (mon.replay_alerts, mon.ALERT_LOG_SQL),
+    "stream_alerts": (st.stream_alerts, mon.ALERT_LOG_SQL),
+    "replayed_windows": (st.replay_flow_stream, st.REPLAYED_WINDOW_STATS_SQL),
     "model_alerts": (mon.model_driven_alerts, mon.MODEL_DRIVEN_ALERTS_SQL),
     "alert_latest": (mon.alert_log_latest, mon.LATEST_PERSISTED_ALERTS_SQL),
     "report": (ev.classification_report, ev.CLASSIFICATION_REPORT_SQL),

@@ -1,4 +1,5 @@
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowcube.operators import windows as W
@@ -6,6 +7,8 @@ from flowcube.operators.dimensions import with_flow_attributes
 from flowcube.plans.flows import clean_flows
 from flowcube.sources.store import TableStore, workspace
 from flowcube.streaming import replay
+from flowcube.streaming.sources import flow_stream
+from tests.helpers import flow, frame
 
 
 def test_loads_are_idempotent_and_marked_last(spark):
@@ -42,6 +45,33 @@ def test_replay_stream_equals_batch_after_restart(spark, sf001):
     assert got == expected
 
 
+def test_streamed_ingest_loses_and_repeats_nothing_after_a_stop(spark, monkeypatch):
+    rows = [flow(i, minute=i % 50) for i in range(40)]
+    rows += [flow(7, minute=7), flow(41, event_ts=None), flow(42, label=None), flow(43, pkt_len_mean=float("nan"))]
+    root = workspace(spark, "test-arrivals")
+    for part in range(4):
+        frame(spark, rows[part::4]).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+    feed = flow_stream(spark, f"{root}/feed", file_glob="*.parquet", max_files_per_trigger=1)
+    arrived = TableStore(spark, f"{root}/arrived")
+    write_load, calls = arrived.write_load, []
+
+    def stop_after_writing(*args, **kw):
+        write_load(*args, **kw)
+        calls.append(kw["load_id"])
+        if len(calls) == 2:
+            raise RuntimeError("stopped before the stream noted its progress")
+
+    monkeypatch.setattr(arrived, "write_load", stop_after_writing)
+    with pytest.raises(Exception, match="stopped before"):
+        replay.land_flows(feed, arrived, f"{root}/ck")
+    replay.land_flows(feed, arrived, f"{root}/ck")
+    assert calls == [1, 2, 2, 3, 4]
+    assert arrived.read("arrived_flows").count() == 41
+    ordered = replay.arrived_in_order(arrived, 3).orderBy("stream_seq").collect()
+    assert [r.stream_seq for r in ordered] == list(range(1, 41))
+    assert [r.record_id for r in ordered] == sorted(range(40), key=lambda i: (i // 5, i))
+
+
 def test_live_cubes_equal_batch_and_survive_a_rerun(spark, sf001):
     from flowcube.operators import olap
     from flowcube.plans import streams
