@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcube import config
+from flowcube.functions import columns as C
 from flowcube.operators import evaluation as E
 from flowcube.operators import forecast as FC
 from flowcube.operators import mining
@@ -106,18 +107,17 @@ def attack_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_and_train_all(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
-    """Store the warehouse and every model of the present flows; report what each holds."""
+    """Store the warehouse of the present flows, train every model on its facts, and report what each holds."""
     store = warehouse.build_warehouse(spark, base, force)
     tables = {name: store.read(name) for name in warehouse.TABLES}
-    model_plans.train_all_models(spark, base, force)
+    facts = tables["fact_flows"].withColumns({"is_attack": C.is_attack("label"), "time_bucket": C.time_bucket("event_ts")})
+    model_plans.train_all_models(spark, base, force, facts)
     models = ModelStore.for_data(spark, base)
-    attack = tables["dim_traffic"].select("traffic_id", "is_attack")
-    benign = tables["fact_flows"].join(F.broadcast(attack), "traffic_id").where("is_attack = 0")
     counts = [("warehouse", name, table.count()) for name, table in tables.items()]
     counts += [
         ("models", "scaler", len(models.load_params("scaler"))),
-        ("models", "isolation_forest", benign.count()),
-        ("models", "random_forest", counts[-1][2]),
+        ("models", "isolation_forest", facts.where("is_attack = 0").count()),
+        ("models", "random_forest", sum(models.load_params("classifier_rows").values())),
         ("models", "arima", models.load_table("attack_series").count()),
         ("models", "association_rules", models.load_table("attack_rules").count()),
     ]

@@ -134,25 +134,27 @@ def training_input(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return written(rows.repartition(parts), "training")
 
 
-def _fit_classifier(spark, base, store: ModelStore):
-    rows = training_input(spark, _training_rows(feat_plans.imputed_flows(spark, base)))
+def _fit_classifier(imputed: DataFrame, store: ModelStore):
+    """Fit and store the classifier, its test split and the number of rows of both splits."""
+    rows = training_input(imputed.sparkSession, _training_rows(imputed))
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     model = _classifier_pipeline().fit(train)
     store.save_ml("attack_classifier", model)
     store.save_table("classifier_test_split", test.select("record_id", "is_attack"))
+    store.save_params("classifier_rows", {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()})
     return model, rows
 
 
 def load_or_fit_classifier(spark, base, store: ModelStore) -> PipelineModel:
     if store.has_ml("attack_classifier"):
         return PipelineModel.load(store.ml_path("attack_classifier"))
-    return _fit_classifier(spark, base, store)[0]
+    return _fit_classifier(feat_plans.imputed_flows(spark, base), store)[0]
 
 
 def fit_attack_classifier(spark: SparkSession, base: str) -> DataFrame:
     store = ModelStore.for_data(spark, base)
-    model, rows = _fit_classifier(spark, base, store)
+    model, rows = _fit_classifier(feat_plans.imputed_flows(spark, base), store)
     test = with_attack_proba(model.transform(rows.filter(F.col("split") == "test")))
     ev = test.select("record_id", F.col("is_attack").alias("y"), F.col("attack_proba").alias("score"),
                      F.col("rf_pred").alias("predicted"))
@@ -265,13 +267,16 @@ def model_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def train_all_models(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
-    """Fit the four models over the stored training view and store them.
+def train_all_models(
+    spark: SparkSession, base: str, force: bool = False, flows: DataFrame | None = None
+) -> DataFrame:
+    """Fit the four models and store them.
 
-    Skipped for models already stored, unless forced.
+    `flows` are the rows to train on, with is_attack and time_bucket; the clean flows by
+    default.  Skipped for models already stored, unless forced.
     """
     store = ModelStore.for_data(spark, base)
-    view = flows_with_attributes(spark, base)
+    view = flows_with_attributes(spark, base) if flows is None else flows
     done = []
     now = _dt.datetime.now()
     medians = feat_plans.feature_medians(spark, base, view)
@@ -285,10 +290,7 @@ def train_all_models(spark: SparkSession, base: str, force: bool = False) -> Dat
     else:
         done.append(("isolation_forest", "kept"))
     if force or not store.has_ml("attack_classifier"):
-        rows = training_input(spark, _training_rows(imputed))
-        model = _classifier_pipeline().fit(rows.filter(F.col("split") == "train"))
-        store.save_ml("attack_classifier", model)
-        store.save_table("classifier_test_split", rows.filter(F.col("split") == "test").select("record_id", "is_attack"))
+        _fit_classifier(imputed, store)
         done.append(("attack_classifier", "trained"))
     else:
         done.append(("attack_classifier", "kept"))
@@ -320,7 +322,7 @@ def model_store_round_trip(spark: SparkSession, base: str) -> DataFrame:
     Classifiers are compared by their scores of the test split, the others by their parameters.
     """
     store = ModelStore.for_data(spark, base)
-    model, rows = _fit_classifier(spark, base, store)
+    model, rows = _fit_classifier(feat_plans.imputed_flows(spark, base), store)
     test = rows.filter(F.col("split") == "test")
     nodes = _fit_iso(spark, base, feat_plans.standardized_flows(spark, base), store)[0]
     series, fits = _store_forecast(store, _series(spark, base))

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
@@ -132,6 +133,24 @@ def test_all_models_are_trained_once_from_an_empty_store(spark, sf001, tmp_path,
     assert {r.status for r in models.train_all_models(spark, sf001).collect()} == {"kept"}
 
 
+def test_setup_stores_the_warehouse_and_trains_on_its_facts(spark, data_root):
+    from flowcube.plans import features, inspection, models, warehouse
+
+    folder = os.path.join(data_root, "sf0.001")
+    report = {(r.stage, r.artifact): r.item_count for r in inspection.build_and_train_all(spark, folder).collect()}
+    facts = warehouse.star_join_flows(spark, folder)
+    assert len(report) == 9
+    assert report["warehouse", "fact_flows"] == report["models", "random_forest"] == facts.count()
+    assert report["models", "isolation_forest"] == facts.where("is_attack = 0").count()
+    assert report["models", "scaler"] == 13
+    assert report["models", "association_rules"] == features.attack_signatures(spark, folder).count()
+    first, last = facts.where("is_attack = 1").selectExpr("min(time_bucket)", "max(time_bucket)").first()
+    assert report["models", "arima"] == (last - first) / dt.timedelta(minutes=5) + 1
+    again = inspection.build_and_train_all(spark, folder).collect()
+    assert {(r.stage, r.artifact): r.item_count for r in again} == report
+    assert {r.status for r in models.train_all_models(spark, folder).collect()} == {"kept"}
+
+
 def test_summary_shows_each_models_own_figure(spark, sf001):
     from flowcube.plans import evaluation, features, models
 
