@@ -4,7 +4,8 @@ Items are partitioned by size.  For each size class documents are read in
 overlapping windows a few times as long as an item, so that an item and the
 window that holds it are similar whatever the length of the document.  MinHash
 values shared by an item and a window propose a pair; the exact share of the
-item's shingles that the whole document holds decides.
+item's shingles that the whole document holds decides.  Items too short for a
+shingle are looked up among all runs of as many words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowcube.llm.tables import read_table
-from flowcube.llm.words import mix, ragged, shingle_sets, shingles, split_words, text_blocks
+from flowcube.llm.words import RunHasher, Words, mix, ragged, shingle_sets, shingles, split_words, text_blocks
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -38,17 +39,32 @@ def _marks(values: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """MinHash values of items, by size class: class c holds items of 2**c to 2**(c+1) - 1 shingles."""
+    """MinHash values of items, by size class: class c holds items of 2**c to 2**(c+1) - 1 shingles.
 
-    def __init__(self, texts: pa.Array):
+    With `short_inside`, items of fewer words than a shingle are kept apart, by
+    their number of words.
+    """
+
+    def __init__(self, texts: pa.Array, short_inside: bool = True):
         self.sets: list[np.ndarray] = []
+        lengths: list[int] = []
         for _, data, offsets in text_blocks(pc.utf8_lower(texts)):
-            values, edges = shingle_sets(split_words(data, offsets), SHINGLE_WORDS)
+            words = split_words(data, offsets)
+            values, edges = shingle_sets(words, SHINGLE_WORDS)
             self.sets += [values[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        members = defaultdict(list)
-        for item, values in enumerate(self.sets):
-            if len(values):
+            lengths += np.diff(words.first).tolist()
+        members, short = defaultdict(list), defaultdict(list)
+        for item, (values, n_words) in enumerate(zip(self.sets, lengths, strict=True)):
+            if short_inside and 0 < n_words < SHINGLE_WORDS:
+                short[n_words].append(item)
+            elif len(values):
                 members[len(values).bit_length() - 1].append(item)
+        self.short = {}
+        for n_words, items in short.items():
+            # A short item has one shingle, all its words.
+            runs = np.array([self.sets[i][0] for i in items])
+            order = np.argsort(runs)
+            self.short[n_words] = (runs[order], np.array(items)[order])
         self.classes = {}
         for size_class, items in sorted(members.items()):
             least = np.array([[(self.sets[i] * salt).min() for i in items] for salt in _SALTS])
@@ -80,6 +96,21 @@ class ItemIndex:
                 found.append(np.stack([np.repeat(row[hits], b - a), owners[ragged(a, b - a)]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
+    def short_items(self, words: Words) -> np.ndarray:
+        """Pairs (row, item) of short items whose words stand together somewhere in a row."""
+        found = [np.zeros((0, 2), np.int64)]
+        hashes = RunHasher(words.value)
+        for n_words, (known, owners) in self.short.items():
+            counts = np.maximum(np.diff(words.first) - n_words + 1, 0)
+            start = ragged(words.first[:-1], counts)
+            runs = hashes(start, start + n_words)
+            first, last = (np.searchsorted(known, runs, side) for side in ("left", "right"))
+            hits = np.flatnonzero(last > first)
+            row = np.repeat(np.arange(len(counts)), counts)
+            row, a, b = np.unique(np.stack([row[hits], first[hits], last[hits]]), axis=1)
+            found.append(np.stack([np.repeat(row, b - a), owners[ragged(a, b - a)]], axis=1))
+        return np.concatenate(found)
+
 
 def find_items(
     docs: DataFrame,
@@ -89,13 +120,15 @@ def find_items(
     item_column: str = "item_id",
     item_text_column: str = "text",
     containment: float = CONTAINMENT,
+    short_inside: bool = True,
 ) -> DataFrame:
     """Test items that documents contain: the document's id, the item's id and the containment.
 
     Containment is the share of an item's distinct five-word shingles that the
     whole document holds; pairs from 0.8 on are returned.  Words are compared
     in lower case.  An item of fewer than five words is
-    only found where it is the whole document.  Null or empty texts and items
+    found wherever its words stand together; without `short_inside`, only where it is
+    the whole document, as so few words may well be chance.  Null or empty texts and items
     match nothing; ids may be null or repeated, each pair of rows counts.
     """
     spark = docs.sparkSession
@@ -116,15 +149,18 @@ def find_items(
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = shared.value.column("item").combine_chunks()
-            index = ItemIndex(shared.value.column("item_text").combine_chunks())
+            index = ItemIndex(shared.value.column("item_text").combine_chunks(), short_inside)
             for batch in batches:
                 for row, data, offsets in text_blocks(pc.utf8_lower(batch.column(1))):
-                    values, first = shingles(split_words(data, offsets), SHINGLE_WORDS)
+                    words = split_words(data, offsets)
+                    values, first = shingles(words, SHINGLE_WORDS)
                     pairs = index.candidates(values, first)
                     share = np.array(
                         [np.isin(index.sets[i], values[first[r] : first[r + 1]]).mean() for r, i in pairs.tolist()]
                     )
-                    pairs, share = pairs[share >= containment], share[share >= containment]
+                    short = index.short_items(words)
+                    pairs = np.concatenate([pairs[share >= containment], short])
+                    share = np.concatenate([share[share >= containment], np.ones(len(short))])
                     columns = [
                         batch.column(0).slice(row, len(offsets) - 1).take(pa.array(pairs[:, 0])),
                         names.take(pa.array(pairs[:, 1])),

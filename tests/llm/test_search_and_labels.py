@@ -20,6 +20,23 @@ def test_items_are_found_inside_long_documents(spark):
     assert decontamination.find_items(docs.limit(0), table).count() == 0
 
 
+def test_short_items_are_found_as_a_plain_search_finds_them(spark):
+    draw = np.random.default_rng(5)
+    texts = [" ".join(draw.choice(list("abcdefgh"), n)) for n in (0, 1, 2, 3, 4, 5, 9, 30, 200, 3000)] + [None, "A  B\nC"]
+    items = [" ".join(draw.choice(list("abcdefgh"), n)) for n in (1, 2, 2, 3, 3, 3, 4, 4, 4, 4)] + ["a b c", "a b c", "C"]
+    expected = {
+        (d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+        if f" {item.lower()} " in f" {' '.join((text or '').lower().split())} "
+    }
+    docs, table = documents(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    got = decontamination.find_items(docs, table).collect()
+    assert len(got) == len(expected) and {(r.doc_id, r.item_id) for r in got} == expected
+    assert {r.containment for r in got} == {1.0}
+    whole = decontamination.find_items(docs, table, short_inside=False).collect()
+    assert {(r.doc_id, r.item_id) for r in whole} == {
+        (d, i) for d, i in expected if texts[d].lower().split() == items[i].lower().split()}
+
+
 def test_more_items_than_one_pass_takes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 3)
     items = [sentence(("item", i), 20) for i in range(10)]
