@@ -66,9 +66,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Leave out documents that contain a benchmark item."""
+    """Leave out documents that contain a benchmark item; one of under five words must be the whole document."""
     keyed, key = _with_key(docs)
-    leaks = decontamination.find_items(keyed, read_table(spark, base, "benchmark"), id_column=key)
+    leaks = decontamination.find_items(keyed, read_table(spark, base, "benchmark"), id_column=key, short_inside=False)
     return _without(keyed, stored(leaks.select(key), "leaks"), key).select(docs.columns)
 
 
