@@ -79,7 +79,7 @@ def list_stretches(docs: DataFrame, window: int, anchor: int) -> DataFrame:
 
 
 def list_windows(docs: DataFrame, window: int) -> DataFrame:
-    """The hash of each window in the given ranges (start, windows) of each text."""
+    """The hash of each window in the given ranges of each text."""
     schema = T.StructType(
         [docs.schema["id"], docs.schema["text_key"], T.StructField("start", T.IntegerType())]
         + [T.StructField("whole", T.LongType())]
@@ -91,8 +91,8 @@ def list_windows(docs: DataFrame, window: int) -> DataFrame:
                 words = split_words(data, offsets)
                 ranges = batch.column(3).slice(first, len(offsets) - 1)
                 row = np.repeat(np.arange(len(ranges)), ranges.value_lengths().to_numpy())
-                start, size = (ranges.flatten().field(i).to_numpy() for i in (0, 1))
-                at = ragged(start.astype(np.int64), size)
+                start, size = _unpacked(ranges)
+                at = ragged(start, size)
                 row = np.repeat(row, size)
                 begin = words.first[row] + at
                 whole = RunHasher(words.value)(begin, begin + window)
@@ -111,8 +111,19 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _ranges(rows: DataFrame) -> DataFrame:
-    """The ranges (start, windows) of each document in one array, which is no longer than the document."""
-    return rows.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
+    """The ranges of each document in one array, each packed in a number: start, then windows.
+
+    Rows that share id and text have equal ranges, which count once, so an array is no
+    longer than the document.
+    """
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows")
+    return rows.groupBy("id", "text_key").agg(F.collect_set(packed).alias("ranges"))
+
+
+def _unpacked(ranges: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and numbers of windows of all ranges, row by row."""
+    packed = ranges.flatten().to_numpy()
+    return packed >> 32, packed & 0xFFFFFFFF
 
 
 def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
@@ -164,7 +175,7 @@ def remove_repeats(
                 words = split_words(data, offsets)
                 ranges = batch.column(2).slice(first, len(offsets) - 1)
                 lengths = ranges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                start, size = (ranges.flatten().field(i).to_numpy() for i in (0, 1))
+                start, size = _unpacked(ranges)
                 begin = words.first[np.repeat(np.arange(len(ranges)), lengths)] + start
                 edges = np.zeros(len(words.value) + 1, np.int64)
                 np.add.at(edges, begin, 1)

@@ -131,3 +131,10 @@ def test_long_lists_of_near_copies(spark, monkeypatch):
     texts = varied_corpus()
     got = similar.group_similar(documents(spark, texts), width=3, percent=70).collect()
     assert [r.component_id for r in sorted(got)] == brute_components(texts, 3, 70)
+
+
+def test_ranges_do_not_grow_with_copies_of_a_row(spark):
+    rows = [(None, 7, start, 20) for start in (0, 20, 70_000)] * 30 + [(1, 7, 5, 2)]
+    found = repeats._ranges(spark.createDataFrame(rows, "id long, text_key long, start int, windows int"))
+    ranges = {r.id: sorted((x >> 32, x & 0xFFFFFFFF) for x in r.ranges) for r in found.collect()}
+    assert ranges == {None: [(0, 20), (20, 20), (70_000, 20)], 1: [(5, 2)]}
