@@ -43,8 +43,6 @@ PROPOSALS = (
     ("phone", r"(?<![0-9])(?:\+?[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])"),
     ("phone", r"(?<![0-9])[0-9]{2,4}(?:[.-][0-9]{2,4}){2,3}(?![0-9])"),
 )
-# Only texts with a match of these are searched for a kind.
-_HINTS = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]{4}|[0-9][\x20-][0-9]", "phone": r"[0-9]{3}"}
 _CONTACT_WORDS = r"(?i)\b(?:phone|tel|call|fax|mobile|card|visa|iban|mail|contact|address|host)\b"
 _CODE_WORDS = r"(?i)\b(?:token|key|secret|password|version|isbn|order|id|hash)\b"
 _MARK = "\x01"
@@ -206,7 +204,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     patterns = [*RULES.items(), *PROPOSALS]
     lists = []
     for source, (kind, pattern) in enumerate(patterns):
-        pieces = F.when(text.rlike(_HINTS[kind]), _pieces(text, pattern))
+        pieces = F.when(text.rlike(pattern), _pieces(text, pattern))
         lists.append(F.struct(F.lit(kind).alias("kind"), F.lit(source).alias("source"), pieces.alias("pieces")))
     found = F.filter(F.array(*lists), lambda x: F.size(x["pieces"]) > 1)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), found.alias("found"))

@@ -47,6 +47,7 @@ ODD = [
     "a@b.c@d.e x_a@b.c_d@e.f", "1.2.3.4.5.6.7.8 0001.2.3.4 256.1.1.1", "\x01a@b.c\x01 x", "4111 1111 1111 1111", "9" * 5000,
     "é@b.c 😀 a+b@c-d.e-f.gh. ", "+1 (2)", "+44 20 7946 0958, 1", "5 4111111111111111", "4111111111111111-", None, "", "a." * 900 + "@x.y",
     "+" * 50 + "123456789", "12 " * 300, "$1 \\1 a@b.cd",
+    "+49 30 12 34 56 78", "+1 2 3 4 5 6 7 8 9",
 ]
 
 
