@@ -29,7 +29,7 @@ def stored_classifier_report(spark: SparkSession, base: str) -> DataFrame:
     model = model_plans.load_or_fit_classifier(spark, base, store)
     test = store.load_table("classifier_test_split")
     rows = feat_plans.imputed_flows(spark, base).select("record_id", *config.FEATURES).join(test, "record_id")
-    scored = model_plans.with_attack_proba(model.transform(rows))
+    scored = model_plans.with_attack_proba(model, rows)
     return E.classification_report(
         scored.select("record_id", F.col("is_attack").alias("y"), F.col("rf_pred").alias("predicted"))
     )

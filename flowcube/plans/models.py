@@ -8,10 +8,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +15,7 @@ from flowcube import config
 from flowcube.operators import evaluation as E
 from flowcube.operators import features as FT
 from flowcube.operators import forecast as FC
+from flowcube.operators import forest
 from flowcube.operators import isoforest as ISO
 from flowcube.operators import mining, olap
 from flowcube.operators.quantiles import quantile_map
@@ -92,34 +89,14 @@ def score_anomalies(spark: SparkSession, base: str) -> DataFrame:
 # --- attack classifier ------------------------------------------------------
 
 
-def _classifier_pipeline(trees=FOREST_TREES, depth=FOREST_DEPTH, seed=config.SEED) -> Pipeline:
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=config.FEATURES, outputCol="features_vec"),
-            RandomForestClassifier(
-                featuresCol="features_vec",
-                labelCol="label_d",
-                numTrees=trees,
-                maxDepth=depth,
-                seed=seed,
-                featureSubsetStrategy="sqrt",
-                maxBins=64,
-                cacheNodeIds=True,
-            ),
-        ]
-    )
-
-
-def with_attack_proba(scored: DataFrame) -> DataFrame:
-    proba = vector_to_array("probability")[1]
-    return scored.withColumn("attack_proba", proba).withColumn(
-        "rf_pred", (F.col("attack_proba") > 0.5).cast("int")
-    )
+def with_attack_proba(model: forest.ForestModel, rows: DataFrame) -> DataFrame:
+    """Rows with the classifier's attack probability and verdict."""
+    return model.transform(rows, "attack_proba").withColumn("rf_pred", (F.col("attack_proba") > 0.5).cast("int"))
 
 
 def _training_rows(imputed: DataFrame) -> DataFrame:
     rows = imputed.select("record_id", *config.FEATURES, "is_attack")
-    return stratified_split(rows, "is_attack", 0.2, config.SEED).withColumn("label_d", F.col("is_attack").cast("double"))
+    return stratified_split(rows, "is_attack", 0.2, config.SEED)
 
 
 # Training rows per partition for the forest: each tree level is one pass over
@@ -139,23 +116,25 @@ def _fit_classifier(imputed: DataFrame, store: ModelStore):
     rows = training_input(imputed.sparkSession, _training_rows(imputed))
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
-    model = _classifier_pipeline().fit(train)
+    edges = forest.bin_edges(train, config.FEATURES)
+    blocks = written(forest.binned_blocks(train, config.FEATURES, "is_attack", "record_id", edges), "training-bins")
+    model = forest.ForestModel.fit(blocks, config.FEATURES, edges, FOREST_TREES, FOREST_DEPTH, config.SEED)
     store.save_ml("attack_classifier", model)
     store.save_table("classifier_test_split", test.select("record_id", "is_attack"))
     store.save_params("classifier_rows", {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()})
     return model, rows
 
 
-def load_or_fit_classifier(spark, base, store: ModelStore) -> PipelineModel:
+def load_or_fit_classifier(spark, base, store: ModelStore) -> forest.ForestModel:
     if store.has_ml("attack_classifier"):
-        return PipelineModel.load(store.ml_path("attack_classifier"))
+        return forest.ForestModel.load(spark, store.ml_path("attack_classifier"))
     return _fit_classifier(feat_plans.imputed_flows(spark, base), store)[0]
 
 
 def fit_attack_classifier(spark: SparkSession, base: str) -> DataFrame:
     store = ModelStore.for_data(spark, base)
     model, rows = _fit_classifier(feat_plans.imputed_flows(spark, base), store)
-    test = with_attack_proba(model.transform(rows.filter(F.col("split") == "test")))
+    test = with_attack_proba(model, rows.filter(F.col("split") == "test"))
     ev = test.select("record_id", F.col("is_attack").alias("y"), F.col("attack_proba").alias("score"),
                      F.col("rf_pred").alias("predicted"))
     sizes = rows.agg(
@@ -175,7 +154,7 @@ def score_attacks(spark: SparkSession, base: str) -> DataFrame:
     store = ModelStore.for_data(spark, base)
     model = load_or_fit_classifier(spark, base, store)
     imputed = feat_plans.imputed_flows(spark, base)
-    return with_attack_proba(model.transform(imputed.select("record_id", *config.FEATURES))).select(
+    return with_attack_proba(model, imputed.select("record_id", *config.FEATURES)).select(
         "record_id", "rf_pred", "attack_proba"
     )
 
@@ -184,10 +163,7 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     store = ModelStore.for_data(spark, base)
     model = load_or_fit_classifier(spark, base, store)
     # One importance per input feature: a 13-value model parameter.
-    values = model.stages[-1].featureImportances.toArray().tolist()
-    df = spark.createDataFrame(
-        list(zip(config.FEATURES, [float(v) for v in values])), "feature string, importance double"
-    )
+    df = spark.createDataFrame(list(zip(model.features, model.importances())), "feature string, importance double")
     w = Window.orderBy(F.desc("importance"), "feature")
     return df.withColumn("rank", F.row_number().over(w)).orderBy("rank")
 
@@ -329,8 +305,8 @@ def model_store_round_trip(spark: SparkSession, base: str) -> DataFrame:
     rules = mining.signatures(feat_plans.association_rules(spark, base))
     store.save_table("attack_rules", rules)
 
-    def scores(classifier: PipelineModel) -> DataFrame:
-        return with_attack_proba(classifier.transform(test)).select("record_id", "attack_proba")
+    def scores(classifier: forest.ForestModel) -> DataFrame:
+        return with_attack_proba(classifier, test).select("record_id", "attack_proba")
 
     in_memory = {
         "attack_classifier": scores(model),
@@ -343,7 +319,7 @@ def model_store_round_trip(spark: SparkSession, base: str) -> DataFrame:
     report = []
     for name, fitted in in_memory.items():
         classifier = name == "attack_classifier"
-        back = scores(PipelineModel.load(store.ml_path(name))) if classifier else store.load_table(name)
+        back = scores(forest.ForestModel.load(spark, store.ml_path(name))) if classifier else store.load_table(name)
         apart = differences(fitted, back.select(fitted.columns))
         report.append((name, back.count(), apart, apart == 0))
     return spark.createDataFrame(report, "artifact string, rows_checked long, differences long, identical boolean")

@@ -137,7 +137,7 @@ def score_stream_with_model(spark: SparkSession, base: str) -> DataFrame:
     raw = flow_stream(spark, table_path(base, "flow_records"))
     clean = cubes.clean_stream(raw)
     scored = model_plans.with_attack_proba(
-        model.transform(FT.impute_non_finite(clean, medians).select("record_id", *config.FEATURES))
+        model, FT.impute_non_finite(clean, medians).select("record_id", *config.FEATURES)
     ).select("record_id", "rf_pred", "attack_proba", F.current_timestamp().alias("scored_at"))
     sink = f"{root}/predictions"
     run_available(

@@ -51,7 +51,7 @@ class ModelStore:
         return f"{self.root}/ml/{name}/_current"
 
     def save_ml(self, name: str, model) -> str:
-        """Save an MLlib model to a new version folder, then point the marker at it."""
+        """Save a fitted model to a new version folder, then point the marker at it."""
         path = f"{self.root}/ml/{name}/v-{uuid.uuid4().hex[:12]}"
         model.save(path)
         saved_at = time.time()
