@@ -72,3 +72,11 @@ def test_csv_reader_parses_markers_and_keeps_padding(spark, tmp_path):
     (tmp_path / "bad.csv").write_text(" Record Id, Label\n1,BENIGN\n")
     with pytest.raises(ValueError):
         read_flows_csv(spark, str(tmp_path / "bad.csv"))
+
+
+def test_sorted_partitions_stay_small_however_large_the_input(spark):
+    from flowcube.plans.flows import data_partitions
+
+    for gigabytes in (1, 6, 60):
+        assert (gigabytes << 30) / data_partitions(spark, gigabytes << 30) <= 16 << 20
+    assert data_partitions(spark, 1) == spark.sparkContext.defaultParallelism
