@@ -46,6 +46,21 @@ def test_groups_equal_brute_force(spark):
     assert got.n_shingles.tolist() == [len(shingle_set(t, 4)) for t in texts]
 
 
+def test_only_texts_of_possible_pairs_are_fetched(spark, monkeypatch):
+    asked, texts_of = [], similar._texts_of
+
+    def counted(documents, docs):
+        asked.append(documents.count())
+        return texts_of(documents, docs)
+
+    monkeypatch.setattr(similar, "_texts_of", counted)
+    texts = [f"{sentence(('half', i // 2), 40)} {sentence(('own', i), 30)}" for i in range(40)]
+    texts += [sentence("copied", 80), sentence("copied", 80) + " end"]
+    got = similar.group_similar(documents(spark, texts), width=4, percent=85).collect()
+    assert [r.component_id for r in sorted(got)] == brute_components(texts, 4, 85)
+    assert asked[0] > 20 and 2 * sum(asked[1:]) < asked[0]
+
+
 def test_rows_without_id_link_but_name_no_group(spark):
     text = sentence(9, 30)
     got = similar.group_similar(documents(spark, [(None, text), (5, text), (5, text), (None, None)])).collect()
