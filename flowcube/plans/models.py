@@ -99,25 +99,30 @@ def _training_rows(imputed: DataFrame) -> DataFrame:
     return stratified_split(rows, "is_attack", 0.2, config.SEED)
 
 
-# Training rows per partition for the forest: each tree level is one pass over
-# every partition, so thousands of tiny partitions cost more than they give.
-ROWS_PER_TRAINING_PARTITION = 1_000_000
+# Most training rows of a partition for the forest, which take 14 bytes each. A partition adds up
+# the classes of every node, so few large ones cost less than many small ones.
+ROWS_PER_TRAINING_PARTITION = 4_000_000
 
 
-def training_input(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Stored training rows spread over a row-count-sized number of partitions."""
-    n = rows.count()
-    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TRAINING_PARTITION))
-    return written(rows.repartition(parts), "training")
+def training_partitions(rows: int, cores: int) -> int:
+    """As many partitions for every core, so that none waits while the last ones of a level are counted."""
+    return cores * max(1, -(-rows // (cores * ROWS_PER_TRAINING_PARTITION)))
+
+
+def training_input(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stored training rows, and the number of partitions that they are spread over."""
+    parts = training_partitions(rows.count(), spark.sparkContext.defaultParallelism)
+    return written(rows.repartition(parts), "training"), parts
 
 
 def _fit_classifier(imputed: DataFrame, store: ModelStore):
     """Fit and store the classifier, its test split and the number of rows of both splits."""
-    rows = training_input(imputed.sparkSession, _training_rows(imputed))
+    rows, parts = training_input(imputed.sparkSession, _training_rows(imputed))
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     edges = forest.bin_edges(train, config.FEATURES)
-    blocks = written(forest.binned_blocks(train, config.FEATURES, "is_attack", "record_id", edges), "training-bins")
+    blocks = forest.binned_blocks(train, config.FEATURES, "is_attack", "record_id", edges)
+    blocks = written(blocks.repartition(parts), "training-bins")
     model = forest.ForestModel.fit(blocks, config.FEATURES, edges, FOREST_TREES, FOREST_DEPTH, config.SEED)
     store.save_ml("attack_classifier", model)
     store.save_table("classifier_test_split", test.select("record_id", "is_attack"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcube.operators import forest
+from flowcube.plans.models import training_partitions
 
 FEATURES = ["a", "b", "c", "d"]
 
@@ -50,3 +51,7 @@ def test_rows_of_one_class_make_trees_of_one_leaf(rows):
     _, model = grown(rows.where("y = 1"))
     assert len(model.nodes) == 20 and model.importances() == [0.0] * 4
     assert model.transform(rows, "p").where("p <> 1").count() == 0
+
+
+def test_every_core_counts_as_many_partitions():
+    assert [training_partitions(n, 12) for n in (0, 10_500_000, 48_000_001, 63_000_000)] == [12, 12, 24, 24]
