@@ -61,6 +61,11 @@ def binned_blocks(rows: DataFrame, features: list[str], label: str, key: str, ed
     return rows.select(key, *features, label).mapInPandas(pack, "number long, bins binary, labels binary")
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Values at places that are all within bounds; checking them would take most of the time."""
+    return values.take(places, mode="clip")
+
+
 class _Tree:
     """A tree in arrays; a leaf leads to itself."""
 
@@ -71,11 +76,16 @@ class _Tree:
 
     def leaves(self, bins: np.ndarray, n: int, rows: np.ndarray, depth: int) -> np.ndarray:
         """The node that each of the given rows, of n in all, reaches after so many steps."""
+        if not depth:
+            return np.zeros(len(rows), dtype=np.int64)
         start = self.feature * n
-        node = np.zeros(len(rows), dtype=np.int64)
-        for _ in range(depth):
-            value = bins.take(start.take(node) + rows)
-            node = self.left.take(node) + (value > self.bin.take(node))
+        node = self.left[0] + (_at(bins[start[0] : start[0] + n], rows) > self.bin[0])
+        for _ in range(depth - 1):
+            place = _at(start, node)
+            place += rows
+            right = _at(bins, place) > _at(self.bin, node)
+            node = _at(self.left, node)
+            node += right
         return node
 
 
@@ -93,6 +103,7 @@ def _count_classes(blocks: DataFrame, level, depth: int, seed: int) -> DataFrame
         few = next(iter(level.value.values()))[2].shape[1]
         room = max(ROWS_AT_ONCE, *(len(labels) for *_, labels in blocks))
         cells, weights = np.empty((few, room), dtype=np.int64), np.empty(room)
+        weight_of_class = np.array([1.0, 1.0 + _POSITIVE])
 
         def add_up(counts, n):
             for j in range(few):
@@ -106,27 +117,27 @@ def _count_classes(blocks: DataFrame, level, depth: int, seed: int) -> DataFrame
             by_place, waiting = np.ascontiguousarray(candidates.T), 0
             for number, bins, labels in blocks:
                 n = len(labels)
-                draws = np.random.Generator(np.random.SFC64([seed, t, number])).integers(0, 1 << 16, n, np.uint16)
-                times = _DRAWS.take(draws)
-                rows = np.flatnonzero(times)
-                slot = slots.take(tree.leaves(bins, n, rows, depth))
+                draws = np.random.SFC64([seed, t, number]).random_raw(n // 4 + 1).view(np.uint16)[:n]
+                times = _at(_DRAWS, draws)
+                rows = np.flatnonzero(times > 0)
+                slot = _at(slots, tree.leaves(bins, n, rows, depth))
                 if slot.min(initial=0) < 0:
                     rows, slot = rows[slot >= 0], slot[slot >= 0]
                 if waiting + len(rows) > room:
                     add_up(counts, waiting)
                     waiting = 0
                 new = slice(waiting, waiting + len(rows))
-                weights[new] = times.take(rows) * (1.0 + labels.take(rows) * _POSITIVE)
+                np.multiply(_at(times, rows), _at(weight_of_class, _at(labels, rows)), out=weights[new])
                 first, starts = slot * BINS, by_place * n
                 for j in range(few):
-                    value = starts[j].take(slot)
-                    value += rows
-                    np.add(first, bins.take(value), out=cells[j, new])
+                    place = _at(starts[j], slot)
+                    place += rows
+                    np.add(first, _at(bins, place), out=cells[j, new])
                 waiting = new.stop
             add_up(counts, waiting)
             size = NODES_PER_GROUP * BINS
             for group, i in enumerate(range(0, counts.shape[2], size)):
-                part = counts[:, :, i : i + size].astype(np.int64)
+                part = counts[:, :, i : i + size].astype(np.int32)
                 if part.any():
                     yield pd.DataFrame({"tree": [t], "group": [group], "counts": [part.tobytes()]})
 
@@ -142,7 +153,7 @@ def _best_splits(level):
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
         number, group = int(pdf["tree"].iloc[0]), int(pdf["group"].iloc[0])
         candidates = level.value[number][2][group * NODES_PER_GROUP : (group + 1) * NODES_PER_GROUP]
-        total = sum(np.frombuffer(c, dtype=np.int64) for c in pdf["counts"])
+        total = sum(np.frombuffer(c, dtype=np.int32).astype(np.int64) for c in pdf["counts"])
         counts = total.reshape(2, candidates.shape[1], len(candidates), BINS).swapaxes(1, 2)
         below = counts.cumsum(axis=3).astype(float)
         rows, positives = below[0, :, :1, -1:], below[1, :, :1, -1:]
