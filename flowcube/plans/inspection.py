@@ -12,6 +12,7 @@ from flowcube.operators import forecast as FC
 from flowcube.operators import mining
 from flowcube.operators import sessions
 from flowcube.operators import windows as W
+from flowcube.operators.joins import shared_if_small
 from flowcube.plans import features as feat_plans
 from flowcube.plans import models as model_plans
 from flowcube.plans import monitor, warehouse
@@ -90,7 +91,7 @@ def inspect_flows(spark: SparkSession, base: str) -> DataFrame:
     return (
         numbered.join(verdicts(CLASSIFIER_RUN, "attack_proba", "rf_pred"), "record_id", "left")
         .join(verdicts(ANOMALY_RUN, "anomaly_score", "iso_pred"), "record_id", "left")
-        .join(alerts, "batch_no", "left")
+        .join(shared_if_small(alerts), "batch_no", "left")
         .select(
             "record_id", "event_ts", "dst_port", "label", "service_type", "flow_type", "is_attack",
             "attack_proba", "rf_pred", "anomaly_score", "iso_pred", "batch_no",

@@ -9,8 +9,9 @@ import pytest
 from flowcube import config
 from flowcube.operators import hosts
 from flowcube.plans import incidents, monitor
-from flowcube.plans.flows import clean_flows, flows_with_attributes
+from flowcube.plans.flows import CLEAN_COLUMNS, clean_flows, flows_key, flows_with_attributes, replayed_flows
 from flowcube.plans.inspection import inspect_flows
+from flowcube.sources.store import TableStore, workspace
 
 START = dt.datetime(2026, 3, 13, 23, 50)
 
@@ -101,3 +102,9 @@ def test_feature_drift(spark, folder):
         shares = [np.searchsorted(side, values, "right") / len(side) for side in (old, new)]
         assert got[name].drift == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=1e-12)
         assert (got[name].trained_flows, got[name].new_flows) == (half, len(flows) - half)
+
+
+def test_replay_order_is_stored_without_what_it_can_derive(spark, folder):
+    assert {"time_bucket", "is_attack", "service_type"} < set(replayed_flows(spark, folder).columns)
+    stored = TableStore(spark, workspace(spark, f"replay-order-{flows_key(spark, folder)}")).read("replayed_flows")
+    assert set(stored.columns) == {"flow_id", "stream_seq", *CLEAN_COLUMNS}
