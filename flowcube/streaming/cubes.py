@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from flowcube.functions import columns as C
 from flowcube.operators.cleaning import complete_rows
 from flowcube.sources.flows import USED_FLOW_COLUMNS
-from flowcube.sources.store import TableStore
+from flowcube.sources.store import TableStore, written
 from flowcube.streaming.sources import run_available
 
 HOUR_SCHEMA = T.StructType(
@@ -84,7 +84,8 @@ def run_cubes(flows: DataFrame, store: TableStore, checkpoint: str, partitions:
     """Maintain the three cube tables from a clean flow stream until input is consumed."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write_load(roll_up_cells(batch), kind="build", load_id=batch_id + 1)
+        # Each table would otherwise read the stream's input again.
+        store.write_load(roll_up_cells(written(batch, "cube-cells")), kind="build", load_id=batch_id + 1)
 
     writer = cube_cells(flows).writeStream.outputMode("complete").foreachBatch(publish)
     run_available(writer, checkpoint, partitions)

@@ -30,7 +30,7 @@ from flowcube.operators.cleaning import complete_rows
 from flowcube.operators.dimensions import with_flow_attributes
 from flowcube.operators.ordinals import dense_row_number
 from flowcube.sources.flows import USED_FLOW_COLUMNS, USED_FLOW_SCHEMA
-from flowcube.sources.store import TableStore, stored_bytes
+from flowcube.sources.store import TableStore, stored_bytes, written
 from flowcube.streaming.cubes import run_cubes
 from flowcube.streaming.sources import flow_stream, run_available, state_partitions
 
@@ -71,6 +71,9 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("match_count", T.LongType()),
     ]
 )
+# Stored bytes of staged rows per state partition. A partition's rows are sorted by window, which takes
+# about 6 times their stored size in memory.
+BYTES_PER_WINDOW_PARTITION = 16 * 1024 * 1024
 LANDING_COLUMNS = [
     "stream_seq", "time_bucket", "hour", "service_type", "is_attack", "label",
     "dst_port", "event_ts", "bytes_per_sec", "packets_per_sec", "pkt_len_mean", "pkt_size_avg",
@@ -192,8 +195,10 @@ def run_replay(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Reading the batch twice would run the windows' state twice.
+        windows = written(batch, "closed-windows")
         store.write_load(
-            {"replay_windows": batch, "fired_alerts": W.fired_alerts(batch)},
+            {"replay_windows": windows, "fired_alerts": W.fired_alerts(windows)},
             kind="stream",
             load_id=batch_id + 1,
         )
@@ -221,7 +226,7 @@ def replay(
         view = arrived_in_order(arrived, files)
         staged.write_load({"replay_input": replay_input(view).repartition(files)}, kind="build", load_id=1)
     landing = staged.load_path("replay_input", *staged.visible()[-1])
-    parts = state_partitions(stored_bytes(spark, landing))
+    parts = state_partitions(stored_bytes(spark, landing), BYTES_PER_WINDOW_PARTITION)
     run_replay(spark, landing, store, f"{root}/_checkpoints/replay",
                max_files_per_trigger=max_files_per_trigger, partitions=parts)
     landed = flow_stream(spark, landing, file_glob="*.parquet", schema=landing_schema(spark, landing))

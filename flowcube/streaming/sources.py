@@ -29,13 +29,13 @@ def flow_stream(
 BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
 
-def state_partitions(input_bytes: int) -> int:
+def state_partitions(input_bytes: int, partition_bytes: int = BYTES_PER_STATE_PARTITION) -> int:
     """State partitions for a new stateful stream, by input size.
 
     A stream fixes its state partitioning at its first start (later runs
     from the checkpoint keep it), so this only matters then.
     """
-    return max(1, -(-int(input_bytes) // BYTES_PER_STATE_PARTITION))
+    return max(1, -(-int(input_bytes) // partition_bytes))
 
 
 # State that outgrows memory, such as every record id seen, belongs on disk.

@@ -45,6 +45,24 @@ def test_replay_stream_equals_batch_after_restart(spark, sf001):
     assert got == expected
 
 
+def test_replay_goes_through_each_window_once(spark, tmp_path, monkeypatch):
+    flows = with_flow_attributes(frame(spark, [flow(i) for i in range(25)]))
+    root, seen, update = workspace(spark, "test-once"), str(tmp_path / "seen"), replay._update
+    replay.replay_input(W.replay_order(flows), size=10).write.parquet(f"{root}/landing")
+
+    def noted(key, batches, state):
+        with open(seen, "a") as file:
+            file.write(f"{key[0]}\n")
+        yield from update(key, batches, state)
+
+    monkeypatch.setattr(replay, "_update", noted)
+    store = TableStore(spark, f"{root}/tables")
+    replay.run_replay(spark, f"{root}/landing", store, f"{root}/ck", size=10, partitions=2)
+    with open(seen) as file:
+        assert sorted(file.read().split()) == ["0", "1", "2"]
+    assert {r.batch_no: r.batch_flows for r in replay.read_windows(store).collect()} == {0: 10, 1: 10, 2: 5}
+
+
 def test_streamed_ingest_loses_and_repeats_nothing_after_a_stop(spark, monkeypatch):
     rows = [flow(i, minute=i % 50) for i in range(40)]
     rows += [flow(7, minute=7), flow(41, event_ts=None), flow(42, label=None), flow(43, pkt_len_mean=float("nan"))]
