@@ -1,6 +1,7 @@
 """Similar documents and repeated passages, against brute force on small made-up corpora."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -153,3 +154,15 @@ def test_ranges_do_not_grow_with_copies_of_a_row(spark):
     found = repeats._ranges(spark.createDataFrame(rows, "id long, text_key long, start int, windows int"))
     ranges = {r.id: sorted((x >> 32, x & 0xFFFFFFFF) for x in r.ranges) for r in found.collect()}
     assert ranges == {None: [(0, 20), (20, 20), (70_000, 20)], 1: [(5, 2)]}
+
+
+def test_repeated_values_are_counted_in_little_memory():
+    values = np.sort(np.concatenate([np.arange(1_000_000), [5, 5, 7, 999_999]])).astype(np.uint64)
+    tracemalloc.start()
+    found = [x.tolist() for x in similar.repeated_values(values, 2)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[5, 7, 999_999], [3, 2, 2]]
+    assert peak < values.nbytes / 2
+    assert [x.tolist() for x in similar.repeated_values(values[:0], 2)] == [[], []]
+    assert similar.repeated_values(values, 3)[0].tolist() == [5]
