@@ -30,12 +30,11 @@ MINHASHES = 32
 # Items that are sent to the executors at once; more are searched for in further passes.
 ITEMS_PER_PASS = 20_000
 _SALTS = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
-_MARK_BITS = 20
 
 
-def _marks(values: np.ndarray) -> np.ndarray:
-    """A number of 20 bits for each MinHash value, for a quick first look-up."""
-    return (values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _MARK_BITS)
+def _marks(values: np.ndarray, size: int) -> np.ndarray:
+    """A number below `size`, a power of two, for each MinHash value, for a quick first look-up."""
+    return (values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - size.bit_length())
 
 
 class ItemIndex:
@@ -69,9 +68,10 @@ class ItemIndex:
         for size_class, items in sorted(members.items()):
             least = np.array([[(self.sets[i] * salt).min() for i in items] for salt in _SALTS])
             order = np.argsort(least, axis=1)
-            marked = np.zeros((MINHASHES, 1 << _MARK_BITS), bool)
+            # With 32 to 64 marks for each item, few others are looked up in vain.
+            marked = np.zeros((MINHASHES, 32 << len(items).bit_length()), bool)
             for row, values in zip(marked, least, strict=True):
-                row[_marks(values)] = True
+                row[_marks(values, len(row))] = True
             self.classes[size_class] = (np.take_along_axis(least, order, 1), np.array(items)[order], marked)
 
     def candidates(self, values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ class ItemIndex:
                 for _ in range(2):
                     joined = np.minimum(window[:-1], window[1:])
                     window[:-1] = np.where(row[:-1] == row[1:], joined, window[:-1])
-                hits = np.flatnonzero(marks[_marks(window)])
+                hits = np.flatnonzero(marks[_marks(window, len(marks))])
                 a, b = (np.searchsorted(known, window[hits], side) for side in ("left", "right"))
                 found.append(np.stack([np.repeat(row[hits], b - a), owners[ragged(a, b - a)]], axis=1))
         return np.unique(np.concatenate(found), axis=0)

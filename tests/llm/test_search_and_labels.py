@@ -1,6 +1,7 @@
 """Decontamination, neighbours, languages, quality and URL rules on small made-up tables."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowcube.llm import decontamination, language, neighbours, quality, url_rules
@@ -37,6 +38,11 @@ def test_short_items_are_found_as_a_plain_search_finds_them(spark):
         (d, i) for d, i in expected if texts[d].lower().split() == items[i].lower().split()}
 
 
+def test_the_index_of_a_few_items_is_small():
+    index = decontamination.ItemIndex(pa.array([sentence(("item", i), 8 + 3 * i) for i in range(16)]))
+    assert sum(part.nbytes for parts in index.classes.values() for part in parts) < 1 << 20
+
+
 def test_more_items_than_one_pass_takes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 3)
     items = [sentence(("item", i), 20) for i in range(10)]
